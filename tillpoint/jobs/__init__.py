@@ -6,15 +6,9 @@ they wrote, read back."""
 
 from __future__ import annotations
 
-from importlib import resources
-
-
 def reference_sql() -> dict[str, str]:
-    """Reference SQL (DuckDB dialect) stating what some jobs return, over the
-    source tables registered as views under their own names. Each ``.sql``
-    file beside the jobs is named for the job it states."""
-    out = {}
-    for item in resources.files(__name__).iterdir():
-        if item.name.endswith(".sql"):
-            out[item.name[: -len(".sql")]] = item.read_text()
-    return dict(sorted(out.items()))
+    """Reference SQL (DuckDB dialect) stating what jobs return, over the source
+    tables registered as views under their own names."""
+    from tillpoint.jobs.reference import statements
+
+    return statements()

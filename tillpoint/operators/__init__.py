@@ -7,7 +7,7 @@ from tillpoint.operators.checks import (
     check_unique,
     raise_if_failed,
 )
-from tillpoint.operators.latest import latest_per_key
+from tillpoint.operators.latest import first_per_key, latest_per_key
 from tillpoint.operators.merge import insert_if_absent, upsert_if_newer
 from tillpoint.operators.prefix import running_max_before
 from tillpoint.operators.profile import duplicate_key_count, null_profile
@@ -22,6 +22,7 @@ __all__ = [
     "check_unique",
     "duplicate_key_count",
     "filter_valid",
+    "first_per_key",
     "first_failing_rule",
     "insert_if_absent",
     "latest_per_key",

@@ -29,3 +29,11 @@ def latest_per_key(
     ordering = [F.col(c).desc_nulls_last() for c in [*order_by, *tie_break]]
     w = Window.partitionBy(*keys).orderBy(*ordering)
     return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop("_version_rank")
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:
+    """One row per key: the first by ``arrival`` order (ascending, NULL first).
+    NULL keys form one group, as in ``dropDuplicates``. Same plan shape as
+    ``latest_per_key``: each task keeps one row per key before the shuffle."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in arrival])
+    return df.withColumn("_arrival_rank", F.row_number().over(w)).where("_arrival_rank = 1").drop("_arrival_rank")

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 from tillpoint.functions import iso_instant, json_kind
+from tillpoint.operators import first_per_key
 
 c = F.col
 
@@ -99,10 +100,13 @@ def parse_events(records: DataFrame, value: str = "value", keep: tuple[str, ...]
 
 def silver_events(records: DataFrame) -> DataFrame:
     """Batch form of the silver layer over broker records taken as one arrival:
-    parsed events, one row per event id (all NULL ids count as one id).
-    De-duplication aggregates partially, so a repeated id is collapsed in each
-    task before the shuffle."""
-    return parse_events(decode_records(records)).dropDuplicates(["event_id"])
+    parsed events, one row per event id (all NULL ids count as one id), the
+    first to arrive in broker order (receive time, partition, offset), as a
+    stream keeps the first arrival. Each task trims repeated ids to one row
+    before the shuffle."""
+    arrival = ("timestamp", "partition", "offset")
+    parsed = parse_events(decode_records(records), keep=arrival)
+    return first_per_key(parsed, ["event_id"], arrival).select(*EVENT_COLUMNS)
 
 
 def encode_events(events: DataFrame, key: str = "order_id") -> DataFrame:
