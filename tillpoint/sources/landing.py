@@ -37,10 +37,19 @@ def land_partition(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _normal_path(p: str) -> str:
+    """A path without the local-file scheme, so 'file:///a' and '/a' compare equal."""
+    p = p.rstrip("/")
+    if p.startswith("file:"):
+        p = "/" + p[len("file:"):].lstrip("/")
+    return p
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the written table.
     Refuses to overwrite a table the frame itself reads."""
-    if any(f.startswith(path.rstrip("/") + "/") for f in df.inputFiles()):
+    folder = _normal_path(path) + "/"
+    if any(_normal_path(f).startswith(folder) for f in df.inputFiles()):
         raise ValueError(f"refusing to overwrite {path}: the frame reads from it")
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
