@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: all built-in Spark functions."""
 
-from tillpoint.functions.json import json_kind, recovered_id, rescued_fields
+from tillpoint.functions.json import json_kind, recovered_id, with_rescued_fields
 from tillpoint.functions.text import title_case, trimmed
 from tillpoint.functions.typed import (
     date_from_text,
@@ -18,9 +18,9 @@ __all__ = [
     "iso_instant",
     "json_kind",
     "recovered_id",
-    "rescued_fields",
     "title_case",
     "to_utc_datetime",
     "trimmed",
     "utc_date",
+    "with_rescued_fields",
 ]

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.functions import integer_from_text, recovered_id, rescued_fields
+from tillpoint.functions import integer_from_text, recovered_id, with_rescued_fields
 from tillpoint.operators import Rule
 
 RESCUED = "_rescued_data"
@@ -32,13 +32,13 @@ class KeyedSource:
 
 
 def parse_rescued(df: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """Add ``_rescued``: the side column parsed once into the named fields."""
-    return df.withColumn("_rescued", rescued_fields(RESCUED, fields))
+    """Add ``_json_<field>``: the side column's fields as text, parsed once."""
+    return with_rescued_fields(df, RESCUED, fields)
 
 
 def recovered(field: str) -> Column:
     """A recovered id column; needs ``parse_rescued`` first."""
-    return recovered_id(F.col("_rescued"), field, field).alias(field)
+    return recovered_id(F.col(f"_json_{field}"), field).alias(field)
 
 
 def rescued_id_report(df: DataFrame, table_name: str, fields: tuple[str, ...]) -> DataFrame:
@@ -48,7 +48,7 @@ def rescued_id_report(df: DataFrame, table_name: str, fields: tuple[str, ...]) -
     parsed = parse_rescued(df, fields)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, f in enumerate(fields):
-        from_json = integer_from_text(F.col("_rescued").getField(f))
+        from_json = integer_from_text(F.col(f"_json_{f}"))
         typed = F.col(f).cast("bigint")
         aggs += [
             F.count_if(from_json.isNotNull()).alias(f"j{i}"),

@@ -94,8 +94,8 @@ def parse_events(records: DataFrame, value: str = "value", keep: tuple[str, ...]
     """Parse each record's text value into the ten event fields; broker columns
     are dropped unless named in ``keep``. Unknown JSON fields are ignored; a
     value that is not a JSON object gives ten NULLs. No de-duplication."""
-    v = parsed_value(c(value))
-    return records.select(*[c(k) for k in keep], *event_fields(v))
+    parsed = records.select(*[c(k) for k in keep], parsed_value(c(value)).alias("_value"))
+    return parsed.select(*[c(k) for k in keep], *event_fields(c("_value")))
 
 
 def silver_events(records: DataFrame) -> DataFrame:
