@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: all built-in Spark functions."""
 
-from tillpoint.functions.json import json_kind, recovered_id, with_rescued_fields
+from tillpoint.functions.json import recovered_id, with_rescued_fields
 from tillpoint.functions.text import title_case, trimmed
 from tillpoint.functions.typed import (
     date_from_text,
@@ -16,7 +16,6 @@ __all__ = [
     "decimal_from_text",
     "integer_from_text",
     "iso_instant",
-    "json_kind",
     "recovered_id",
     "title_case",
     "to_utc_datetime",

@@ -1,4 +1,4 @@
-"""JSON side columns and JSON value kinds."""
+"""JSON side columns: single-pass field extraction and id recovery."""
 
 from __future__ import annotations
 
@@ -32,10 +32,3 @@ def recovered_id(json_text: Column, typed: Column | str, fallback: bool = True)
         return from_json_value
     t = F.col(typed) if isinstance(typed, str) else typed
     return F.coalesce(from_json_value, t.cast("bigint"))
-
-
-def json_kind(variant: Column, field: str) -> Column:
-    """The JSON kind of one top-level field of a parsed variant: 'STRING',
-    'BIGINT', 'DECIMAL(p,s)', 'DOUBLE', 'BOOLEAN', 'OBJECT<...>', 'ARRAY<...>',
-    'VOID' for JSON null, and NULL when the field is absent."""
-    return F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))

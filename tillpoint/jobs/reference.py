@@ -286,6 +286,26 @@ LATEST_REVENUE_WINDOWS_SQL = f"""SELECT * FROM (SELECT CAST(row_number() OVER (O
   window_start, window_end, orders_paid, revenue FROM ({REVENUE_WINDOWS_SNAPSHOT_SQL}) WHERE closed) WHERE rank <= 12"""
 
 
+def _wrong_kind(name: str) -> str:
+    kind = f"json_type(v, '$.{name}')"
+    allowed = "'VARCHAR'" if name in _TEXT_FIELDS + ("event_ts",) else "'BIGINT', 'UBIGINT'" if name in _INT_FIELDS else "'BIGINT', 'UBIGINT', 'DOUBLE'"
+    return f"({kind} IS NOT NULL AND {kind} NOT IN ('NULL', {allowed}))"
+
+
+_EVENT_NAMES = ("event_id", "event_type", "event_ts", "order_id", "customer_id", "city", "product_id", "quantity", "order_amount", "payment_method")
+MALFORMED_EVENT_REPORT_SQL = f"""SELECT topic, "partition", "offset", reason, txt AS value FROM (
+  SELECT *, CASE
+    WHEN v IS NULL THEN 'invalid_json'
+    WHEN json_type(v, '$.event_id') IS NULL OR json_type(v, '$.event_id') = 'NULL' THEN 'missing_event_id'
+    WHEN NOT coalesce(regexp_full_match({_TS_TEXT}, {_ISO}) AND TRY_CAST({_TS_TEXT} AS TIMESTAMPTZ) IS NOT NULL, false) THEN 'bad_event_ts'
+    WHEN {' OR '.join(_wrong_kind(n) for n in _EVENT_NAMES)} THEN 'wrong_type'
+    WHEN NOT coalesce(json_type(v, '$.event_type') = 'VARCHAR'
+      AND json_extract_string(v, '$.event_type') IN ('order_placed', 'payment_received', 'order_shipped', 'order_cancelled'), false)
+      THEN 'unknown_event_type'
+  END AS reason FROM ({DECODED_EVENTS})
+) WHERE reason IS NOT NULL"""
+
+
 def statements() -> dict[str, str]:
     """Job name → reference SQL."""
     return {

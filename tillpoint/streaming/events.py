@@ -16,9 +16,10 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
-from tillpoint.functions import iso_instant, json_kind
+from tillpoint.functions import iso_instant
 from tillpoint.operators import first_per_key
 
 c = F.col
@@ -62,9 +63,22 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
+# How values are read: text fields as variants so their JSON kind can be
+# checked, numeric fields straight into their types (a quoted or fractional
+# number in an integer field, or text in a number field, already reads NULL).
+_READ_SCHEMA = StructType(
+    [StructField(f.name, VariantType() if f.name in _JSON_TEXT else f.dataType) for f in EVENT_SCHEMA.fields]
+)
+# Every field as a variant, plus the corrupt-record column, for diagnosing values.
+_CORRUPT = "_corrupt_record"
+_DIAGNOSE_SCHEMA = StructType(
+    [StructField(f.name, VariantType()) for f in EVENT_SCHEMA.fields] + [StructField(_CORRUPT, StringType())]
+)
+
+
 def parsed_value(value: Column) -> Column:
-    """The JSON value as a variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The value parsed once into the event fields (text fields as variants)."""
+    return F.from_json(value, _READ_SCHEMA)
 
 
 def kind_matches(kind: Column, field: str) -> Column:
@@ -76,24 +90,31 @@ def kind_matches(kind: Column, field: str) -> Column:
     return (kind == F.lit("BIGINT")) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
 
 
-def event_fields(v: Column) -> list[Column]:
+def _text(field: Column) -> Column:
+    return F.when(F.schema_of_variant(field) == F.lit("STRING"), F.variant_get(field, "$", "string"))
+
+
+def event_fields(parsed: Column) -> list[Column]:
     """The ten typed event fields from a parsed value."""
     out = []
     for f in EVENT_SCHEMA.fields:
-        kind = json_kind(v, f.name)
-        path = f"$.{f.name}"
+        x = parsed.getField(f.name)
         if f.name == "event_ts":
-            text = F.when(kind_matches(kind, f.name), F.variant_get(v, path, "string"))
-            out.append(iso_instant(text).alias(f.name))
+            out.append(iso_instant(_text(x)).alias(f.name))
+        elif f.name in _JSON_TEXT:
+            out.append(_text(x).alias(f.name))
         else:
-            out.append(F.when(kind_matches(kind, f.name), F.try_variant_get(v, path, f.dataType.simpleString())).alias(f.name))
+            out.append(x.alias(f.name))
     return out
 
 
 def parse_events(records: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each record's text value into the ten event fields; broker columns
     are dropped unless named in ``keep``. Unknown JSON fields are ignored; a
-    value that is not a JSON object gives ten NULLs. No de-duplication."""
+    value that is not a JSON object gives ten NULLs. No de-duplication.
+
+    The value is parsed once per row by a streaming JSON reader; a field of the
+    wrong JSON kind (a quoted number, a number for text) is NULL."""
     parsed = records.select(*[c(k) for k in keep], parsed_value(c(value)).alias("_value"))
     return parsed.select(*[c(k) for k in keep], *event_fields(c("_value")))
 
@@ -136,23 +157,29 @@ def write_keyed_to_kafka(records: DataFrame, options: dict[str, str]) -> None:
     records.write.format("kafka").options(**options).save()
 
 
-def malformed_reason(v: Column, value_text: Column) -> Column:
+def diagnosed_value(value: Column) -> Column:
+    """The value parsed once with every field as a variant and the raw text
+    of values that are not a JSON object in ``_corrupt_record``."""
+    return F.from_json(value, _DIAGNOSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+
+
+def malformed_reason(diagnosed: Column) -> Column:
     """The first problem that keeps a value from becoming a complete,
     well-typed event, or NULL: invalid_json, missing_event_id, bad_event_ts,
     wrong_type, unknown_event_type."""
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    id_kind = json_kind(v, "event_id")
-    ts_kind = json_kind(v, "event_ts")
-    ts_text = F.when(ts_kind == F.lit("STRING"), F.variant_get(v, "$.event_ts", "string"))
+    def kind(f: str) -> Column:
+        return F.schema_of_variant(diagnosed.getField(f))
+
+    id_kind = kind("event_id")
     wrong = F.lit(False)
     for f in EVENT_COLUMNS:
-        k = json_kind(v, f)
+        k = kind(f)
         wrong = wrong | (k.isNotNull() & (k != F.lit("VOID")) & ~kind_matches(k, f))
-    event_type = F.when(json_kind(v, "event_type") == F.lit("STRING"), F.variant_get(v, "$.event_type", "string"))
+    event_type = _text(diagnosed.getField("event_type"))
     return (
-        F.when(v.isNull() | ~is_object, F.lit("invalid_json"))
+        F.when(diagnosed.isNull() | diagnosed.getField(_CORRUPT).isNotNull(), F.lit("invalid_json"))
         .when(id_kind.isNull() | (id_kind == F.lit("VOID")), F.lit("missing_event_id"))
-        .when(iso_instant(ts_text).isNull(), F.lit("bad_event_ts"))
+        .when(iso_instant(_text(diagnosed.getField("event_ts"))).isNull(), F.lit("bad_event_ts"))
         .when(wrong, F.lit("wrong_type"))
         .when(~F.coalesce(event_type.isin(list(EVENT_TYPES)), F.lit(False)), F.lit("unknown_event_type"))
     )
