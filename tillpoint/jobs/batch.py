@@ -13,7 +13,7 @@ from tillpoint.functions import to_utc_datetime
 from tillpoint.jobs.inputs import BRONZE_TABLES, bronze, gold_layer, marts, silver_layer
 from tillpoint.operators import duplicate_key_count, insert_if_absent, null_profile, upsert_if_newer
 from tillpoint.plans import quality, replay, reports, silver
-from tillpoint.plans.bronze import rescued_id_report
+from tillpoint.plans.bronze import landing_latency, rescued_id_report
 from tillpoint.session import new_run_dir
 from tillpoint.sources import (
     audited_load,
@@ -46,6 +46,12 @@ def recover_rescued_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def landing_latency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per bronze table by days between change stamp and landing."""
+    parts = [landing_latency(bronze(spark, source_dir, s.bronze), s.bronze, s.version) for s in silver.KEYED_SOURCES]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def bronze_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and NULL counts per column of every bronze table."""
     parts = [null_profile(bronze(spark, source_dir, t), t) for t in BRONZE_TABLES]
@@ -192,6 +198,12 @@ def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.payment_method_mix(silver.clean_payments(bronze(spark, source_dir, "raw_payments")))
 
 
+def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order status: paid and unpaid orders and payment-amount mismatches."""
+    s = silver_layer(spark, source_dir)
+    return reports.order_payment_reconciliation(s["orders"], s["payments"])
+
+
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile order amount per month."""
     return reports.approx_order_value_quantiles(silver.clean_orders(bronze(spark, source_dir, "raw_orders")))

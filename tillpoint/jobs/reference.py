@@ -306,6 +306,31 @@ MALFORMED_EVENT_REPORT_SQL = f"""SELECT topic, "partition", "offset", reason, tx
 ) WHERE reason IS NOT NULL"""
 
 
+ORDER_PAYMENT_RECONCILIATION_SQL = f"""WITH o AS ({CLEAN_ORDERS_SQL}),
+p AS (SELECT order_id, sum(amount) AS paid_amount, count(*) AS payments FROM ({CLEAN_PAYMENTS_SQL}) GROUP BY order_id)
+SELECT o.status, count(*) AS orders, count(*) FILTER (WHERE p.payments IS NOT NULL) AS orders_paid,
+  count(*) FILTER (WHERE p.payments IS NULL) AS orders_unpaid,
+  count(*) FILTER (WHERE p.payments IS NOT NULL AND p.paid_amount IS DISTINCT FROM o.order_amount) AS amount_mismatches,
+  sum(o.order_amount) AS order_amount, sum(p.paid_amount) AS paid_amount
+FROM o LEFT JOIN p ON p.order_id = o.order_id GROUP BY o.status"""
+EVENT_FUNNEL_DAILY_SQL = f"""SELECT CAST(event_ts AS DATE) AS event_date,
+  count(*) FILTER (WHERE event_type = 'order_placed') AS placed, count(*) FILTER (WHERE event_type = 'payment_received') AS paid,
+  count(*) FILTER (WHERE event_type = 'order_shipped') AS shipped, count(*) FILTER (WHERE event_type = 'order_cancelled') AS cancelled,
+  CAST(count(*) FILTER (WHERE event_type = 'payment_received') AS DOUBLE) / nullif(count(*) FILTER (WHERE event_type = 'order_placed'), 0) AS paid_rate,
+  CAST(count(*) FILTER (WHERE event_type = 'order_cancelled') AS DOUBLE) / nullif(count(*) FILTER (WHERE event_type = 'order_placed'), 0) AS cancel_rate
+FROM ({SILVER_EVENTS}) GROUP BY 1"""
+LANDING_LATENCY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(ingest_date - CAST({v} AS DATE) AS INTEGER) AS lag_days, count(*) AS rows FROM {t} GROUP BY 2"
+    for t, v in (
+        ("raw_customers", "updated_at"),
+        ("raw_products", "updated_at"),
+        ("raw_orders", "updated_at"),
+        ("raw_order_items", "created_at"),
+        ("raw_payments", "updated_at"),
+    )
+)
+
+
 def statements() -> dict[str, str]:
     """Job name → reference SQL."""
     return {

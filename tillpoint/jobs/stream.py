@@ -184,6 +184,10 @@ def event_time_span(spark: SparkSession, source_dir: str) -> DataFrame:
     return event_reports.event_time_span(silver_events(_records(spark, source_dir)))
 
 
+def event_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return event_reports.event_funnel_daily(silver_events(_records(spark, source_dir)))
+
+
 def revenue_windows_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return event_reports.revenue_windows_snapshot(silver_events(_records(spark, source_dir)))
 

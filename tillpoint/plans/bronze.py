@@ -70,3 +70,15 @@ def rescued_id_report(df: DataFrame, table_name: str, fields: tuple[str, ...]) -
         (F.col("rows") - F.col("via_json") - F.col("via_typed")).cast("bigint").alias("missing"),
         F.col("conflicting").cast("bigint"),
     )
+
+
+def landing_latency(df: DataFrame, table_name: str, version: str, day: str = "ingest_date") -> DataFrame:
+    """(table_name, lag_days, rows): how many days after its change stamp (UTC
+    date) each bronze row landed; NULL stamps form a NULL lag. Sizes the
+    look-back margin an incremental extract needs."""
+    stamp_day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(version)) / F.lit(86_400_000_000)).cast("int"))
+    return (
+        df.groupBy(F.datediff(F.col(day), stamp_day).alias("lag_days"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(table_name).alias("table_name"), "lag_days", "rows")
+    )

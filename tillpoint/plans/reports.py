@@ -265,3 +265,23 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> Da
             c("_q")[1].cast("decimal(12,2)").alias("p90_amount"),
         )
     )
+
+
+def order_payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order status: orders, orders with and without a payment, orders whose
+    payments do not add up to the order amount, and both amount totals.
+
+    Payments are summed per order before the join, so the join sees one row
+    per order on each side and an order with many payments multiplies nothing."""
+    paid = payments.groupBy("order_id").agg(F.sum("amount").alias("paid_amount"), F.count(F.lit(1)).alias("payments"))
+    joined = orders.select("order_id", "status", "order_amount").join(paid, "order_id", "left")
+    has_payment = c("payments").isNotNull()
+    mismatch = has_payment & ~c("paid_amount").eqNullSafe(c("order_amount"))
+    return joined.groupBy("status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(has_payment).cast("bigint").alias("orders_paid"),
+        F.count_if(~has_payment).cast("bigint").alias("orders_unpaid"),
+        F.count_if(mismatch).cast("bigint").alias("amount_mismatches"),
+        F.sum("order_amount").alias("order_amount"),
+        F.sum("paid_amount").alias("paid_amount"),
+    )
