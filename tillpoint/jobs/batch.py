@@ -22,7 +22,6 @@ from tillpoint.sources import (
     land_partition,
     map_columns,
     next_control,
-    read_or_empty,
     read_table,
     replace_table,
 )
@@ -388,8 +387,3 @@ def returns_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_distinct_buyers_by_month(marts(spark, source_dir)["fact_sales"])
-
-
-def read_merge_target(spark: SparkSession, path: str | None, like: DataFrame) -> DataFrame:
-    """A merge target, empty when it does not exist yet."""
-    return read_or_empty(spark, path, like.schema)

@@ -11,7 +11,7 @@ from tillpoint.operators.latest import first_per_key, latest_per_key
 from tillpoint.operators.merge import insert_if_absent, upsert_if_newer
 from tillpoint.operators.prefix import running_max_before
 from tillpoint.operators.profile import duplicate_key_count, null_profile
-from tillpoint.operators.ranking import top_n
+from tillpoint.operators.ranking import preview, top_n
 from tillpoint.operators.rules import Rule, filter_valid, first_failing_rule
 
 __all__ = [
@@ -27,6 +27,7 @@ __all__ = [
     "insert_if_absent",
     "latest_per_key",
     "null_profile",
+    "preview",
     "raise_if_failed",
     "running_max_before",
     "top_n",

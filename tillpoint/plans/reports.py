@@ -80,18 +80,28 @@ def product_profitability(fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_revenue_trend(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Revenue and lines per calendar month; dates outside the calendar drop out.
-    The calendar join is on a small, bounded dimension."""
-    cal = dates.select(c("date_day"), "year", "month")
+TREND_GRAINS = {"month": ("year", "month"), "quarter": ("year", "quarter"), "year": ("year",)}
+
+
+def revenue_trend(fact: DataFrame, dates: DataFrame, grain: str = "month") -> DataFrame:
+    """Revenue and lines per calendar period (``month``, ``quarter`` or
+    ``year``); dates outside the calendar drop out. The calendar join is on a
+    small dimension bounded by its date range."""
+    keys = TREND_GRAINS[grain]
+    cal = dates.select("date_day", *keys)
     return (
         keep_statuses(fact)
         .join(cal, c("order_date") == c("date_day"), "inner")
-        .groupBy("year", "month")
+        .groupBy(*keys)
         .agg(F.sum("gross_revenue").alias("gross_revenue"), F.count(F.lit(1)).alias("line_count"))
     )
 
 
+def monthly_revenue_trend(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Revenue and lines per calendar month."""
+    return revenue_trend(fact, dates, "month")
+
+
 def revenue_by_category(enriched: DataFrame) -> DataFrame:
     """Revenue and units per product category as stored (NULL for unknown products)."""
     return keep_statuses(enriched).groupBy("category").agg(
