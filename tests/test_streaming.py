@@ -174,3 +174,29 @@ def test_daily_summary_and_snapshot(spark):
     assert days == {"2024-01-01": (0, 0, 0, 0.0), "2024-01-02": (0, 2, 0, 5.0), "None": (1, 0, 0, 0.0)}
     snap = {r.window_start.strftime("%H:%M"): (r.orders_paid, r.closed) for r in revenue_windows_snapshot(events).collect()}
     assert snap == {"10:00": (1, True), "10:20": (1, False)}
+
+
+def test_stream_layers_equal_their_batch_forms(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tillpoint.jobs.stream import StreamTables, run_all_layers
+    from tillpoint.streaming.reports import closed_windows
+
+    folder = f"{data_root}/sf0.01"
+    tables = StreamTables(str(tmp_path / "streams"))
+    run_all_layers(spark, folder, tables)
+    records = spark.read.parquet(f"{folder}/order_events.parquet")
+    batch_silver = silver_events(records)
+    stream_silver = spark.read.parquet(tables.silver)
+    assert stream_silver.count() == batch_silver.count()
+    with_id = F.col("event_id").isNotNull()
+    assert sorted(stream_silver.where(with_id).collect()) == sorted(batch_silver.where(with_id).collect())
+    got = sorted(spark.read.parquet(tables.gold).collect())
+    expected = sorted(closed_windows(batch_silver).collect())
+    assert len(got) == len(expected) > 0
+    for g, e in zip(got, expected):
+        assert (g.window_start, g.window_end, g.orders_paid) == (e.window_start, e.window_end, e.orders_paid)
+        assert g.revenue == pytest.approx(e.revenue, rel=1e-9)
+    run_all_layers(spark, folder, tables)
+    assert spark.read.parquet(tables.gold).count() == len(got)
+    assert spark.read.parquet(tables.bronze).count() == records.count()
