@@ -87,3 +87,27 @@ def test_keys_differing_counts_whole_rows(spark):
     b = frame(spark, [(1, "a", T), (2, "x", T)])
     r = replay.keys_differing(a, b, "id").collect()[0]
     assert (r.keys, r.keys_differing) == (2, 1)
+
+
+def test_block_merge_rewrites_only_touched_blocks(spark, tmp_path):
+    import glob
+    import os
+
+    from tillpoint.sources.blocks import merge_touched_blocks
+
+    h = dt.timedelta(hours=1)
+    table, staging = str(tmp_path / "orders"), str(tmp_path / "staging")
+    first = frame(spark, [(1, "a", T), (2, "b", T), (150, "c", T), (151, "d", None)])
+    merge_touched_blocks(spark, table, first, ["id"], "v", 100, staging + "1").collect()
+    untouched = sorted(glob.glob(f"{table}/key_block=0/*.parquet"))
+    stamps = [os.path.getmtime(f) for f in untouched]
+    batch = frame(spark, [(150, "c2", T + h), (151, "d2", T + h), (160, "e", T)])
+    got = merge_touched_blocks(spark, table, batch, ["id"], "v", 100, staging + "2")
+    expected = upsert_if_newer(first, batch, ["id"], "v")
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert sorted(glob.glob(f"{table}/key_block=0/*.parquet")) == untouched
+    assert [os.path.getmtime(f) for f in untouched] == stamps
+    again = merge_touched_blocks(spark, table, batch, ["id"], "v", 100, staging + "3")
+    assert sorted(again.collect()) == sorted(expected.collect())
+    inserted = merge_touched_blocks(spark, table, frame(spark, [(2, "zz", T + h), (300, "f", T)]), ["id"], None, 100, staging + "4")
+    assert sorted((r.id, r.status) for r in inserted.collect()) == [(1, "a"), (2, "b"), (150, "c2"), (151, "d"), (160, "e"), (300, "f")]

@@ -1,6 +1,7 @@
 """Reading sources and writing sinks: extracts, landing, replace, compaction, audit."""
 
 from tillpoint.sources.audit import AUDIT_SCHEMA, audited_load
+from tillpoint.sources.blocks import key_block, merge_touched_blocks
 from tillpoint.sources.control import next_control
 from tillpoint.sources.extract import full_extract, incremental_extract, map_columns, read_jdbc
 from tillpoint.sources.landing import compact_table, land_partition, landing_path, replace_table
@@ -12,9 +13,11 @@ __all__ = [
     "compact_table",
     "full_extract",
     "incremental_extract",
+    "key_block",
     "land_partition",
     "landing_path",
     "map_columns",
+    "merge_touched_blocks",
     "next_control",
     "read_flat_file",
     "read_jdbc",
