@@ -70,7 +70,9 @@ def test_failed_load_is_logged(spark, tmp_path):
 
     bad = spark.range(3).select(F.assert_true(F.col("id") < 1, "boom").alias("x"))
     audit = str(tmp_path / "audit")
-    with pytest.raises(Exception):
+    from tillpoint.sources.audit import LoadFailed
+
+    with pytest.raises(LoadFailed):
         audited_load(bad, str(tmp_path / "t"), audit, "r", "p", "t")
     rows = spark.read.parquet(audit).orderBy("audit_id").collect()
     assert [r.status for r in rows] == ["Started", "Failed"] and "boom" in rows[1].error_message

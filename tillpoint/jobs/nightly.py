@@ -31,6 +31,7 @@ from tillpoint.sources import (
     read_table,
     replace_table,
 )
+from tillpoint.sources.audit import LoadFailed, log_failed_load
 
 c = F.col
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -93,19 +94,24 @@ def source_ingest(
     plan = control.select("table_name", "load_type", "watermark_column", F.unix_micros("last_loaded_at").alias("mark")).collect()
     results, failed = [], []
     for row in plan:
-        source = read_table(spark, source_dir, f"raw_{row['table_name']}")
-        if row["load_type"] == "incremental":
-            extract = incremental_extract(source, row["watermark_column"], _micros_to_datetime(row["mark"]))
-        else:
-            extract = full_extract(source)
-        target = landing_path(run.landing, f"raw_{row['table_name']}", run_start_at.date(), run_start_at)
+        table = row["table_name"]
         try:
-            audit = audited_load(extract, target, run.audit, run_id, pipeline_name, row["table_name"])
+            source = read_table(spark, source_dir, f"raw_{table}")
+            if row["load_type"] == "incremental":
+                extract = incremental_extract(source, row["watermark_column"], _micros_to_datetime(row["mark"]))
+            else:
+                extract = full_extract(source)
+            target = landing_path(run.landing, f"raw_{table}", run_start_at.date(), run_start_at)
+            audit = audited_load(extract, target, run.audit, run_id, pipeline_name, table)
             landed = audit.where(c("status") == "Succeeded").select("row_count").first()[0]
-            results.append((row["table_name"], int(landed), "Succeeded"))
-        except Exception:  # the failure is in the audit log; the mark stays
-            failed.append(row["table_name"])
-            results.append((row["table_name"], None, "Failed"))
+            results.append((table, int(landed), "Succeeded"))
+        except LoadFailed:  # already in the audit table; the mark stays
+            failed.append(table)
+            results.append((table, None, "Failed"))
+        except Exception as err:  # the source could not be read; the mark stays
+            log_failed_load(spark, run.audit, run_id, pipeline_name, table, err)
+            failed.append(table)
+            results.append((table, None, "Failed"))
     new_control = replace_table(next_control(control, run_start_at, failed), run.control)
     outcome = spark.createDataFrame(
         results,

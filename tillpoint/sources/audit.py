@@ -25,6 +25,10 @@ AUDIT_SCHEMA = StructType(
 )
 
 
+class LoadFailed(RuntimeError):
+    """A table load failed; its 'Failed' audit row is already written."""
+
+
 def _append(spark: SparkSession, audit_path: str, row: tuple) -> None:
     spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(audit_path)
 
@@ -34,6 +38,17 @@ def _next_id(spark: SparkSession, audit_path: str) -> int:
     return (last or 0) + 1
 
 
+def log_failed_load(
+    spark: SparkSession, audit_path: str, run_id: str, pipeline_name: str, table_name: str, error: BaseException
+) -> None:
+    """Record a load that failed before its write began ('Started', then 'Failed')."""
+    started = dt.datetime.now(dt.timezone.utc)
+    first_id = _next_id(spark, audit_path)
+    _append(spark, audit_path, (first_id, run_id, pipeline_name, table_name, started, None, None, "Started", None))
+    ended = max(dt.datetime.now(dt.timezone.utc), started)
+    _append(spark, audit_path, (first_id + 1, run_id, pipeline_name, table_name, started, ended, None, "Failed", str(error)[:4000]))
+
+
 def audited_load(
     df: DataFrame,
     target_path: str,
@@ -47,7 +62,8 @@ def audited_load(
     'Succeeded' with the row count or 'Failed' with the error text.
 
     The count is observed while the write runs, not by a second scan. Audit
-    rows are only ever appended. A failed write is logged and re-raised.
+    rows are only ever appended. A failed write is logged and raised as
+    ``LoadFailed``.
     Returns this run's audit rows for the table."""
     spark = df.sparkSession
     started = dt.datetime.now(dt.timezone.utc)
@@ -60,7 +76,7 @@ def audited_load(
     except Exception as err:
         ended = dt.datetime.now(dt.timezone.utc)
         _append(spark, audit_path, (first_id + 1, run_id, pipeline_name, table_name, started, ended, None, "Failed", str(err)[:4000]))
-        raise
+        raise LoadFailed(f"load of {table_name} failed: {err}") from err
     ended = max(dt.datetime.now(dt.timezone.utc), started)
     _append(spark, audit_path, (first_id + 1, run_id, pipeline_name, table_name, started, ended, rows, "Succeeded", None))
     return (
