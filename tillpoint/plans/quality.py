@@ -6,7 +6,6 @@ relationship tests are grouped aggregates and anti-joins."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -202,12 +201,3 @@ def gate(results: DataFrame, name_column: str, check_name: str) -> DataFrame:
     if failing:
         raise CheckFailed(f"check {check_name} failed: {', '.join(sorted(failing))}")
     return results
-
-
-def failing_count(results: DataFrame) -> Column:
-    """Number of failing tests in a (…, passed) result frame, as an aggregate."""
-    return F.count_if(~c("passed")).cast("bigint")
-
-
-def names(rows: Sequence[tuple[str, str]]) -> list[str]:
-    return [f"{t}.{col}" for t, col in rows]
