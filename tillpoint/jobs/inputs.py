@@ -43,7 +43,9 @@ def gold_layer(spark: SparkSession, s: dict[str, DataFrame]) -> dict[str, DataFr
     )
     return {
         "sales_enriched": enriched,
-        "fact_sales": gold.fact_sales(enriched),
+        "fact_sales": gold.fact_sales(
+            gold.sales_lines(staged["order_items"], staged["orders"], staged["supplier_price_list"])
+        ),
         "dim_customer": gold.dim_customer(staged["customers"]),
         "dim_product": gold.dim_product(staged["products"], staged["supplier_price_list"]),
         "dim_date": gold.dim_date(spark),

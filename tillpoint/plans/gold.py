@@ -34,19 +34,17 @@ def stage(df: DataFrame, entity: str) -> DataFrame:
     return df.select(*STAGING_COLUMNS[entity])
 
 
-def sales_enriched(items: DataFrame, orders: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Order-item grain: items inner-join their order, then left-join the
-    product and every price line of the product. No status filter; a product
-    with two price lines yields two rows per item."""
+def sales_lines(items: DataFrame, orders: DataFrame, prices: DataFrame) -> DataFrame:
+    """Order-item grain without product attributes: items inner-join their
+    order and left-join every price line of their product, with gross revenue.
+    This is all the sales fact needs, so the fact skips the product join."""
     o = orders.select("order_id", "customer_id", "order_date", "status")
-    p = products.select(c("product_id").alias("p_product_id"), "product_name", "category", "unit_price")
     s = prices.where(c("product_id").isNotNull()).select(
         c("product_id").cast("bigint").alias("s_product_id"), "supplier_name", "supplier_cost"
     )
     i = items.select("order_item_id", "order_id", "product_id", "quantity", "item_price")
     return (
         i.join(o, "order_id", "inner")
-        .join(p, c("product_id") == c("p_product_id"), "left")
         .join(s, c("product_id") == c("s_product_id"), "left")
         .select(
             "order_item_id",
@@ -58,6 +56,31 @@ def sales_enriched(items: DataFrame, orders: DataFrame, products: DataFrame, pri
             "quantity",
             "item_price",
             (c("quantity") * c("item_price")).cast("decimal(14,2)").alias("gross_revenue"),
+            "supplier_name",
+            "supplier_cost",
+        )
+    )
+
+
+def sales_enriched(items: DataFrame, orders: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Order-item grain: items inner-join their order, then left-join the
+    product and every price line of the product. No status filter; a product
+    with two price lines yields two rows per item. Products hold one row per
+    id, so their join never changes the row count."""
+    p = products.select(c("product_id").alias("p_product_id"), "product_name", "category", "unit_price")
+    return (
+        sales_lines(items, orders, prices)
+        .join(p, c("product_id") == c("p_product_id"), "left")
+        .select(
+            "order_item_id",
+            "order_id",
+            "customer_id",
+            "product_id",
+            "order_date",
+            "status",
+            "quantity",
+            "item_price",
+            "gross_revenue",
             "product_name",
             "category",
             "unit_price",
@@ -68,7 +91,8 @@ def sales_enriched(items: DataFrame, orders: DataFrame, products: DataFrame, pri
 
 
 def fact_sales(enriched: DataFrame) -> DataFrame:
-    """Revenue, cost, profit and margin per enriched row; every status kept.
+    """Revenue, cost, profit and margin per sales row (``sales_lines`` or
+    ``sales_enriched``); every status kept.
     Profit and margin are NULL without a cost; margin is NULL at zero revenue."""
     profit = F.when(
         c("supplier_cost").isNotNull(),
