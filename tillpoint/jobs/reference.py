@@ -330,6 +330,185 @@ LANDING_LATENCY_REPORT_SQL = "\nUNION ALL\n".join(
     )
 )
 
+# Column lists of the bronze tables and of the silver tables, for profiles.
+BRONZE_COLUMNS = {
+    "raw_customers": ["customer_id", "customer_name", "email", "city", "signup_date", "updated_at", "_rescued_data", "ingest_date"],
+    "raw_products": ["product_id", "product_name", "category", "unit_price", "updated_at", "_rescued_data", "ingest_date"],
+    "raw_orders": ["order_id", "customer_id", "order_date", "status", "order_amount", "created_at", "updated_at", "_rescued_data", "ingest_date"],
+    "raw_order_items": ["order_item_id", "order_id", "product_id", "quantity", "item_price", "created_at", "_rescued_data", "ingest_date"],
+    "raw_payments": ["payment_id", "order_id", "amount", "method", "paid_at", "updated_at", "_rescued_data", "ingest_date"],
+}
+SILVER_SQL = {
+    "customers": CLEAN_CUSTOMERS_SQL,
+    "products": CLEAN_PRODUCTS_SQL,
+    "orders": CLEAN_ORDERS_SQL,
+    "order_items": CLEAN_ORDER_ITEMS_SQL,
+    "payments": CLEAN_PAYMENTS_SQL,
+    "marketing_spend": CLEAN_MARKETING_SPEND_SQL,
+    "supplier_price_list": CLEAN_SUPPLIER_PRICES_SQL,
+}
+SILVER_COLUMNS = {
+    "customers": ["customer_id", "customer_name", "email", "city", "signup_date", "updated_at"],
+    "products": ["product_id", "product_name", "category", "unit_price", "updated_at"],
+    "orders": ["order_id", "customer_id", "order_date", "status", "order_amount", "created_at", "updated_at"],
+    "order_items": ["order_item_id", "order_id", "product_id", "quantity", "item_price", "created_at"],
+    "payments": ["payment_id", "order_id", "amount", "method", "paid_at", "updated_at"],
+    "marketing_spend": ["spend_date", "channel", "campaign", "spend_amount", "clicks"],
+    "supplier_price_list": ["product_id", "product_name", "supplier_name", "supplier_cost", "effective_date"],
+}
+
+
+def _profile(name: str, body: str, columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, '{col}' AS column_name, count(*) AS total_rows, count(*) FILTER (WHERE \"{col}\" IS NULL) AS null_count FROM ({body})"
+        for col in columns
+    )
+
+
+BRONZE_NULL_PROFILE_SQL = "\nUNION ALL\n".join(_profile(t, f"SELECT * FROM {t}", cols) for t, cols in BRONZE_COLUMNS.items())
+SILVER_NULL_PROFILE_SQL = "\nUNION ALL\n".join(_profile(t, SILVER_SQL[t], cols) for t, cols in SILVER_COLUMNS.items())
+
+SILVER_KEYS = {
+    "customers": "customer_id",
+    "products": "product_id",
+    "orders": "order_id",
+    "order_items": "order_item_id",
+    "payments": "payment_id",
+    "marketing_spend": None,
+    "supplier_price_list": "product_id",
+}
+BRONZE_TO_SILVER_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, "
+    + (f"count(*) - count(DISTINCT {k})" if k else "CAST(NULL AS BIGINT)")
+    + f" AS duplicate_keys FROM ({SILVER_SQL[t]})"
+    for t, k in SILVER_KEYS.items()
+)
+
+DIM_DATE = """SELECT CAST(d AS DATE) AS date_day, CAST(year(d) AS INTEGER) AS year FROM range(DATE '2024-01-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)"""
+MARTS = {
+    "fact_sales": FACT_SALES_SQL,
+    "fact_marketing_spend": FACT_MARKETING_SPEND_SQL,
+    "dim_customer": DIM_CUSTOMER_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
+    "dim_date": DIM_DATE,
+}
+_NOT_NULL = [
+    ("dim_customer", "customer_id", "customer_name"),
+    ("dim_product", "product_id", "product_name"),
+    ("dim_date", "date_day", "year"),
+    ("fact_sales", "order_item_id", "order_id"),
+    ("fact_sales", "order_id", None),
+    ("fact_sales", "customer_id", None),
+    ("fact_sales", "product_id", None),
+    ("fact_sales", "order_date", None),
+    ("fact_marketing_spend", "spend_date", "channel"),
+    ("fact_marketing_spend", "spend_amount", None),
+]
+_FIRST_TWO = {
+    "dim_customer": ("customer_id", "customer_name"),
+    "dim_product": ("product_id", "product_name"),
+    "dim_date": ("date_day", "year"),
+    "fact_sales": ("order_item_id", "order_id"),
+    "fact_marketing_spend": ("spend_date", "channel"),
+}
+
+
+def _ref(table: str) -> str:
+    a, b = _FIRST_TWO[table]
+    return f"coalesce(CAST({a} AS VARCHAR), 'NULL') || '|' || coalesce(CAST({b} AS VARCHAR), 'NULL')"
+
+
+CHECK_NOT_NULL_MARTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{col}' AS column_name, {_ref(t)} AS row_ref FROM ({MARTS[t]}) WHERE {col} IS NULL"
+    for t, col, _ in _NOT_NULL
+)
+_UNIQUE = [("dim_customer", "customer_id"), ("dim_product", "product_id"), ("dim_date", "date_day"), ("fact_sales", "order_item_id")]
+CHECK_UNIQUE_MARTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, count(*) AS occurrences "
+    f"FROM ({MARTS[t]}) WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+    for t, col in _UNIQUE
+)
+_RELATIONSHIPS = [
+    ("fact_sales", "customer_id", "dim_customer", "customer_id"),
+    ("fact_sales", "product_id", "dim_product", "product_id"),
+    ("fact_sales", "order_date", "dim_date", "date_day"),
+    ("fact_marketing_spend", "spend_date", "dim_date", "date_day"),
+]
+CHECK_RELATIONSHIPS_MARTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}.{col} -> {p}.{f}' AS relationship, CAST({col} AS VARCHAR) AS value, count(*) AS rows FROM ({MARTS[c]}) "
+    f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {f} FROM ({MARTS[p]}) WHERE {f} IS NOT NULL) GROUP BY {col}"
+    for c, col, p, f in _RELATIONSHIPS
+)
+GOLD_STAR_SCHEMA_BUILD_SQL = f"""WITH tests AS (
+{chr(10).join(
+    [f"SELECT 'not_null_{t}_{col}' AS test_name, count(*) FILTER (WHERE {col} IS NULL) AS failures FROM ({MARTS[t]}) UNION ALL" for t, col, _ in _NOT_NULL]
+    + [f"SELECT 'unique_{t}_{col}', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM ({MARTS[t]}) WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1) UNION ALL" for t, col in _UNIQUE]
+    + [f"SELECT 'relationships_{c}_{col}', count(*) FROM ({MARTS[c]}) WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {f} FROM ({MARTS[p]}) WHERE {f} IS NOT NULL) UNION ALL" for c, col, p, f in _RELATIONSHIPS]
+)[: -len(" UNION ALL")]}
+) SELECT test_name, failures, failures = 0 AS passed FROM tests"""
+
+_LENGTHS = {
+    "customers": {"customer_name": 100, "email": 150, "city": 60},
+    "products": {"product_name": 120, "category": 60},
+    "orders": {"status": 20},
+    "payments": {"method": 20},
+}
+_RANGES = {"products": "unit_price >= 0", "order_items": "item_price >= 0 AND quantity > 0", "payments": "amount >= 0"}
+_ALLOWED = {
+    "orders": "status IN ('Placed', 'Shipped', 'Delivered', 'Cancelled', 'Returned')",
+    "payments": "method IN ('UPI', 'Credit Card', 'Debit Card', 'Net Banking', 'Wallet', 'COD')",
+}
+_FKS = [("orders", "customer_id", "customers", "customer_id"), ("order_items", "order_id", "orders", "order_id"),
+        ("order_items", "product_id", "products", "product_id"), ("payments", "order_id", "orders", "order_id")]
+
+
+def _constraints() -> str:
+    parts = []
+    for t in ("customers", "products", "orders", "order_items", "payments"):
+        body = SILVER_SQL[t]
+        any_null = " OR ".join(f"{c} IS NULL" for c in SILVER_COLUMNS[t])
+        parts.append(f"SELECT '{t}.not_null' AS rule, count(*) FILTER (WHERE {any_null}) AS failures FROM ({body})")
+        if t in _LENGTHS:
+            over = " OR ".join(f"length({c}) > {n}" for c, n in _LENGTHS[t].items())
+            parts.append(f"SELECT '{t}.length', count(*) FILTER (WHERE coalesce({over}, false)) FROM ({body})")
+        if t in _RANGES:
+            parts.append(f"SELECT '{t}.range', count(*) FILTER (WHERE NOT coalesce({_RANGES[t]}, true)) FROM ({body})")
+        if t in _ALLOWED:
+            parts.append(f"SELECT '{t}.allowed', count(*) FILTER (WHERE NOT coalesce({_ALLOWED[t]}, false)) FROM ({body})")
+    parts.append(
+        f"SELECT 'customers.email_unique', count(*) FROM ({CLEAN_CUSTOMERS_SQL}) WHERE email IN "
+        f"(SELECT email FROM ({CLEAN_CUSTOMERS_SQL}) WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1)"
+    )
+    for c, col, p, f in _FKS:
+        parts.append(
+            f"SELECT '{c}.fk_{col}', count(*) FROM ({SILVER_SQL[c]}) WHERE {col} IS NOT NULL "
+            f"AND {col} NOT IN (SELECT {f} FROM ({SILVER_SQL[p]}) WHERE {f} IS NOT NULL)"
+        )
+    return "SELECT rule, failures, failures = 0 AS passed FROM (" + "\nUNION ALL\n".join(parts) + ")"
+
+
+SOURCE_CONSTRAINT_CHECK_SQL = _constraints()
+
+
+def _split(sql: str, table: str, before: bool) -> str:
+    op = "<" if before else ">="
+    return sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE ingest_date {op} DATE '2025-12-01')")
+
+
+def _upsert(sql: str, table: str, key: str, columns: list[str]) -> str:
+    t, s = _split(sql, table, True), _split(sql, table, False)
+    take = "s.{k} IS NOT NULL AND (t.{k} IS NULL OR (t.updated_at IS NOT NULL AND s.updated_at IS NOT NULL AND s.updated_at > t.updated_at))".format(k=key)
+    cols = ", ".join(f"CASE WHEN {take} THEN s.{c} ELSE t.{c} END AS {c}" for c in columns)
+    return f"SELECT {cols} FROM ({t}) t FULL JOIN ({s}) s ON t.{key} = s.{key}"
+
+
+UPSERT_ORDERS_IF_NEWER_SQL = _upsert(CLEAN_ORDERS_SQL, "raw_orders", "order_id", SILVER_COLUMNS["orders"])
+UPSERT_PAYMENTS_IF_NEWER_SQL = _upsert(CLEAN_PAYMENTS_SQL, "raw_payments", "payment_id", SILVER_COLUMNS["payments"])
+INSERT_NEW_ORDER_ITEMS_SQL = f"""WITH t AS ({_split(CLEAN_ORDER_ITEMS_SQL, "raw_order_items", True)}),
+s AS ({_split(CLEAN_ORDER_ITEMS_SQL, "raw_order_items", False)})
+SELECT * FROM t UNION ALL SELECT * FROM s WHERE order_item_id NOT IN (SELECT order_item_id FROM t)"""
+
+
 
 def statements() -> dict[str, str]:
     """Job name → reference SQL."""
