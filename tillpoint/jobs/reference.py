@@ -509,6 +509,52 @@ s AS ({_split(CLEAN_ORDER_ITEMS_SQL, "raw_order_items", False)})
 SELECT * FROM t UNION ALL SELECT * FROM s WHERE order_item_id NOT IN (SELECT order_item_id FROM t)"""
 
 
+ORDER_EVENT_STREAM_BRONZE_SQL = """SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset", "timestamp" FROM order_events"""
+LAND_INGEST_PARTITION_SQL = "SELECT * FROM raw_order_items WHERE created_at > TIMESTAMPTZ '2025-12-01 02:00:00+00'"
+NIGHTLY_BATCH_END_TO_END_SQL = f"""SELECT count(*) AS fact_rows, sum(gross_revenue) AS gross_revenue, {COST} AS cost_of_goods,
+  sum(gross_profit) AS gross_profit, (SELECT count(*) FROM ({GOLD_STAR_SCHEMA_BUILD_SQL}) WHERE NOT passed) AS tests_failed
+FROM ({FACT_SALES_SQL})"""
+# The freshness clock defaults to the event log's newest event time.
+FRESHNESS_GATE_SQL = f"""SELECT max(event_ts) AS newest_event_ts, max(event_ts) - INTERVAL 2 HOUR AS cutoff,
+  coalesce(max(event_ts) >= max(event_ts) - INTERVAL 2 HOUR, false) AS passed FROM ({SILVER_EVENTS})"""
+
+# Replaying landing days in order, stated per key: the first landed day's
+# version stays when its stamp is NULL, else the greatest stamp, earliest day.
+_ORDER_DAYS = f"""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, ingest_date
+    ORDER BY updated_at DESC NULLS LAST, customer_id DESC NULLS LAST, order_date DESC NULLS LAST, status DESC NULLS LAST,
+      order_amount DESC NULLS LAST, created_at DESC NULLS LAST) AS _n
+  FROM ({TYPED_ORDERS.replace("FROM raw_orders", ", ingest_date FROM raw_orders")}) WHERE order_id IS NOT NULL) WHERE _n = 1"""
+
+
+def _replay(days: str, key: str, columns: list[str]) -> str:
+    cols = ", ".join(columns)
+    return f"""SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY
+    CASE WHEN frozen THEN ingest_date = first_day ELSE true END DESC, updated_at DESC NULLS LAST, ingest_date ASC) AS _pick
+  FROM (SELECT *, bool_or(ingest_date = first_day AND updated_at IS NULL) OVER (PARTITION BY {key}) AS frozen
+    FROM (SELECT *, min(ingest_date) OVER (PARTITION BY {key}) AS first_day FROM ({days})))) WHERE _pick = 1"""
+
+
+SILVER_REPLAY_BY_INGEST_DATE_SQL = _replay(_ORDER_DAYS, "order_id", SILVER_COLUMNS["orders"])
+_PAYMENT_DAYS = f"""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payment_id, ingest_date
+    ORDER BY updated_at DESC NULLS LAST, order_id DESC NULLS LAST, amount DESC NULLS LAST, method DESC NULLS LAST,
+      paid_at DESC NULLS LAST) AS _n
+  FROM ({TYPED_PAYMENTS.replace("FROM raw_payments", ", ingest_date FROM raw_payments")})
+  WHERE payment_id IS NOT NULL AND order_id IS NOT NULL AND method IS NOT NULL AND amount IS NOT NULL AND amount >= 0) WHERE _n = 1"""
+
+
+def _differing(table: str, replayed: str, full: str, key: str, columns: list[str]) -> str:
+    same = " AND ".join(f"r.{c} IS NOT DISTINCT FROM f.{c}" for c in columns)
+    return f"""SELECT '{table}' AS table_name, count(DISTINCT f.{key}) AS keys,
+  count(*) FILTER (WHERE NOT coalesce({same}, false)) AS keys_differing
+FROM ({replayed}) r FULL JOIN ({full}) f ON r.{key} = f.{key}"""
+
+
+INCREMENTAL_FULL_EQUIVALENCE_SQL = (
+    _differing("orders", SILVER_REPLAY_BY_INGEST_DATE_SQL, CLEAN_ORDERS_SQL, "order_id", SILVER_COLUMNS["orders"])
+    + "\nUNION ALL\n"
+    + _differing("payments", _replay(_PAYMENT_DAYS, "payment_id", SILVER_COLUMNS["payments"]), CLEAN_PAYMENTS_SQL, "payment_id", SILVER_COLUMNS["payments"])
+)
+
 
 def statements() -> dict[str, str]:
     """Job name → reference SQL."""

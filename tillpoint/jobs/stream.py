@@ -129,12 +129,21 @@ def compact_event_tables(spark: SparkSession, source_dir: str, root: str | None
     return compacted
 
 
-def replay_clock(spark: SparkSession, source_dir: str) -> dt.datetime:
-    """The clock for replaying a recorded broker log: its last receive time."""
-    micros = _records(spark, source_dir).agg(F.max(F.unix_micros("timestamp"))).first()[0]
+def replay_clock(events: DataFrame) -> dt.datetime | None:
+    """The clock for replaying a recorded event log: its newest event time.
+    Scheduled runs pass their logical run time as ``now`` instead."""
+    micros = events.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+    if micros is None:
+        return None
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(micros))
 
 
+def _clock(now, events: DataFrame) -> dt.datetime:
+    if now is not None:
+        return to_utc_datetime(now)
+    return replay_clock(events) or dt.datetime.now(dt.timezone.utc)
+
+
 def hourly_stream_operations(
     spark: SparkSession, source_dir: str, now: str | dt.datetime | None = None, root: str | None = None
 ) -> DataFrame:
@@ -142,8 +151,8 @@ def hourly_stream_operations(
     daily event summary. A stale silver table stops the run at the gate."""
     tables = _tables(spark, root)
     run_all_layers(spark, source_dir, tables)
-    clock = to_utc_datetime(now) if now is not None else replay_clock(spark, source_dir)
-    operations.freshness_gate(spark.read.parquet(tables.silver), clock)
+    silver = spark.read.parquet(tables.silver)
+    operations.freshness_gate(silver, _clock(now, silver))
     silver = compact_table(spark, tables.silver, f"{tables.root}/compacted/order_events")
     compact_table(spark, tables.gold, f"{tables.root}/compacted/revenue_windows")
     return replace_table(event_reports.daily_summary(silver), f"{tables.root}/gold/daily_summary")
@@ -153,8 +162,8 @@ def freshness_gate(
     spark: SparkSession, source_dir: str, now: str | dt.datetime | None = None, max_age: dt.timedelta = dt.timedelta(hours=2)
 ) -> DataFrame:
     """Whether silver events are fresh at ``now``; raises when they are not."""
-    clock = to_utc_datetime(now) if now is not None else replay_clock(spark, source_dir)
-    return operations.freshness_gate(silver_events(_records(spark, source_dir)), clock, max_age)
+    events = silver_events(_records(spark, source_dir))
+    return operations.freshness_gate(events, _clock(now, events), max_age)
 
 
 def parse_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
