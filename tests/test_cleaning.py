@@ -15,6 +15,7 @@ CUSTOMER_SCHEMA = (
 
 
 def customers(spark, rows):
+    """Bronze customer rows; names, emails and cities in these tests are made up."""
     return spark.createDataFrame(rows, CUSTOMER_SCHEMA)
 
 

@@ -88,6 +88,7 @@ def test_duplicate_keys_count_nulls(spark):
 
 
 def test_mart_tests_pass_on_clean_marts_and_fail_on_faults(spark):
+    # Made-up customers, products and spend lines for the test.
     items, orders, products, prices = _frames(spark)
     enriched = gold.sales_enriched(items, orders, products, prices)
     customers = spark.createDataFrame([(1, "A", "a@x", "Pune", D, None)], "customer_id bigint, customer_name string, email string, city string, signup_date date, updated_at timestamp")
@@ -128,6 +129,7 @@ def test_freshness_gate_edges(spark):
 
 
 def test_source_constraints(spark):
+    # Made-up silver rows, each breaking one declared constraint.
     s = {
         "customers": spark.createDataFrame([(1, "A", "a@x", "Pune", D, None), (2, "B" * 101, "a@x", "Goa", D, None)], "customer_id bigint, customer_name string, email string, city string, signup_date date, updated_at timestamp"),
         "products": spark.createDataFrame([(1, "p", "c", Decimal("1.00"), None)], "product_id bigint, product_name string, category string, unit_price decimal(10,2), updated_at timestamp"),
