@@ -145,3 +145,25 @@ def test_source_constraints(spark):
     assert got["order_items.fk_product_id"] == 1
     assert got["payments.fk_order_id"] == 1
     assert got["customers.not_null"] == 2
+
+
+def test_preview_orders_and_labels(spark):
+    from pyspark.sql import functions as F
+
+    from tillpoint.operators import preview
+
+    df = spark.createDataFrame([(3,), (1,), (2,)], "id int")
+    rows = preview(df, 2, [F.col("id")], label="t").collect()
+    assert [(r.table_name, r.id) for r in rows] == [("t", 1), ("t", 2)]
+    assert preview(df, 5).count() == 3
+
+
+def test_revenue_trend_grains(spark):
+    fact = gold.fact_sales(gold.sales_enriched(*_frames(spark)))
+    dates = gold.dim_date(spark)
+    month = reports.revenue_trend(fact, dates, "month").collect()
+    quarter = reports.revenue_trend(fact, dates, "quarter").collect()
+    year = reports.revenue_trend(fact, dates, "year").collect()
+    assert [(r.year, r.month) for r in month] == [(2025, 3)]
+    assert [(r.year, r.quarter, r.gross_revenue) for r in quarter] == [(2025, 1, Decimal("30.00"))]
+    assert [(r.year, r.line_count) for r in year] == [(2025, 2)]
