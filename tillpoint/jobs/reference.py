@@ -392,6 +392,8 @@ MARTS = {
     "dim_product": DIM_PRODUCT_SQL,
     "dim_date": DIM_DATE,
 }
+# Each mart defined once, then referred to by name.
+WITH_MARTS = "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in MARTS.items()) + "\n"
 _NOT_NULL = [
     ("dim_customer", "customer_id", "customer_name"),
     ("dim_product", "product_id", "product_name"),
@@ -418,14 +420,14 @@ def _ref(table: str) -> str:
     return f"coalesce(CAST({a} AS VARCHAR), 'NULL') || '|' || coalesce(CAST({b} AS VARCHAR), 'NULL')"
 
 
-CHECK_NOT_NULL_MARTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, '{col}' AS column_name, {_ref(t)} AS row_ref FROM ({MARTS[t]}) WHERE {col} IS NULL"
+CHECK_NOT_NULL_MARTS_SQL = WITH_MARTS + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{col}' AS column_name, {_ref(t)} AS row_ref FROM {t} WHERE {col} IS NULL"
     for t, col, _ in _NOT_NULL
 )
 _UNIQUE = [("dim_customer", "customer_id"), ("dim_product", "product_id"), ("dim_date", "date_day"), ("fact_sales", "order_item_id")]
-CHECK_UNIQUE_MARTS_SQL = "\nUNION ALL\n".join(
+CHECK_UNIQUE_MARTS_SQL = WITH_MARTS + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, count(*) AS occurrences "
-    f"FROM ({MARTS[t]}) WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+    f"FROM {t} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
     for t, col in _UNIQUE
 )
 _RELATIONSHIPS = [
@@ -434,18 +436,23 @@ _RELATIONSHIPS = [
     ("fact_sales", "order_date", "dim_date", "date_day"),
     ("fact_marketing_spend", "spend_date", "dim_date", "date_day"),
 ]
-CHECK_RELATIONSHIPS_MARTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{c}.{col} -> {p}.{f}' AS relationship, CAST({col} AS VARCHAR) AS value, count(*) AS rows FROM ({MARTS[c]}) "
-    f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {f} FROM ({MARTS[p]}) WHERE {f} IS NOT NULL) GROUP BY {col}"
+CHECK_RELATIONSHIPS_MARTS_SQL = WITH_MARTS + "\nUNION ALL\n".join(
+    f"SELECT '{c}.{col} -> {p}.{f}' AS relationship, CAST({col} AS VARCHAR) AS value, count(*) AS rows FROM {c} "
+    f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {f} FROM {p} WHERE {f} IS NOT NULL) GROUP BY {col}"
     for c, col, p, f in _RELATIONSHIPS
 )
-GOLD_STAR_SCHEMA_BUILD_SQL = f"""WITH tests AS (
-{chr(10).join(
-    [f"SELECT 'not_null_{t}_{col}' AS test_name, count(*) FILTER (WHERE {col} IS NULL) AS failures FROM ({MARTS[t]}) UNION ALL" for t, col, _ in _NOT_NULL]
-    + [f"SELECT 'unique_{t}_{col}', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM ({MARTS[t]}) WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1) UNION ALL" for t, col in _UNIQUE]
-    + [f"SELECT 'relationships_{c}_{col}', count(*) FROM ({MARTS[c]}) WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {f} FROM ({MARTS[p]}) WHERE {f} IS NOT NULL) UNION ALL" for c, col, p, f in _RELATIONSHIPS]
-)[: -len(" UNION ALL")]}
-) SELECT test_name, failures, failures = 0 AS passed FROM tests"""
+_TESTS = "\nUNION ALL\n".join(
+    [f"SELECT 'not_null_{t}_{col}' AS test_name, count(*) FILTER (WHERE {col} IS NULL) AS failures FROM {t}" for t, col, _ in _NOT_NULL]
+    + [
+        f"SELECT 'unique_{t}_{col}', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {t} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1)"
+        for t, col in _UNIQUE
+    ]
+    + [
+        f"SELECT 'relationships_{c}_{col}', count(*) FROM {c} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {f} FROM {p} WHERE {f} IS NOT NULL)"
+        for c, col, p, f in _RELATIONSHIPS
+    ]
+)
+GOLD_STAR_SCHEMA_BUILD_SQL = WITH_MARTS + f"SELECT test_name, failures, failures = 0 AS passed FROM ({_TESTS})"
 
 _LENGTHS = {
     "customers": {"customer_name": 100, "email": 150, "city": 60},
@@ -511,9 +518,9 @@ SELECT * FROM t UNION ALL SELECT * FROM s WHERE order_item_id NOT IN (SELECT ord
 
 ORDER_EVENT_STREAM_BRONZE_SQL = """SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset", "timestamp" FROM order_events"""
 LAND_INGEST_PARTITION_SQL = "SELECT * FROM raw_order_items WHERE created_at > TIMESTAMPTZ '2025-12-01 02:00:00+00'"
-NIGHTLY_BATCH_END_TO_END_SQL = f"""SELECT count(*) AS fact_rows, sum(gross_revenue) AS gross_revenue, {COST} AS cost_of_goods,
-  sum(gross_profit) AS gross_profit, (SELECT count(*) FROM ({GOLD_STAR_SCHEMA_BUILD_SQL}) WHERE NOT passed) AS tests_failed
-FROM ({FACT_SALES_SQL})"""
+NIGHTLY_BATCH_END_TO_END_SQL = WITH_MARTS + f"""SELECT count(*) AS fact_rows, sum(gross_revenue) AS gross_revenue, {COST} AS cost_of_goods,
+  sum(gross_profit) AS gross_profit, (SELECT count(*) FROM ({_TESTS}) WHERE failures > 0) AS tests_failed
+FROM fact_sales"""
 # The freshness clock defaults to the event log's newest event time.
 FRESHNESS_GATE_SQL = f"""SELECT max(event_ts) AS newest_event_ts, max(event_ts) - INTERVAL 2 HOUR AS cutoff,
   coalesce(max(event_ts) >= max(event_ts) - INTERVAL 2 HOUR, false) AS passed FROM ({SILVER_EVENTS})"""

@@ -96,12 +96,18 @@ def relationship_failures(marts: dict[str, DataFrame]) -> DataFrame:
 
 
 def mart_tests(marts: dict[str, DataFrame]) -> DataFrame:
-    """(test_name, failures, passed) for the eighteen declared mart tests."""
+    """(test_name, failures, passed) for the eighteen declared mart tests.
+    The not-null tests of one mart share a single aggregate."""
     parts = []
+    by_table: dict[str, list[str]] = {}
     for table, column in NOT_NULL_TESTS:
+        by_table.setdefault(table, []).append(column)
+    for table, columns in by_table.items():
+        wide = marts[table].agg(*[F.count_if(c(col).isNull()).alias(f"n{i}") for i, col in enumerate(columns)])
+        pairs = ", ".join(f"'not_null_{table}_{col}', n{i}" for i, col in enumerate(columns))
         parts.append(
-            marts[table].agg(F.count_if(c(column).isNull()).cast("bigint").alias("failures")).select(
-                F.lit(f"not_null_{table}_{column}").alias("test_name"), "failures"
+            wide.select(F.expr(f"stack({len(columns)}, {pairs}) as (test_name, failures)")).select(
+                "test_name", c("failures").cast("bigint").alias("failures")
             )
         )
     for table, column in UNIQUE_TESTS:
