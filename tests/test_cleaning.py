@@ -140,3 +140,12 @@ def test_current_supplier_price_picks_latest_effective(spark):
     )
     assert [r.supplier_cost for r in silver.current_supplier_prices(prices).collect()] == [Decimal("6.00")]
     assert [r.supplier_cost for r in silver.current_supplier_prices(prices, dt.date(2024, 3, 1)).collect()] == [Decimal("5.00")]
+
+
+def test_json_only_recovery_drops_typed_only_ids(spark):
+    rows = [
+        (5, "a", "e", "c", None, T0, '{"customer_id":42}', dt.date(2025, 1, 2)),
+        (6, "b", "e", "c", None, T0, None, dt.date(2025, 1, 2)),
+    ]
+    ids = [r.customer_id for r in silver.clean_keyed(customers(spark, rows), silver.CUSTOMERS, fallback=False).collect()]
+    assert ids == [42]

@@ -27,7 +27,7 @@ class KeyedSource:
     key: str
     version: str
     id_fields: tuple[str, ...]
-    columns: Callable[[], list[Column]]
+    columns: Callable[[bool], list[Column]]
     rules: Callable[[], list[Rule]]
 
 
@@ -36,9 +36,10 @@ def parse_rescued(df: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     return with_rescued_fields(df, RESCUED, fields)
 
 
-def recovered(field: str) -> Column:
-    """A recovered id column; needs ``parse_rescued`` first."""
-    return recovered_id(F.col(f"_json_{field}"), field).alias(field)
+def recovered(field: str, fallback: bool = True) -> Column:
+    """A recovered id column; needs ``parse_rescued`` first. Without
+    ``fallback`` only the JSON side column counts."""
+    return recovered_id(F.col(f"_json_{field}"), field, fallback).alias(field)
 
 
 def rescued_id_report(df: DataFrame, table_name: str, fields: tuple[str, ...]) -> DataFrame:

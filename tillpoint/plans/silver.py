@@ -22,9 +22,9 @@ from tillpoint.plans.bronze import KeyedSource, parse_rescued, recovered
 c = F.col
 
 
-def _customer_columns():
+def _customer_columns(fallback: bool = True):
     return [
-        recovered("customer_id"),
+        recovered("customer_id", fallback),
         trimmed("customer_name").alias("customer_name"),
         F.lower(trimmed("email")).alias("email"),
         title_case("city").alias("city"),
@@ -33,9 +33,9 @@ def _customer_columns():
     ]
 
 
-def _product_columns():
+def _product_columns(fallback: bool = True):
     return [
-        recovered("product_id"),
+        recovered("product_id", fallback),
         trimmed("product_name").alias("product_name"),
         trimmed("category").alias("category"),
         c("unit_price").try_cast("decimal(10,2)").alias("unit_price"),
@@ -43,10 +43,10 @@ def _product_columns():
     ]
 
 
-def _order_columns():
+def _order_columns(fallback: bool = True):
     return [
-        recovered("order_id"),
-        recovered("customer_id"),
+        recovered("order_id", fallback),
+        recovered("customer_id", fallback),
         date_from_text("order_date").alias("order_date"),
         title_case("status").alias("status"),
         c("order_amount").try_cast("decimal(12,2)").alias("order_amount"),
@@ -55,21 +55,21 @@ def _order_columns():
     ]
 
 
-def _order_item_columns():
+def _order_item_columns(fallback: bool = True):
     return [
-        recovered("order_item_id"),
-        recovered("order_id"),
-        recovered("product_id"),
-        recovered("quantity"),
+        recovered("order_item_id", fallback),
+        recovered("order_id", fallback),
+        recovered("product_id", fallback),
+        recovered("quantity", fallback),
         c("item_price").try_cast("decimal(10,2)").alias("item_price"),
         c("created_at"),
     ]
 
 
-def _payment_columns():
+def _payment_columns(fallback: bool = True):
     return [
-        recovered("payment_id"),
-        recovered("order_id"),
+        recovered("payment_id", fallback),
+        recovered("order_id", fallback),
         c("amount").try_cast("decimal(12,2)").alias("amount"),
         trimmed("method").alias("method"),
         c("paid_at"),
@@ -133,17 +133,20 @@ PAYMENTS = KeyedSource("raw_payments", "payments", "payment_id", "updated_at", (
 KEYED_SOURCES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS)
 
 
-def typed_rows(bronze: DataFrame, source: KeyedSource, keep_original: bool = False) -> DataFrame:
-    """Every bronze row cast and tidied, nothing dropped. With ``keep_original``
-    the untouched bronze row rides along as ``_original``."""
+def typed_rows(bronze: DataFrame, source: KeyedSource, keep_original: bool = False, fallback: bool = True) -> DataFrame:
+    """Every bronze row cast and tidied, nothing dropped. Ids come from the
+    JSON side column, else (with ``fallback``) from the typed column. With
+    ``keep_original`` the untouched bronze row rides along as ``_original``."""
     original = [F.struct(*[c(x) for x in bronze.columns]).alias("_original")] if keep_original else []
-    return parse_rescued(bronze, source.id_fields).select(*source.columns(), *original)
+    return parse_rescued(bronze, source.id_fields).select(*source.columns(fallback), *original)
 
 
-def clean_keyed(bronze: DataFrame, source: KeyedSource) -> DataFrame:
+def clean_keyed(bronze: DataFrame, source: KeyedSource, fallback: bool = True) -> DataFrame:
     """Cast, keep valid rows, then the newest version per key (ties broken on
-    the remaining columns left to right, NULL lowest)."""
-    valid = filter_valid(typed_rows(bronze, source), source.rules())
+    the remaining columns left to right, NULL lowest). ``fallback=False``
+    recovers ids from the JSON side column only, dropping rows whose id is
+    only typed."""
+    valid = filter_valid(typed_rows(bronze, source, fallback=fallback), source.rules())
     return latest_per_key(valid, [source.key], [source.version])
 
 
