@@ -48,3 +48,16 @@ def test_rerun_changes_nothing(spark, data_root):
     assert set(rows) == {"fact_rows", "gross_revenue", "cost_of_goods", "gross_profit", "rows_differing"}
     assert all(r.equal for r in rows.values())
     assert rows["rows_differing"].first_value == 0 and rows["fact_rows"].first_value > 0
+
+
+def test_block_stored_silver_matches_snapshots(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    snapshot = nightly.NightlyRun(str(tmp_path / "snapshot"))
+    nightly.silver_refresh(spark, folder, snapshot).collect()
+    blocked = nightly.NightlyRun(str(tmp_path / "blocked"))
+    nightly.silver_refresh(spark, folder, blocked, block_size=500).collect()
+    counts = {r.table_name: (r.row_count, r.duplicate_keys) for r in nightly.silver_refresh(spark, folder, blocked, block_size=500).collect()}
+    a, b = nightly.read_silver(spark, snapshot), nightly.read_silver(spark, blocked)
+    for name in ("orders", "payments", "order_items"):
+        assert sorted(a[name].collect()) == sorted(b[name].select(*a[name].columns).collect())
+        assert counts[name] == (a[name].count(), 0)

@@ -32,6 +32,7 @@ from tillpoint.sources import (
     replace_table,
 )
 from tillpoint.sources.audit import LoadFailed, log_failed_load
+from tillpoint.sources.blocks import BLOCK, merge_touched_blocks
 
 c = F.col
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -140,11 +141,21 @@ def _profiles(tables: dict[str, DataFrame], keys: dict[str, str | None], path: s
     dups.write.mode("overwrite").parquet(f"{path}/duplicate_keys")
 
 
-def silver_refresh(spark: SparkSession, source_dir: str, run: NightlyRun, previous: NightlyRun | None = None) -> DataFrame:
+def silver_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    run: NightlyRun,
+    previous: NightlyRun | None = None,
+    block_size: int | None = None,
+) -> DataFrame:
     """Profile bronze, clean all sources, replace customers, products and the
     flat files, merge orders and payments if newer and insert new order items
     into the previous silver (empty when there is none), then profile silver.
-    Returns (table_name, row_count, duplicate_keys) per silver table."""
+    Returns (table_name, row_count, duplicate_keys) per silver table.
+
+    With ``block_size`` the three merged tables live in ``run.silver`` itself,
+    stored in key blocks: pass the same run root every night and each merge
+    rewrites only the blocks its batch touches."""
     raw = {t: bronze(spark, source_dir, t) for t in BRONZE_TABLES}
     bronze_keys = {s.bronze: s.key for s in silver.KEYED_SOURCES}
     _profiles(
@@ -156,14 +167,21 @@ def silver_refresh(spark: SparkSession, source_dir: str, run: NightlyRun, previo
     for s in silver.KEYED_SOURCES:
         cleaned = silver.clean_keyed(raw[s.bronze], s)
         if s.silver in ("customers", "products"):
-            result = cleaned
+            written[s.silver] = replace_table(cleaned, f"{run.silver}/{s.silver}")
+            continue
+        version = None if s.silver == "order_items" else s.version
+        if block_size:
+            staging = f"{run.root}/_staging/{s.silver}-{uuid.uuid4().hex[:12]}"
+            written[s.silver] = merge_touched_blocks(
+                spark, f"{run.silver}/{s.silver}", cleaned, [s.key], version, block_size, staging
+            )
+            continue
+        prior = f"{previous.silver}/{s.silver}" if previous else None
+        target = read_or_empty(spark, prior, cleaned.schema)
+        if version is None:
+            result = insert_if_absent(target, cleaned, [s.key])
         else:
-            prior = f"{previous.silver}/{s.silver}" if previous else None
-            target = read_or_empty(spark, prior, cleaned.schema)
-            if s.silver == "order_items":
-                result = insert_if_absent(target, cleaned, [s.key])
-            else:
-                result = upsert_if_newer(target, cleaned, [s.key], s.version)
+            result = upsert_if_newer(target, cleaned, [s.key], version)
         written[s.silver] = replace_table(result, f"{run.silver}/{s.silver}")
     written["marketing_spend"] = replace_table(
         silver.clean_marketing_spend(read_table(spark, source_dir, "marketing_spend")), f"{run.silver}/marketing_spend"
@@ -176,7 +194,9 @@ def silver_refresh(spark: SparkSession, source_dir: str, run: NightlyRun, previo
 
 
 def read_silver(spark: SparkSession, run: NightlyRun) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{run.silver}/{name}") for name in SILVER_TABLES}
+    """The silver tables of a run, without the storage-only key-block column."""
+    tables = {name: spark.read.parquet(f"{run.silver}/{name}") for name in SILVER_TABLES}
+    return {name: df.drop(BLOCK) if BLOCK in df.columns else df for name, df in tables.items()}
 
 
 GOLD_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales", "fact_marketing_spend")
@@ -228,12 +248,13 @@ def nightly_batch(
     run: NightlyRun,
     run_start_at: dt.datetime,
     previous: NightlyRun | None = None,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Ingest, silver, gold with tests, then reports; each step runs only after
     the previous one succeeded. Returns the headline row over the fact."""
     run_id = str(uuid.uuid4())
     source_ingest(spark, source_dir, run, run_start_at, run_id).collect()
-    silver_refresh(spark, source_dir, run, previous).collect()
+    silver_refresh(spark, source_dir, run, previous, block_size).collect()
     tests = gold_build(spark, run)
     write_reports(spark, run)
     tests_failed = tests.where(~c("passed")).count()
@@ -251,10 +272,13 @@ def nightly_source_ingest(spark: SparkSession, source_dir: str, run_start_at=Non
     return source_ingest(spark, source_dir, run, _run_start(run_start_at), str(uuid.uuid4()))
 
 
-def bronze_to_silver_refresh(spark: SparkSession, source_dir: str, root: str | None = None, previous: str | None = None) -> DataFrame:
-    """The silver refresh into empty (or ``previous``) silver targets."""
+def bronze_to_silver_refresh(
+    spark: SparkSession, source_dir: str, root: str | None = None, previous: str | None = None, block_size: int | None = None
+) -> DataFrame:
+    """The silver refresh into empty (or ``previous``) silver targets, or into
+    block-stored silver under ``root`` when ``block_size`` is given."""
     run = NightlyRun(root or new_run_dir(spark, "nightly"))
-    return silver_refresh(spark, source_dir, run, NightlyRun(previous) if previous else None)
+    return silver_refresh(spark, source_dir, run, NightlyRun(previous) if previous else None, block_size)
 
 
 def gold_star_schema_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -265,11 +289,17 @@ def gold_star_schema_build(spark: SparkSession, source_dir: str, root: str | Non
 
 
 def nightly_batch_end_to_end(
-    spark: SparkSession, source_dir: str, run_start_at=None, root: str | None = None, previous: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    run_start_at=None,
+    root: str | None = None,
+    previous: str | None = None,
+    block_size: int | None = None,
 ) -> DataFrame:
     """The whole nightly batch; returns the headline figures of the fact."""
     run = NightlyRun(root or new_run_dir(spark, "nightly"))
-    return nightly_batch(spark, source_dir, run, _run_start(run_start_at), NightlyRun(previous) if previous else None)
+    prior = NightlyRun(previous) if previous else None
+    return nightly_batch(spark, source_dir, run, _run_start(run_start_at), prior, block_size)
 
 
 COMPARED_METRICS = ("fact_rows", "gross_revenue", "cost_of_goods", "gross_profit")
