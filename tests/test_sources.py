@@ -95,3 +95,35 @@ def test_flat_file_csv_reads_text_with_header(spark, tmp_path):
     rows = read_flat_file(spark, str(path)).collect()
     assert rows[0].spend_amount == "1,234.50" and rows[1].channel is None
     assert all(f.dataType.simpleString() == "string" for f in read_flat_file(spark, str(path)).schema.fields)
+
+
+def test_lookback_rereads_a_margin_before_the_mark(spark):
+    rows = [(1, MARK - dt.timedelta(minutes=30)), (2, MARK - dt.timedelta(hours=2)), (3, MARK + dt.timedelta(seconds=1))]
+    df = spark.createDataFrame(rows, "id int, updated_at timestamp")
+    got = incremental_extract(df, "updated_at", MARK, lookback=dt.timedelta(hours=1))
+    assert sorted(r.id for r in got.collect()) == [1, 3]
+
+
+def test_column_mapping_nulls_values_that_do_not_fit(spark):
+    from decimal import Decimal
+
+    from tillpoint.sources import map_columns
+
+    df = spark.createDataFrame([(3_000_000_000, "a", Decimal("12345678901.00")), (7, "b", Decimal("1.50"))], "id bigint, name string, price decimal(20,2)")
+    out = map_columns(df, [("id", "product_id", "int"), ("price", "unit_price", "decimal(10,2)")]).collect()
+    assert out[0].product_id is None and out[0].unit_price is None
+    assert (out[1].product_id, out[1].unit_price) == (7, Decimal("1.50"))
+    assert list(out[0].asDict()) == ["product_id", "unit_price"]
+
+
+def test_keyed_write_keeps_each_key_in_one_file(spark, tmp_path):
+    from tillpoint.streaming.events import write_keyed
+
+    records = spark.createDataFrame([(str(k % 5), f"v{k}") for k in range(100)], "key string, value string")
+    path = str(tmp_path / "keyed")
+    write_keyed(records, path, 4)
+    from pyspark.sql import functions as F
+
+    per_file = spark.read.parquet(path).withColumn("f", F.input_file_name())
+    files_per_key = {r.key: r.n for r in per_file.groupBy("key").agg(F.countDistinct("f").alias("n")).collect()}
+    assert files_per_key == {str(k): 1 for k in range(5)}
