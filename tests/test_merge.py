@@ -111,3 +111,22 @@ def test_block_merge_rewrites_only_touched_blocks(spark, tmp_path):
     assert sorted(again.collect()) == sorted(expected.collect())
     inserted = merge_touched_blocks(spark, table, frame(spark, [(2, "zz", T + h), (300, "f", T)]), ["id"], None, 100, staging + "4")
     assert sorted((r.id, r.status) for r in inserted.collect()) == [(1, "a"), (2, "b"), (150, "c2"), (151, "d"), (160, "e"), (300, "f")]
+
+
+distinct_versions = st.lists(st.tuples(st.integers(1, 5), st.integers(0, 3)), min_size=1, max_size=12, unique_by=lambda r: r)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=distinct_versions, order=st.randoms(use_true_random=False))
+def test_incremental_merges_equal_one_full_load_with_distinct_stamps(spark, rows, order):
+    """Every version of a key has its own stamp; landing days are shuffled."""
+    stamps = list(range(len(rows)))
+    order.shuffle(stamps)
+    data = [
+        (key, 1, "2025-01-01", f"s{i}", None, T, T + dt.timedelta(hours=stamps[i]), None, dt.date(2025, 1, 1) + dt.timedelta(days=day))
+        for i, (key, day) in enumerate(rows)
+    ]
+    bronze = spark.createDataFrame(data, ORDER_SCHEMA)
+    full = sorted(silver.clean_orders(bronze).collect())
+    replayed = sorted(replay.replay_by_ingest_date(bronze, silver.ORDERS).collect())
+    assert replayed == full
