@@ -149,3 +149,17 @@ def test_json_only_recovery_drops_typed_only_ids(spark):
     ]
     ids = [r.customer_id for r in silver.clean_keyed(customers(spark, rows), silver.CUSTOMERS, fallback=False).collect()]
     assert ids == [42]
+
+
+def test_quarantine_keeps_original_rows_with_their_rule(spark):
+    d = dt.date(2025, 1, 2)
+    rows = [
+        (None, None, None, 2, Decimal("1.00"), T0, '{"order_item_id":"9x"}', d),
+        (1, 1, 1, 0, None, T0, None, d),
+        (2, 1, 1, 1, Decimal("1.00"), T0, None, d),
+    ]
+    df = spark.createDataFrame(rows, ITEM_SCHEMA)
+    quarantine = silver.rejected_rows(df, silver.ORDER_ITEMS)
+    assert quarantine.columns == ["table_name", "rule", *df.columns]
+    got = sorted((r.rule, r._rescued_data, r.item_price) for r in quarantine.collect())
+    assert got == [("missing_id", '{"order_item_id":"9x"}', Decimal("1.00")), ("missing_value", None, None)]
