@@ -56,6 +56,8 @@ def hashed_words(texts: pa.Array, stem_bytes: tuple[int, ...] = ()) -> Iterator[
     """Hash the words of ``texts`` in chunks of about a megabyte, so memory stays
     bounded by the longest text. A null text has no words. For each number in
     ``stem_bytes``, ``stems`` holds the hash of so many first bytes of each word."""
+    if not len(texts):
+        return
     texts = pc.utf8_lower(pc.fill_null(texts, "")).cast(pa.large_string())
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
