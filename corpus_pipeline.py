@@ -35,9 +35,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replaces every secret by a mark; all documents stay."""
     found = find_secrets(docs, scan_unseen(docs, "doc_id"), "doc_id").where("size(spans) > 0")
-    spans = found.select("doc_id", "spans").dropDuplicates(["doc_id"])
-    text = redact(F.col("text"), F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)))
-    redacted = docs.join(spans, "doc_id", "left").withColumn("text", text)
+    spans = found.select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"])
+    redacted = docs.join(spans, F.sha2("text", 256) == F.col("_blob"), "left")
+    text = F.when(F.col("_spans").isNotNull(), redact(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
+    redacted = redacted.withColumn("text", text)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
