@@ -124,9 +124,11 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks:
         F.sum("drawn").over(Window.partitionBy()).alias("slots"),
     )
     # Two steps, with the ranges dealt out in between, so that no task makes all slots.
+    # A stated number of partitions keeps Spark from merging the few rows again.
+    partitions = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     step = F.lit(_SLOTS_AT_ONCE)
     ranges = plan.withColumn("from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("drawn") - 1, step.cast("bigint"))))
-    ranges = ranges.repartition("source_number", "from")
+    ranges = ranges.repartition(partitions, "source_number", "from")
     upto = F.least(F.col("from") + step, F.col("drawn")) - 1
     slots = ranges.withColumn("n", F.explode(F.sequence(F.col("from"), upto)))
     place = permuted(F.col("first") + F.col("n"), F.col("slots"), seed)
