@@ -24,7 +24,8 @@ BLANK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 WORD = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
-REMEMBERED = 300_000
+REMEMBERED = 150_000
+TEXTS_AT_ONCE = 100
 
 
 def _merges(pieces: dict[str, float], ids: dict[str, int]) -> list[tuple[str, str]]:
@@ -119,16 +120,21 @@ def _codec(model: bytes) -> Codec:
     return Codec(model)
 
 
-def _id_lists(ids: list[list[int]], texts: pa.Array) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-    flat = np.fromiter(chain.from_iterable(ids), np.int32, count=int(offsets[-1]))
+def _encode(model: bytes, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The id lists of a batch and whether each decodes to its text. Only a few texts
+    at a time are held as Python lists, which take many times the room."""
+    codec, plain = _codec(model), texts.fill_null("").to_pylist()
+    lengths, flat, restored = [0], [np.empty(0, np.int32)], []
+    for start in range(0, len(plain), TEXTS_AT_ONCE):
+        part = plain[start : start + TEXTS_AT_ONCE]
+        ids = codec.encode(part)
+        lengths += map(len, ids)
+        flat.append(np.fromiter(chain.from_iterable(ids), np.int32))
+        restored += [codec.decode(x) == text for x, text in zip(ids, part, strict=True)]
+    null = texts.is_null().to_numpy(zero_copy_only=False)
     # A null offset marks a null list.
-    null = np.append(texts.is_null().to_numpy(zero_copy_only=False), False)
-    return pa.ListArray.from_arrays(pa.array(offsets, mask=null), pa.array(flat))
-
-
-def _encode(model: bytes, texts: pa.Array) -> pa.Array:
-    return _id_lists(_codec(model).encode(texts.fill_null("").to_pylist()), texts)
+    offsets = pa.array(np.cumsum(lengths, dtype=np.int32), mask=np.append(null, False))
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(flat))), pa.array(restored, pa.bool_(), mask=null)
 
 
 def _decode(model: bytes, ids: pa.Array) -> pa.Array:
@@ -140,7 +146,7 @@ def encode(text: Column | str, model_file: str) -> Column:
     """The piece ids of each whole text, as array<int>: null for a null text, empty
     for an empty one. The model file is read on the driver and sent with the tasks."""
     model = Path(model_file).read_bytes()
-    return arrow_udf(lambda texts: _encode(model, texts), "array<int>")(text)
+    return arrow_udf(lambda texts: _encode(model, texts)[0], "array<int>")(text)
 
 
 def decode(ids: Column | str, model_file: str) -> Column:
@@ -157,11 +163,7 @@ def encode_and_check(text: Column | str, model_file: str) -> Column:
     model = Path(model_file).read_bytes()
 
     def run(texts: pa.Array) -> pa.Array:
-        codec, plain = _codec(model), texts.fill_null("").to_pylist()
-        ids = codec.encode(plain)
-        same = [codec.decode(x) == text for x, text in zip(ids, plain, strict=True)]
-        restored = pa.array(same, pa.bool_(), mask=texts.is_null().to_numpy(zero_copy_only=False))
-        return pa.StructArray.from_arrays([_id_lists(ids, texts), restored], ["ids", "restored"])
+        return pa.StructArray.from_arrays(_encode(model, texts), ["ids", "restored"])
 
     return arrow_udf(run, "ids array<int>, restored boolean")(text)
 
