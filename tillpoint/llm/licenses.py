@@ -79,30 +79,30 @@ def _notice_vectors(notices: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def match_notices(passages: DataFrame, notices: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
-    """The best licence of each distinct ``passage``: passage, license and cosine, for
-    those of ``least_cosine`` or more; ties go to the first licence by name. A term in
-    no notice weighs as much as the rarest."""
+    """The best licence of each distinct ``passage``: passage_key (its MD5 hash),
+    license and cosine, for those of ``least_cosine`` or more; ties go to the first
+    licence by name. A term in no notice weighs as much as the rarest."""
     vectors, weights = _notice_vectors(notices)
     rarest = weights.where("term = ''").first()["weight"]
     counted = (
-        passages.select("passage")
-        .distinct()
-        .select("passage", F.explode(_terms(F.col("passage"))).alias("term"))
-        .groupBy("passage", "term")
+        passages.select(F.md5("passage").alias("passage_key"), "passage")
+        .dropDuplicates(["passage_key"])
+        .select("passage_key", F.explode(_terms(F.col("passage"))).alias("term"))
+        .groupBy("passage_key", "term")
         .count()
         .join(weights, "term", "left")
         .withColumn("value", F.col("count") * F.coalesce("weight", F.lit(rarest)))
     )
-    norms = counted.groupBy("passage").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    dots = counted.join(vectors, "term").groupBy("passage", "license", "notice").agg(F.sum(F.col("value") * F.col("part")).alias("dot"))
+    norms = counted.groupBy("passage_key").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+    dots = counted.join(vectors, "term").groupBy("passage_key", "license", "notice").agg(F.sum(F.col("value") * F.col("part")).alias("dot"))
     cosine = F.round(F.col("dot") / F.col("norm"), 9)
     return (
-        dots.join(norms, "passage")
+        dots.join(norms, "passage_key")
         .withColumn("cosine", cosine)
         .where(F.col("cosine") >= least_cosine)
-        .groupBy("passage")
+        .groupBy("passage_key")
         .agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("best"))
-        .select("passage", F.col("best.license").alias("license"), (-F.col("best.c")).alias("cosine"))
+        .select("passage_key", F.col("best.license").alias("license"), (-F.col("best.c")).alias("cosine"))
     )
 
 
@@ -131,7 +131,8 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", noti
     rows = files.select(F.col(path).alias("path"), F.xxhash64(value).alias("content"), F.array_distinct(F.concat(lines, whole)).alias("passages"))
     passages = rows.select("path", "content", F.explode("passages").alias("passage"))
     own = (
-        passages.join(match_notices(passages, notices), "passage")
+        passages.select("path", "content", F.md5("passage").alias("passage_key"))
+        .join(match_notices(passages, notices), "passage_key")
         .groupBy("path", "content")
         .agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("own"))
     )
