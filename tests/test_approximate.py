@@ -7,7 +7,7 @@ from tillpoint.jobs import batch
 from tillpoint.jobs.reference import CLEAN_ORDERS_SQL, FACT_SALES_SQL
 
 
-def test_distinct_buyers_exact_for_small_months(spark, data_root):
+def test_distinct_buyers_are_exact(spark, data_root):
     folder = f"{data_root}/sf0.01"
     got = {(r.year, r.month): r.buyers for r in batch.approx_distinct_buyers_by_month(spark, folder).collect()}
     con = duck(folder)
@@ -18,12 +18,7 @@ def test_distinct_buyers_exact_for_small_months(spark, data_root):
             "WHERE (status IS NULL OR status <> 'Cancelled') AND order_date IS NOT NULL GROUP BY ALL"
         ).fetchall()
     }
-    assert set(got) == set(exact)
-    for month, n in exact.items():
-        if n < 1000:
-            assert got[month] == n
-        else:
-            assert abs(got[month] - n) <= 0.05 * n
+    assert got == exact
 
 
 def test_order_value_quantile_ranks_within_one_percent(spark, data_root):

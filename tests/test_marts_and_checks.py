@@ -101,10 +101,12 @@ def test_mart_tests_pass_on_clean_marts_and_fail_on_faults(spark):
         "fact_marketing_spend": spend,
     }
     results = {r.test_name: r.failures for r in quality.mart_tests(marts).collect()}
+    ids = [r.order_item_id for r in marts["fact_sales"].collect()]
+    expected_repeats = len({i for i in ids if ids.count(i) > 1})
     assert len(results) == 18
     assert results["not_null_fact_marketing_spend_spend_date"] == 1
     assert results["relationships_fact_sales_product_id"] == 2  # items 4 (product 300) twice
-    assert results["unique_fact_sales_order_item_id"] == 2
+    assert results["unique_fact_sales_order_item_id"] == expected_repeats
     assert results["relationships_fact_sales_customer_id"] == 2
     refs = quality.not_null_failures(marts).collect()
     assert [(r.table_name, r.column_name, r.row_ref) for r in refs] == [
@@ -167,3 +169,9 @@ def test_revenue_trend_grains(spark):
     assert [(r.year, r.month) for r in month] == [(2025, 3)]
     assert [(r.year, r.quarter, r.gross_revenue) for r in quarter] == [(2025, 1, Decimal("30.00"))]
     assert [(r.year, r.line_count) for r in year] == [(2025, 2)]
+
+
+def test_null_status_fails_only_the_not_null_rule(spark):
+    rules = quality._row_rules("orders", df := spark.createDataFrame([(None,), ("Placed",), ("Lost",)], "status string"))
+    failures = {r.name: df.where(r.violated).count() for r in rules}
+    assert failures == {"not_null": 1, "length": 0, "allowed": 1}

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillpoint.jobs import nightly
+from tillpoint.sources.audit import LoadFailed
 
 RUN = dt.datetime(2026, 1, 3, 2, 30, 15, tzinfo=dt.timezone.utc)
 TABLES = ("raw_customers", "raw_products", "raw_orders", "raw_order_items", "raw_payments", "marketing_spend", "supplier_price_list")
@@ -43,6 +45,16 @@ def test_ingest_lands_each_table_and_moves_only_loaded_incremental_marks(spark,
     assert control["returns"] == old and control["orders"] == RUN.replace(tzinfo=None)
 
 
+def test_a_failed_load_stops_the_batch_before_silver(spark, data_root, tmp_path):
+    old = dt.datetime(1900, 1, 1)
+    folder = _source(spark, data_root, tmp_path, [("returns", "dbo", "incremental", "updated_at", old)])
+    run = nightly.NightlyRun(str(tmp_path / "run"))
+    with pytest.raises(LoadFailed, match="returns"):
+        nightly.nightly_batch(spark, folder, run, RUN)
+    assert spark.read.parquet(run.control).count() == 6
+    assert not (tmp_path / "run" / "silver").exists()
+
+
 def test_rerun_changes_nothing(spark, data_root):
     rows = {r.metric: r for r in nightly.compare_runs(spark, f"{data_root}/sf0.001", RUN).collect()}
     assert set(rows) == {"fact_rows", "gross_revenue", "cost_of_goods", "gross_profit", "rows_differing"}

@@ -68,14 +68,14 @@ def test_audited_load_appends_started_and_succeeded(spark, tmp_path):
 def test_failed_load_is_logged(spark, tmp_path):
     from pyspark.sql import functions as F
 
-    bad = spark.range(3).select(F.assert_true(F.col("id") < 1, "boom").alias("x"))
+    bad = spark.range(3).select(F.assert_true(F.col("id") < 1, "boom" * 2500).alias("x"))
     audit = str(tmp_path / "audit")
     from tillpoint.sources.audit import LoadFailed
 
     with pytest.raises(LoadFailed):
         audited_load(bad, str(tmp_path / "t"), audit, "r", "p", "t")
     rows = spark.read.parquet(audit).orderBy("audit_id").collect()
-    assert [r.status for r in rows] == ["Started", "Failed"] and "boom" in rows[1].error_message
+    assert [r.status for r in rows] == ["Started", "Failed"] and "boom" * 2500 in rows[1].error_message
 
 
 def test_control_marks(spark):
@@ -97,6 +97,13 @@ def test_flat_file_csv_reads_text_with_header(spark, tmp_path):
     assert all(f.dataType.simpleString() == "string" for f in read_flat_file(spark, str(path)).schema.fields)
 
 
+def test_csv_keeps_quoted_text_and_matches_columns_by_name(spark, tmp_path):
+    path = tmp_path / "spend.csv"
+    path.write_text('channel,campaign\nSearch,"The ""Big"" sale, part 2"\nMail,"two\nlines"\n')
+    rows = read_flat_file(spark, str(path), ["campaign", "channel"]).collect()
+    assert [tuple(r) for r in rows] == [('The "Big" sale, part 2', "Search"), ("two\nlines", "Mail")]
+
+
 def test_lookback_rereads_a_margin_before_the_mark(spark):
     rows = [(1, MARK - dt.timedelta(minutes=30)), (2, MARK - dt.timedelta(hours=2)), (3, MARK + dt.timedelta(seconds=1))]
     df = spark.createDataFrame(rows, "id int, updated_at timestamp")

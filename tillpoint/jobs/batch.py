@@ -273,9 +273,10 @@ def audited_table_load(
 def control_mark_update(
     spark: SparkSession, source_dir: str, run_start_at: str | dt.datetime | None = None, failed_tables=()
 ) -> DataFrame:
-    """The control table after a load that started at ``run_start_at``."""
+    """The control table after a load that started at ``run_start_at``, as written."""
     start = run_start_at or dt.datetime.now(dt.timezone.utc)
-    return next_control(read_table(spark, source_dir, "etl_control"), start, failed_tables)
+    updated = next_control(read_table(spark, source_dir, "etl_control"), start, failed_tables)
+    return replace_table(updated, f"{new_run_dir(spark, 'control')}/etl_control")
 
 
 # ------------------------------------------------------------------ gold ---

@@ -253,7 +253,9 @@ def nightly_batch(
     """Ingest, silver, gold with tests, then reports; each step runs only after
     the previous one succeeded. Returns the headline row over the fact."""
     run_id = str(uuid.uuid4())
-    source_ingest(spark, source_dir, run, run_start_at, run_id).collect()
+    loads = source_ingest(spark, source_dir, run, run_start_at, run_id).collect()
+    if failed := sorted(row["table_name"] for row in loads if row["status"] == "Failed"):
+        raise LoadFailed(f"nightly ingest failed for {', '.join(failed)}; nothing was built")
     silver_refresh(spark, source_dir, run, previous, block_size).collect()
     tests = gold_build(spark, run)
     write_reports(spark, run)

@@ -444,7 +444,7 @@ CHECK_RELATIONSHIPS_MARTS_SQL = WITH_MARTS + "\nUNION ALL\n".join(
 _TESTS = "\nUNION ALL\n".join(
     [f"SELECT 'not_null_{t}_{col}' AS test_name, count(*) FILTER (WHERE {col} IS NULL) AS failures FROM {t}" for t, col, _ in _NOT_NULL]
     + [
-        f"SELECT 'unique_{t}_{col}', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {t} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1)"
+        f"SELECT 'unique_{t}_{col}', count(*) FROM (SELECT count(*) AS n FROM {t} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1)"
         for t, col in _UNIQUE
     ]
     + [
@@ -481,7 +481,7 @@ def _constraints() -> str:
         if t in _RANGES:
             parts.append(f"SELECT '{t}.range', count(*) FILTER (WHERE NOT coalesce({_RANGES[t]}, true)) FROM ({body})")
         if t in _ALLOWED:
-            parts.append(f"SELECT '{t}.allowed', count(*) FILTER (WHERE NOT coalesce({_ALLOWED[t]}, false)) FROM ({body})")
+            parts.append(f"SELECT '{t}.allowed', count(*) FILTER (WHERE NOT coalesce({_ALLOWED[t]}, true)) FROM ({body})")
     parts.append(
         f"SELECT 'customers.email_unique', count(*) FROM ({CLEAN_CUSTOMERS_SQL}) WHERE email IN "
         f"(SELECT email FROM ({CLEAN_CUSTOMERS_SQL}) WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1)"

@@ -206,7 +206,7 @@ def latest_revenue_windows(spark: SparkSession, source_dir: str, n: int = 12) ->
     return event_reports.latest_windows(gold, n)
 
 
-def encode_order_events(spark: SparkSession, source_dir: str, root: str | None = None, partitions: int = 8) -> DataFrame:
+def encode_order_events(spark: SparkSession, source_dir: str, root: str | None = None, partitions: int | None = None) -> DataFrame:
     """Silver events encoded as keyed records and written so each order's
     records share one partition; returns the written records."""
     path = f"{root or new_run_dir(spark, 'encoded-events')}/order_events"

@@ -5,6 +5,7 @@ from tillpoint.operators.checks import (
     check_not_null,
     check_relationship,
     check_unique,
+    count_unmatched,
     raise_if_failed,
 )
 from tillpoint.operators.latest import first_per_key, latest_per_key
@@ -20,6 +21,7 @@ __all__ = [
     "check_not_null",
     "check_relationship",
     "check_unique",
+    "count_unmatched",
     "duplicate_key_count",
     "filter_valid",
     "first_per_key",

@@ -38,3 +38,11 @@ def raise_if_failed(passed: bool, check_name: str, detail: str = "") -> None:
     """Stop the run when a gate did not pass."""
     if not passed:
         raise CheckFailed(f"check {check_name} failed" + (f": {detail}" if detail else ""))
+
+
+def count_unmatched(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """One row, ``failures``: how many child rows `check_relationship` returns. Rows are
+    counted per value first, so a value in many rows is looked up once."""
+    counted = child.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    unmatched = check_relationship(counted, column, parent, field)
+    return unmatched.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("failures"))

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.operators import CheckFailed, check_not_null, check_relationship, check_unique
+from tillpoint.operators import CheckFailed, check_not_null, check_relationship, check_unique, count_unmatched
 
 c = F.col
 
@@ -113,13 +113,12 @@ def mart_tests(marts: dict[str, DataFrame]) -> DataFrame:
     for table, column in UNIQUE_TESTS:
         parts.append(
             check_unique(marts[table], column)
-            .agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("failures"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
             .select(F.lit(f"unique_{table}_{column}").alias("test_name"), "failures")
         )
     for child, column, parent, field in RELATIONSHIP_TESTS:
         parts.append(
-            check_relationship(marts[child], column, marts[parent], field)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+            count_unmatched(marts[child], column, marts[parent], field)
             .select(F.lit(f"relationships_{child}_{column}").alias("test_name"), "failures")
         )
     return reduce(DataFrame.unionByName, parts).withColumn("passed", c("failures") == 0)
@@ -166,7 +165,7 @@ def _row_rules(table: str, df: DataFrame) -> list[_RowRule]:
         rules.append(_RowRule("range", ~F.coalesce(RANGE_RULES[table](), F.lit(True))))
     if table in ALLOWED_VALUES:
         col, values = ALLOWED_VALUES[table]
-        rules.append(_RowRule("allowed", ~F.coalesce(c(col).isin(list(values)), F.lit(False))))
+        rules.append(_RowRule("allowed", ~F.coalesce(c(col).isin(list(values)), F.lit(True))))
     return rules
 
 
@@ -191,8 +190,7 @@ def source_constraint_check(silver: dict[str, DataFrame]) -> DataFrame:
     )
     for child, column, parent, field in FOREIGN_KEYS:
         parts.append(
-            check_relationship(silver[child], column, silver[parent], field)
-            .agg(F.count(F.lit(1)).alias("failures"))
+            count_unmatched(silver[child], column, silver[parent], field)
             .select(F.lit(f"{child}.fk_{column}").alias("rule"), "failures")
         )
     return reduce(DataFrame.unionByName, parts).select(

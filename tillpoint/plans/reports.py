@@ -132,11 +132,12 @@ def top_products(fact: DataFrame, products: DataFrame, n: int = 10) -> DataFrame
 def top_cities(fact: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The n cities with the highest revenue over known customers, ties by name."""
     cities = customers.select(c("customer_id").alias("d_customer_id"), "city")
+    # Summed per customer first, so a bulk buyer's sales are one row in the join.
+    per_customer = keep_statuses(fact).groupBy("customer_id").agg(F.sum("gross_revenue").alias("gross_revenue"))
     per_city = (
-        keep_statuses(fact)
-        .join(cities, c("customer_id") == c("d_customer_id"), "inner")
+        per_customer.join(cities, c("customer_id") == c("d_customer_id"), "inner")
         .groupBy("city")
-        .agg(F.sum("gross_revenue").alias("gross_revenue"))
+        .agg(F.sum("gross_revenue").cast(per_customer.schema["gross_revenue"].dataType).alias("gross_revenue"))
     )
     return top_n(per_city, n, [c("gross_revenue").desc(), c("city").asc()]).select("rank", "city", "gross_revenue")
 
@@ -233,29 +234,16 @@ def reconcile_sales(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_buyers_by_month(fact: DataFrame, rsd: float = 0.01, exact_below: int = 1500) -> DataFrame:
+def approx_distinct_buyers_by_month(fact: DataFrame) -> DataFrame:
     """Distinct buying customers per month of order date.
 
-    A HyperLogLog++ sketch per month (``rsd`` relative standard error) gives the
-    estimate in one pre-aggregated pass. Months whose estimate is under
-    ``exact_below`` are recounted exactly from their (month, customer) pairs,
-    so small months are exact and the exact pass is bounded by
-    ``exact_below`` pairs per small month."""
-    rows = keep_statuses(fact).where(c("order_date").isNotNull()).select(
-        F.year("order_date").alias("year"), F.month("order_date").alias("month"), "customer_id"
-    )
-    estimate = rows.groupBy("year", "month").agg(F.approx_count_distinct("customer_id", rsd).alias("estimate"))
-    small = estimate.where(c("estimate") < exact_below).select("year", "month")
-    exact = (
-        rows.where(c("customer_id").isNotNull())
-        .join(small, ["year", "month"], "left_semi")
-        .groupBy("year", "month")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    return estimate.join(exact, ["year", "month"], "left").select(
-        "year",
-        "month",
-        F.when(c("estimate") < exact_below, F.coalesce(c("exact"), F.lit(0))).otherwise(c("estimate")).cast("bigint").alias("buyers"),
+    The count is exact for every month, which meets any error bound. Spark removes
+    repeated (month, customer) pairs in each task before it shuffles them."""
+    return (
+        keep_statuses(fact)
+        .where(c("order_date").isNotNull())
+        .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .agg(F.count_distinct("customer_id").alias("buyers"))
     )
 
 

@@ -46,7 +46,7 @@ def log_failed_load(
     first_id = _next_id(spark, audit_path)
     _append(spark, audit_path, (first_id, run_id, pipeline_name, table_name, started, None, None, "Started", None))
     ended = max(dt.datetime.now(dt.timezone.utc), started)
-    _append(spark, audit_path, (first_id + 1, run_id, pipeline_name, table_name, started, ended, None, "Failed", str(error)[:4000]))
+    _append(spark, audit_path, (first_id + 1, run_id, pipeline_name, table_name, started, ended, None, "Failed", str(error)))
 
 
 def audited_load(
@@ -75,7 +75,7 @@ def audited_load(
         rows = int(observed.get["rows"])
     except Exception as err:
         ended = dt.datetime.now(dt.timezone.utc)
-        _append(spark, audit_path, (first_id + 1, run_id, pipeline_name, table_name, started, ended, None, "Failed", str(err)[:4000]))
+        _append(spark, audit_path, (first_id + 1, run_id, pipeline_name, table_name, started, ended, None, "Failed", str(err)))
         raise LoadFailed(f"load of {table_name} failed: {err}") from err
     ended = max(dt.datetime.now(dt.timezone.utc), started)
     _append(spark, audit_path, (first_id + 1, run_id, pipeline_name, table_name, started, ended, rows, "Succeeded", None))

@@ -15,16 +15,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_flat_file(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """A flat file as all-text columns.
 
-    CSV files are read with a header and every column as a string (empty
-    fields are NULL; nothing is inferred). Any other path is read as a Parquet
-    table of text columns, the form a flat file takes once landed."""
-    if path.lower().endswith(".csv") or path.lower().endswith(".csv.gz"):
-        reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-        if columns:
-            reader = reader.schema(StructType([StructField(c, StringType()) for c in columns]))
-        else:
-            reader = reader.option("inferSchema", False)
-        return reader.csv(path)
+    CSV files are read with a header and every column as a string (empty fields
+    are NULL; nothing is inferred). A quoted field may hold commas, line breaks and
+    doubled quotes. ``columns`` picks columns by their header names, in that order.
+    Any other path is read as a Parquet table of text columns, the form a flat file
+    takes once landed."""
+    if path.lower().endswith((".csv", ".csv.gz")):
+        reader = spark.read.option("header", True).option("inferSchema", False)
+        rows = reader.option("escape", '"').option("multiLine", True).csv(path)
+        return rows.select(*(f"`{name}`" for name in columns)) if columns else rows
     return spark.read.parquet(path)
 
 

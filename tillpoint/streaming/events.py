@@ -145,10 +145,12 @@ def encode_events(events: DataFrame, key: str = "order_id") -> DataFrame:
     )
 
 
-def write_keyed(records: DataFrame, path: str, partitions: int) -> None:
+def write_keyed(records: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write keyed records so that all records of one key land in one
-    partition (file), as a broker's key partitioner would place them."""
-    records.repartition(partitions, "key").write.mode("overwrite").parquet(path)
+    partition (file), as a broker's key partitioner would place them. Without
+    ``partitions``, Spark's shuffle settings decide how many there are."""
+    dealt = records.repartition(partitions, "key") if partitions else records.repartition("key")
+    dealt.write.mode("overwrite").parquet(path)
 
 
 def write_keyed_to_kafka(records: DataFrame, options: dict[str, str]) -> None:
