@@ -109,7 +109,10 @@ def pack_blocks(rows: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
 def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 0) -> DataFrame:
     """Every slot of the output: shard and position in it, source_number, block, and
-    pass, how often the source's blocks had all been used before."""
+    pass, how often the source's blocks had all been used before.
+
+    Spark takes the table for as small as the targets it is made from. Join it with
+    a merge hint, or all slots may be broadcast."""
     blocks = F.ceil(F.col("source_size") / F.lit(block_words))
     drawn = F.least(
         F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("bigint"), F.col("blocks") * MOST_REPEATS
@@ -170,7 +173,7 @@ def mix_report(
     uses = draw_slots(targets, block_words).groupBy("source_number", "block").agg(F.count("*").alias("uses"))
     taken = (
         pack_blocks(rows.select("row", "source_number", "size"), block_words)
-        .join(uses, ["source_number", "block"])
+        .join(uses.hint("merge"), ["source_number", "block"])
         .groupBy("row")
         .agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
     )
@@ -192,7 +195,7 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", b
     part = F.struct(F.col("start").cast("int").alias("start"), F.col("words").cast("int").alias("words"))
     drawn = (
         pack_blocks(rows.select("row", "source_number", "size"), block_words)
-        .join(draw_slots(targets, block_words), ["source_number", "block"])
+        .join(draw_slots(targets, block_words).hint("merge"), ["source_number", "block"])
         .groupBy("row", "pass")
         .agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(part)).alias("parts"))
     )
