@@ -9,21 +9,23 @@ if the similarity of the whole texts is at least 0.8. Groups are the connected
 components of the links.
 
 Exact copies are one class with one set of samples, so a text repeated in a third of
-all rows costs no more than any other. In each band, members are compared with up to
-four leaders, not with each other: the number of pairs grows with the number of
-texts, not with the square of a group. A text linked to another member but to none
-of the leaders, in no band, would be missed.
+all rows costs no more than any other. The members of a band are compared with a few
+leaders, not with each other. Those linked to a leader leave the band; the others
+choose more leaders, until none is left. The distance 1 - similarity obeys the triangle
+inequality, so a member that left can only be linked to texts at most twice the allowed
+distance from its leader. Those few are compared with it too, unless they are in its
+group by then. No two texts that share a band and are similar enough are kept apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -35,6 +37,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 8, 3
 BUCKETS = 1 << 16
+# Each round in a band has four times as many leaders as the one before.
+LEADER_GROWTH = 4
 _PAIRS_AT_ONCE = 64
 
 
@@ -159,6 +163,64 @@ def _similarities(left: pa.Array, right: pa.Array, weights: ShingleWeights) -> p
     return pa.array(np.concatenate(found) if found else [], pa.float64())
 
 
+def _shared(members: DataFrame) -> DataFrame:
+    """The members (id, key) of bands that have more than one."""
+    return members.join(members.groupBy("key").count().where("count > 1"), "key", "left_semi")
+
+
+def _pair(x: str, y: str) -> tuple[Column, Column]:
+    return F.greatest(x, y).alias("a"), F.least(x, y).alias("b")
+
+
+def _linked_groups(members: DataFrame, texts: DataFrame, weights: ShingleWeights, root: str) -> DataFrame:
+    """The connected components (node, component) of all links between ``members``
+    (id, key) of the same band. Every step is written below ``root``."""
+    spark = members.sparkSession
+    similarity = arrow_udf(lambda x, y: _similarities(x, y, weights), "double")
+
+    def compare(pairs: DataFrame, name: str) -> DataFrame:
+        scored = (
+            pairs.distinct()
+            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", similarity("text_a", "text_b").alias("similarity"))
+        )
+        scored.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    scores, number = [], 0
+    while not members.isEmpty():
+        slot = F.pmod(F.xxhash64("id"), F.lit(LEADER_GROWTH**number))
+        leaders = members.groupBy("key", slot.alias("slot")).agg(F.min("id").alias("leader")).select("key", "leader")
+        met = members.join(leaders, "key").where("id != leader").select("key", "id", *_pair("id", "leader"))
+        scores.append(compare(met.select("a", "b"), f"scores-{number}"))
+        best = met.join(scores[-1], ["a", "b"]).groupBy("key", "id").agg(F.max("similarity").alias("best"))
+        apart = best.where(F.col("best") < SIMILARITY).select("id", "key")
+        number += 1
+        _shared(apart.join(leaders.withColumnRenamed("leader", "id"), ["key", "id"], "left_anti")).write.parquet(
+            f"{root}/members-{number}"
+        )
+        members = spark.read.parquet(f"{root}/members-{number}")
+    if not scores:
+        return spark.createDataFrame([], "node bigint, component bigint")
+
+    scored = reduce(DataFrame.union, scores)
+    links = scored.where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    components = connected_components(links)
+
+    # Texts near a leader but not linked to it, in another group than the leader.
+    border = scored.where(F.col("similarity").between(2 * SIMILARITY - 1 - 1e-6, SIMILARITY)).select("a", "b")
+    for end in ("a", "b"):
+        of_end = components.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+        border = border.join(of_end, end, "left")
+    border = border.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+    both_ways = border.union(border.select("b", "a")).toDF("leader", "other")
+    linked = links.union(links.select("b", "a")).toDF("leader", "id")
+    late = compare(both_ways.join(linked, "leader").select(*_pair("id", "other")), "scores-border")
+    late = late.where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    return components if late.isEmpty() else connected_components(links.union(late))
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Group the near duplicates among ``docs``.
 
@@ -180,27 +242,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     present = signed.where("id is not null and copy_a is not null")
     classes = present.groupBy("copy_a", "copy_b").agg(F.min(F.struct("id", "bands")).alias("c"))
     keys = classes.select(F.col("c.id").alias("id"), F.explode("c.bands").alias("key"))
-    # Four members of a band lead it: the first and last id, and the first under two
-    # other orders. Flipping bits is undone by flipping them again.
-    flips = (0, -1, 0x5555555555555555, 0x3333333333333333)
-    flipped = [F.min(F.col("id").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in flips]
-    leaders = keys.groupBy("key").agg(F.array_distinct(F.array(*flipped)).alias("leaders")).where("size(leaders) > 1")
-    met = keys.join(leaders, "key").select("id", F.explode("leaders").alias("leader")).where("id != leader")
-    met.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct().write.parquet(
-        f"{root}/pairs"
-    )
-    pairs = spark.read.parquet(f"{root}/pairs")
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    rows.join(involved, "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{root}/texts")
-    texts = spark.read.parquet(f"{root}/texts")
-    similarity = arrow_udf(lambda x, y: _similarities(x, y, weights), "double")
-    links = (
-        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .where(similarity("text_a", "text_b") >= SIMILARITY)
-    )
-    components = connected_components(links.select("a", "b"))
+    _shared(keys).write.parquet(f"{root}/members-0")
+    members = spark.read.parquet(f"{root}/members-0")
+    rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{root}/texts")
+    components = _linked_groups(members, spark.read.parquet(f"{root}/texts"), weights, root)
 
     grouped = classes.select("copy_a", "copy_b", F.col("c.id").alias("class_id")).join(
         components.withColumnRenamed("node", "class_id"), "class_id", "left"
