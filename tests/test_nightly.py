@@ -45,6 +45,21 @@ def test_ingest_lands_each_table_and_moves_only_loaded_incremental_marks(spark,
     assert control["returns"] == old and control["orders"] == RUN.replace(tzinfo=None)
 
 
+def test_marks_carry_over_to_the_next_night_but_not_to_a_retry(spark, data_root, tmp_path):
+    folder = _source(spark, data_root, tmp_path)
+    run = nightly.NightlyRun(str(tmp_path / "run"))
+
+    def landed(start):
+        return {r.table_name: r.rows_landed for r in nightly.source_ingest(spark, folder, run, start, str(start)).collect()}
+
+    first = landed(RUN)
+    assert first["orders"] > 0 and landed(RUN) == first
+    new = spark.read.parquet(f"{folder}/raw_orders.parquet").limit(3).withColumn("updated_at", F.lit(RUN + dt.timedelta(hours=5)))
+    new.write.mode("append").parquet(f"{folder}/raw_orders.parquet")
+    second = landed(RUN + dt.timedelta(days=1))
+    assert second["orders"] == 3 and second["customers"] == first["customers"]
+
+
 def test_a_failed_load_stops_the_batch_before_silver(spark, data_root, tmp_path):
     old = dt.datetime(1900, 1, 1)
     folder = _source(spark, data_root, tmp_path, [("returns", "dbo", "incremental", "updated_at", old)])

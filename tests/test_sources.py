@@ -5,6 +5,7 @@ import glob
 
 import pytest
 
+from tillpoint.jobs import batch
 from tillpoint.sources import (
     audited_load,
     compact_table,
@@ -134,3 +135,9 @@ def test_keyed_write_keeps_each_key_in_one_file(spark, tmp_path):
     per_file = spark.read.parquet(path).withColumn("f", F.input_file_name())
     files_per_key = {r.key: r.n for r in per_file.groupBy("key").agg(F.countDistinct("f").alias("n")).collect()}
     assert files_per_key == {str(k): 1 for k in range(5)}
+
+
+def test_a_failed_payment_load_returns_its_audit_rows(spark, data_root, tmp_path):
+    (tmp_path / "raw").write_text("a file where the load needs a folder")
+    rows = batch.audited_table_load(spark, f"{data_root}/sf0.001", run_id="r", root=str(tmp_path)).orderBy("audit_id").collect()
+    assert [r.status for r in rows] == ["Started", "Failed"] and rows[1].error_message

@@ -108,6 +108,29 @@ def test_parse_typing_rules(spark):
     assert rows[3].event_ts is None and rows[3].order_amount == 150.0
 
 
+def test_events_are_read_strictly(spark):
+    # Made-up event values for the test: text after the object, quoted numbers, ISO forms.
+    event = '{"event_id": "e", "event_type": "order_placed", "event_ts": "%s", "order_amount": %s}'
+    good = event % ("2024-01-01T10:00:00Z", 1.5)
+    values = [
+        good + " trailing",
+        good + "," + good,
+        event % ("2024-01-01T10:00:00Z", '"NaN"'),
+        event % ("2024-01-01T10:00:00+0530", 1.5),
+        event % ("2024-01-01T10:00Z", 1.5),
+        event % ("2024-01-01T10:00+05:30", 1.5),
+        event % ("2024-01-01T10:00:00", 1.5),
+    ]
+    records = _records(spark, values)
+    rows = parse_events(records.selectExpr("cast(value as string) as value")).collect()
+    assert all(value is None for row in rows[:2] for value in row)
+    assert rows[2].event_id == "e" and rows[2].order_amount is None
+    early, late = dt.datetime(2024, 1, 1, 4, 30), dt.datetime(2024, 1, 1, 10)
+    assert [r.event_ts for r in rows[3:]] == [early, late, early, None]
+    reasons = {r.offset: r.reason for r in malformed_events(records).collect()}
+    assert reasons == {0: "invalid_json", 1: "invalid_json", 2: "wrong_type", 6: "bad_event_ts"}
+
+
 def test_malformed_reasons_in_order(spark):
     # Made-up values, each broken in one way.
     values = [

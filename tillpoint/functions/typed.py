@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# ISO-8601 date-time with seconds, optional fraction, and a Z or +hh:mm offset.
-ISO_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+# ISO-8601 date-time with optional seconds and fraction, and a Z, +hh:mm or +hhmm offset.
+ISO_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -45,7 +45,8 @@ def iso_instant(c: Column | str) -> Column:
     """Instant from ISO-8601 text that carries Z or an offset; local times
     without a zone and other layouts are NULL."""
     c = _col(c)
-    return F.when(c.rlike(ISO_INSTANT_TEXT), c.try_cast("timestamp"))
+    with_seconds = F.when(F.substring(c, 17, 1) == ":", c).otherwise(F.concat(F.substring(c, 1, 16), F.lit(":00"), F.substring(c, 17, 6)))
+    return F.when(c.rlike(ISO_INSTANT_TEXT), with_seconds.try_cast("timestamp"))
 
 
 def utc_date(ts: Column | str) -> Column:

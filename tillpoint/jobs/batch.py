@@ -25,6 +25,7 @@ from tillpoint.sources import (
     read_table,
     replace_table,
 )
+from tillpoint.sources.audit import LoadFailed, audit_rows
 from tillpoint.sources.extract import PRODUCT_MAPPING
 
 c = F.col
@@ -261,13 +262,17 @@ def audited_table_load(
     table_name: str = "payments",
     root: str | None = None,
 ) -> DataFrame:
-    """Load all raw payments and return this run's audit rows."""
+    """Load all raw payments and return this run's audit rows, also if the load failed."""
     import uuid
 
     root = root or new_run_dir(spark, "audited-load")
     run_id = run_id or str(uuid.uuid4())
     df = read_table(spark, source_dir, "raw_payments")
-    return audited_load(df, f"{root}/raw/{table_name}", f"{root}/pipeline_audit", run_id, pipeline_name, table_name)
+    audit = f"{root}/pipeline_audit"
+    try:
+        return audited_load(df, f"{root}/raw/{table_name}", audit, run_id, pipeline_name, table_name)
+    except LoadFailed:  # the audit table has the error text
+        return audit_rows(spark, audit, run_id, table_name)
 
 
 def control_mark_update(

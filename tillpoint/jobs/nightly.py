@@ -66,6 +66,11 @@ class NightlyRun:
     def control(self) -> str:
         return f"{self.root}/etl_control"
 
+    @property
+    def marks(self) -> str:
+        """The load marks that each run left, appended with its start."""
+        return f"{self.root}/etl_control_history"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"
@@ -75,10 +80,26 @@ class NightlyRun:
         return f"{self.root}/gold"
 
 
+def _micros(moment: dt.datetime) -> int:
+    return (moment - EPOCH) // dt.timedelta(microseconds=1)
+
+
 def _micros_to_datetime(micros: int | None) -> dt.datetime | None:
     return None if micros is None else EPOCH + dt.timedelta(microseconds=int(micros))
 
 
+def control_before(spark: SparkSession, source_dir: str, run: NightlyRun, run_start_at: dt.datetime) -> DataFrame:
+    """The control table with the marks of the last run on this root that started
+    earlier. A retry with the same start therefore lands the same rows again."""
+    control = read_table(spark, source_dir, CONTROL_TABLE)
+    schema = "table_name string, last_loaded_at timestamp, run_start bigint"
+    history = read_or_empty(spark, run.marks, StructType.fromDDL(schema)).where(c("run_start") < _micros(run_start_at))
+    last = history.groupBy("table_name").agg(F.max(F.struct("run_start", "last_loaded_at")).alias("_last"))
+    marked = control.join(last, "table_name", "left")
+    mark = F.coalesce("_last.last_loaded_at", "last_loaded_at")
+    return marked.withColumn("last_loaded_at", mark).select(control.columns)
+
+
 def source_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -91,7 +112,7 @@ def source_ingest(
     audit each load, and persist the advanced control table afterwards.
 
     Only the control rows (one per source table) reach the driver."""
-    control = read_table(spark, source_dir, CONTROL_TABLE)
+    control = control_before(spark, source_dir, run, run_start_at)
     plan = control.select("table_name", "load_type", "watermark_column", F.unix_micros("last_loaded_at").alias("mark")).collect()
     results, failed = [], []
     for row in plan:
@@ -114,6 +135,8 @@ def source_ingest(
             failed.append(table)
             results.append((table, None, "Failed"))
     new_control = replace_table(next_control(control, run_start_at, failed), run.control)
+    run_start = F.lit(_micros(run_start_at)).cast("bigint").alias("run_start")
+    new_control.select("table_name", "last_loaded_at", run_start).write.mode("append").parquet(run.marks)
     outcome = spark.createDataFrame(
         results,
         StructType([StructField("table_name", StringType()), StructField("rows_landed", LongType()), StructField("status", StringType())]),
@@ -218,12 +241,19 @@ def write_reports(spark: SparkSession, run: NightlyRun) -> dict[str, DataFrame]:
     g = {name: spark.read.parquet(f"{run.gold}/{name}") for name in GOLD_TABLES}
     s = read_silver(spark, run)
     fact = g["fact_sales"]
+    # Summed per product first, so a best seller's rows do not meet in the join.
+    per_product = fact.groupBy("product_id", "status").agg(
+        F.sum("gross_revenue").alias("gross_revenue"), F.sum("quantity").alias("quantity")
+    )
     out = {
         "sales_kpis": reports.sales_kpis(fact),
         "sales_kpis_by_status": reports.sales_kpis_by_status(fact),
         "monthly_revenue_trend": reports.monthly_revenue_trend(fact, g["dim_date"]),
         "customer_performance": reports.customer_performance(fact, g["dim_customer"]),
         "product_profitability": reports.product_profitability(fact),
+        "revenue_by_category": reports.revenue_by_category(
+            per_product.join(s["products"].select("product_id", "category"), "product_id", "left")
+        ),
         "top_products_by_revenue": reports.top_products(fact, s["products"]),
         "top_cities_by_revenue": reports.top_cities(fact, g["dim_customer"]),
         "marketing_spend_by_channel_month": reports.marketing_spend_by_channel_month(g["fact_marketing_spend"]),

@@ -49,6 +49,12 @@ def log_failed_load(
     _append(spark, audit_path, (first_id + 1, run_id, pipeline_name, table_name, started, ended, None, "Failed", str(error)))
 
 
+def audit_rows(spark: SparkSession, audit_path: str, run_id: str, table_name: str) -> DataFrame:
+    """What the audit table says about one table's load in one run."""
+    audit = spark.read.schema(AUDIT_SCHEMA).parquet(audit_path)
+    return audit.where((F.col("run_id") == run_id) & (F.col("table_name") == table_name))
+
+
 def audited_load(
     df: DataFrame,
     target_path: str,
@@ -79,8 +85,4 @@ def audited_load(
         raise LoadFailed(f"load of {table_name} failed: {err}") from err
     ended = max(dt.datetime.now(dt.timezone.utc), started)
     _append(spark, audit_path, (first_id + 1, run_id, pipeline_name, table_name, started, ended, rows, "Succeeded", None))
-    return (
-        spark.read.schema(AUDIT_SCHEMA)
-        .parquet(audit_path)
-        .where((F.col("run_id") == run_id) & (F.col("table_name") == table_name))
-    )
+    return audit_rows(spark, audit_path, run_id, table_name)

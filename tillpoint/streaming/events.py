@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     IntegerType,
     StringType,
@@ -69,16 +70,24 @@ def decode_records(records: DataFrame) -> DataFrame:
 _READ_SCHEMA = StructType(
     [StructField(f.name, VariantType() if f.name in _JSON_TEXT else f.dataType) for f in EVENT_SCHEMA.fields]
 )
-# Every field as a variant, plus the corrupt-record column, for diagnosing values.
-_CORRUPT = "_corrupt_record"
-_DIAGNOSE_SCHEMA = StructType(
-    [StructField(f.name, VariantType()) for f in EVENT_SCHEMA.fields] + [StructField(_CORRUPT, StringType())]
-)
+# Every field as a variant, for diagnosing values.
+_DIAGNOSE_SCHEMA = StructType([StructField(f.name, VariantType()) for f in EVENT_SCHEMA.fields])
+
+
+def _read_whole(value: Column, schema: StructType) -> Column:
+    """The value read as the elements of an array: text after the object, which the
+    reader would otherwise ignore, makes the array invalid or longer than one."""
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), ArrayType(schema), {"allowNonNumericNumbers": "false"})
+
+
+def _only_element(values: Column) -> Column:
+    return F.when(F.size(values) == 1, F.get(values, 0))
 
 
 def parsed_value(value: Column) -> Column:
-    """The value parsed once into the event fields (text fields as variants)."""
-    return F.from_json(value, _READ_SCHEMA)
+    """The value parsed once into the event fields (text fields as variants), as an
+    array that has one element if the value is one JSON object."""
+    return _read_whole(value, _READ_SCHEMA)
 
 
 def kind_matches(kind: Column, field: str) -> Column:
@@ -96,6 +105,7 @@ def _text(field: Column) -> Column:
 
 def event_fields(parsed: Column) -> list[Column]:
     """The ten typed event fields from a parsed value."""
+    parsed = _only_element(parsed)
     out = []
     for f in EVENT_SCHEMA.fields:
         x = parsed.getField(f.name)
@@ -160,15 +170,17 @@ def write_keyed_to_kafka(records: DataFrame, options: dict[str, str]) -> None:
 
 
 def diagnosed_value(value: Column) -> Column:
-    """The value parsed once with every field as a variant and the raw text
-    of values that are not a JSON object in ``_corrupt_record``."""
-    return F.from_json(value, _DIAGNOSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    """The value parsed once with every field as a variant, as an array that has one
+    element if the value is one JSON object."""
+    return _read_whole(value, _DIAGNOSE_SCHEMA)
 
 
 def malformed_reason(diagnosed: Column) -> Column:
     """The first problem that keeps a value from becoming a complete,
     well-typed event, or NULL: invalid_json, missing_event_id, bad_event_ts,
     wrong_type, unknown_event_type."""
+    diagnosed = _only_element(diagnosed)
+
     def kind(f: str) -> Column:
         return F.schema_of_variant(diagnosed.getField(f))
 
@@ -179,7 +191,7 @@ def malformed_reason(diagnosed: Column) -> Column:
         wrong = wrong | (k.isNotNull() & (k != F.lit("VOID")) & ~kind_matches(k, f))
     event_type = _text(diagnosed.getField("event_type"))
     return (
-        F.when(diagnosed.isNull() | diagnosed.getField(_CORRUPT).isNotNull(), F.lit("invalid_json"))
+        F.when(diagnosed.isNull(), F.lit("invalid_json"))
         .when(id_kind.isNull() | (id_kind == F.lit("VOID")), F.lit("missing_event_id"))
         .when(iso_instant(_text(diagnosed.getField("event_ts"))).isNull(), F.lit("bad_event_ts"))
         .when(wrong, F.lit("wrong_type"))
