@@ -10,11 +10,13 @@ components of the links.
 
 Exact copies are one class with one set of samples, so a text repeated in a third of
 all rows costs no more than any other. The members of a band are compared with a few
-leaders, not with each other. Those linked to a leader leave the band; the others
-choose more leaders, until none is left. The distance 1 - similarity obeys the triangle
-inequality, so a member that left can only be linked to texts at most twice the allowed
-distance from its leader. Those few are compared with it too, unless they are in its
-group by then. No two texts that share a band and are similar enough are kept apart.
+leaders, not with each other, and those linked to a leader leave. The others meet again
+by their rarest shingles: two texts of similarity 0.8 share one of those that make up
+the rarest fifth of either's weight, which texts with only a common passage do not.
+The distance 1 - similarity obeys the triangle inequality, so a member that left can
+only be linked to texts at most twice the allowed distance from its leader. Those are
+compared with it too if they share a rare shingle and are not in its group by then. No
+two texts that share a band and are similar enough are kept apart.
 """
 
 from __future__ import annotations
@@ -144,6 +146,22 @@ def _sign(texts: pa.Array, weights: ShingleWeights) -> pa.Array:
     )
 
 
+def _rarest(texts: pa.Array, weights: ShingleWeights) -> pa.Array:
+    """The shingles of each text, heaviest first, up to the point where the rest weigh
+    less than the least similarity allows two texts to share."""
+    found, sizes = [], []
+    for _, n, text, element, weight in weights.elements(texts):
+        order = np.lexsort((element, -weight, text))
+        text, element, weight = text[order], element[order], weight[order].astype(np.float64)
+        total = np.bincount(text, weight, n)
+        before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[text]
+        kept = total[text] - before >= (SIMILARITY - 1e-6) * total[text]
+        found.append(element[kept])
+        sizes.append(np.bincount(text[kept], minlength=n))
+    offsets = np.concatenate([[0], *sizes]).cumsum().astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64()))
+
+
 def _similarities(left: pa.Array, right: pa.Array, weights: ShingleWeights) -> pa.Array:
     """The weighted Jaccard similarity of each pair of texts."""
     found = []
@@ -174,7 +192,8 @@ def _pair(x: str, y: str) -> tuple[Column, Column]:
 
 def _linked_groups(members: DataFrame, texts: DataFrame, weights: ShingleWeights, root: str) -> DataFrame:
     """The connected components (node, component) of all links between ``members``
-    (id, key) of the same band. Every step is written below ``root``."""
+    (id, key) of the same band, whose ``texts`` have the columns id, text and rarest.
+    Every step is written below ``root``."""
     spark = members.sparkSession
     similarity = arrow_udf(lambda x, y: _similarities(x, y, weights), "double")
 
@@ -188,6 +207,7 @@ def _linked_groups(members: DataFrame, texts: DataFrame, weights: ShingleWeights
         scored.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
+    rare = texts.select("id", F.explode("rarest").alias("key"))
     scores, number = [], 0
     while not members.isEmpty():
         slot = F.pmod(F.xxhash64("id"), F.lit(LEADER_GROWTH**number))
@@ -196,10 +216,11 @@ def _linked_groups(members: DataFrame, texts: DataFrame, weights: ShingleWeights
         scores.append(compare(met.select("a", "b"), f"scores-{number}"))
         best = met.join(scores[-1], ["a", "b"]).groupBy("key", "id").agg(F.max("similarity").alias("best"))
         apart = best.where(F.col("best") < SIMILARITY).select("id", "key")
+        apart = apart.join(leaders.withColumnRenamed("leader", "id"), ["key", "id"], "left_anti")
+        if number == 0:
+            apart = rare.join(_shared(apart).select("id").distinct(), "id", "left_semi")
         number += 1
-        _shared(apart.join(leaders.withColumnRenamed("leader", "id"), ["key", "id"], "left_anti")).write.parquet(
-            f"{root}/members-{number}"
-        )
+        _shared(apart).write.parquet(f"{root}/members-{number}")
         members = spark.read.parquet(f"{root}/members-{number}")
     if not scores:
         return spark.createDataFrame([], "node bigint, component bigint")
@@ -216,7 +237,9 @@ def _linked_groups(members: DataFrame, texts: DataFrame, weights: ShingleWeights
     border = border.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
     both_ways = border.union(border.select("b", "a")).toDF("leader", "other")
     linked = links.union(links.select("b", "a")).toDF("leader", "id")
-    late = compare(both_ways.join(linked, "leader").select(*_pair("id", "other")), "scores-border")
+    both_ways = both_ways.join(rare.withColumnRenamed("id", "other"), "other")
+    linked = linked.join(both_ways.select("leader").distinct(), "leader", "left_semi").join(rare, "id")
+    late = compare(both_ways.join(linked, ["leader", "key"]).select(*_pair("id", "other")), "scores-border")
     late = late.where(F.col("similarity") >= SIMILARITY).select("a", "b")
     return components if late.isEmpty() else connected_components(links.union(late))
 
@@ -244,7 +267,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     keys = classes.select(F.col("c.id").alias("id"), F.explode("c.bands").alias("key"))
     _shared(keys).write.parquet(f"{root}/members-0")
     members = spark.read.parquet(f"{root}/members-0")
-    rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{root}/texts")
+    rarest = arrow_udf(lambda t: _rarest(t, weights), "array<bigint>")
+    texts = rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    texts.withColumn("rarest", rarest("text")).write.parquet(f"{root}/texts")
     components = _linked_groups(members, spark.read.parquet(f"{root}/texts"), weights, root)
 
     grouped = classes.select("copy_a", "copy_b", F.col("c.id").alias("class_id")).join(
