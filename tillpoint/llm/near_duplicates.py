@@ -1,29 +1,29 @@
 """Near-duplicate texts by weighted MinHash.
 
-A text is a weighted set of five-word shingles: each occurrence weighs the
-shingle's inverse document frequency, so passages that many documents share count
-little. Improved consistent weighted sampling draws samples that two texts have in
+A text is a weighted set of five-word shingles: each occurrence weighs more the
+fewer documents have it, so passages that many documents share count less. The
+weight grows slowly, or the edits of a text copied thousands of times would outweigh
+all that its copies have in common. Improved consistent weighted sampling draws samples that two texts have in
 common with the probability of their weighted Jaccard similarity. Samples are
 joined into bands; texts that agree on a band are candidates, and a pair is linked
 if the similarity of the whole texts is at least 0.8. Groups are the connected
 components of the links.
 
 Exact copies are one class with one set of samples, so a text repeated in a third of
-all rows costs no more than any other. The members of a band are compared with a few
-leaders, not with each other, and those linked to a leader leave. The others meet again
-by their rarest shingles: two texts of similarity 0.8 share one of those that make up
-the rarest fifth of either's weight, which texts with only a common passage do not.
-The distance 1 - similarity obeys the triangle inequality, so a member that left can
-only be linked to texts at most twice the allowed distance from its leader. Those are
-compared with it too if they share a rare shingle and are not in its group by then. No
-two texts that share a band and are similar enough are kept apart.
+all rows costs no more than any other. The members of a band are first compared with one
+leader, the text that shares its bands with the most others, which is likely to be what a
+large group was copied from. Then texts that share a band but are not in one group yet are
+compared if their shingles allow it. With shingles in one order, rare ones first, two texts
+have nothing in common before the first that they share, so what follows it in either must
+weigh enough for a similarity of 0.8. Edited copies open with shingles of their own and
+rarely pass. No two texts that share a band and are similar enough are kept apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +39,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 8, 3
 BUCKETS = 1 << 16
-# Each round in a band has four times as many leaders as the one before.
-LEADER_GROWTH = 4
+# Two texts this similar share at least so much of their summed weight.
+SHARED = SIMILARITY / (1 + SIMILARITY)
 _PAIRS_AT_ONCE = 64
 
 
@@ -54,9 +54,9 @@ def _draws() -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ShingleWeights:
-    """Inverse document frequencies, kept for 65,536 buckets of shingles. A rare
-    shingle shares its bucket with other rare ones; a passage found in over about
-    one in a hundred documents stands out and weighs less."""
+    """One plus a tenth of the inverse document frequency, kept for 65,536 buckets of
+    shingles. A rare shingle shares its bucket with other rare ones; a passage found in
+    over about one in a hundred documents stands out and weighs less."""
 
     by_bucket: np.ndarray
 
@@ -89,7 +89,8 @@ def learn_weights(texts: DataFrame, text: str = "text") -> ShingleWeights:
     counts = np.zeros(BUCKETS + 1)
     for row in counted.groupBy("bucket").agg(F.sum("documents").alias("documents")).collect():
         counts[row["bucket"]] = row["documents"]
-    return ShingleWeights(np.log1p(counts[-1] / np.maximum(counts[:-1], 1)).astype(np.float32) + np.float32(1e-3))
+    rarity = np.log1p(counts[-1] / np.maximum(counts[:-1], 1))
+    return ShingleWeights((1 + rarity / 10).astype(np.float32))
 
 
 def _samples(texts: int, text: np.ndarray, element: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -147,19 +148,23 @@ def _sign(texts: pa.Array, weights: ShingleWeights) -> pa.Array:
 
 
 def _rarest(texts: pa.Array, weights: ShingleWeights) -> pa.Array:
-    """The shingles of each text, heaviest first, up to the point where the rest weigh
-    less than the least similarity allows two texts to share."""
-    found, sizes = [], []
+    """The shingles of each text, heaviest first, each with the weight of it and all
+    after it (``left``), up to the point where that is less than the least similarity
+    allows two texts to share."""
+    keys, lefts, sizes = [], [], []
     for _, n, text, element, weight in weights.elements(texts):
         order = np.lexsort((element, -weight, text))
         text, element, weight = text[order], element[order], weight[order].astype(np.float64)
         total = np.bincount(text, weight, n)
-        before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[text]
-        kept = total[text] - before >= (SIMILARITY - 1e-6) * total[text]
-        found.append(element[kept])
+        left = np.cumsum(total)[text] - np.cumsum(weight) + weight
+        kept = left >= (SIMILARITY - 1e-6) * total[text]
+        keys.append(element[kept])
+        lefts.append(left[kept])
         sizes.append(np.bincount(text[kept], minlength=n))
     offsets = np.concatenate([[0], *sizes]).cumsum().astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64()))
+    key = pa.array(np.concatenate(keys).view(np.int64) if keys else [], pa.int64())
+    left = pa.array(np.concatenate(lefts) if lefts else [], pa.float64())
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([key, left], ["key", "left"]))
 
 
 def _similarities(left: pa.Array, right: pa.Array, weights: ShingleWeights) -> pa.Array:
@@ -192,56 +197,39 @@ def _pair(x: str, y: str) -> tuple[Column, Column]:
 
 def _linked_groups(members: DataFrame, texts: DataFrame, weights: ShingleWeights, root: str) -> DataFrame:
     """The connected components (node, component) of all links between ``members``
-    (id, key) of the same band, whose ``texts`` have the columns id, text and rarest.
-    Every step is written below ``root``."""
+    (id, key) of the same band, whose ``texts`` have the columns id, text, bands and
+    rarest. Every step is written below ``root``."""
     spark = members.sparkSession
     similarity = arrow_udf(lambda x, y: _similarities(x, y, weights), "double")
 
-    def compare(pairs: DataFrame, name: str) -> DataFrame:
+    def links(pairs: DataFrame, name: str) -> DataFrame:
         scored = (
             pairs.distinct()
             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", similarity("text_a", "text_b").alias("similarity"))
         )
-        scored.write.parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
-
-    rare = texts.select("id", F.explode("rarest").alias("key"))
-    scores, number = [], 0
-    while not members.isEmpty():
-        slot = F.pmod(F.xxhash64("id"), F.lit(LEADER_GROWTH**number))
-        leaders = members.groupBy("key", slot.alias("slot")).agg(F.min("id").alias("leader")).select("key", "leader")
-        met = members.join(leaders, "key").where("id != leader").select("key", "id", *_pair("id", "leader"))
-        scores.append(compare(met.select("a", "b"), f"scores-{number}"))
-        best = met.join(scores[-1], ["a", "b"]).groupBy("key", "id").agg(F.max("similarity").alias("best"))
-        apart = best.where(F.col("best") < SIMILARITY).select("id", "key")
-        apart = apart.join(leaders.withColumnRenamed("leader", "id"), ["key", "id"], "left_anti")
-        if number == 0:
-            apart = rare.join(_shared(apart).select("id").distinct(), "id", "left_semi")
-        number += 1
-        _shared(apart).write.parquet(f"{root}/members-{number}")
-        members = spark.read.parquet(f"{root}/members-{number}")
-    if not scores:
-        return spark.createDataFrame([], "node bigint, component bigint")
-
-    scored = reduce(DataFrame.union, scores)
-    links = scored.where(F.col("similarity") >= SIMILARITY).select("a", "b")
-    components = connected_components(links)
-
-    # Texts near a leader but not linked to it, in another group than the leader.
-    border = scored.where(F.col("similarity").between(2 * SIMILARITY - 1 - 1e-6, SIMILARITY)).select("a", "b")
-    for end in ("a", "b"):
-        of_end = components.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-        border = border.join(of_end, end, "left")
-    border = border.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
-    both_ways = border.union(border.select("b", "a")).toDF("leader", "other")
-    linked = links.union(links.select("b", "a")).toDF("leader", "id")
-    both_ways = both_ways.join(rare.withColumnRenamed("id", "other"), "other")
-    linked = linked.join(both_ways.select("leader").distinct(), "leader", "left_semi").join(rare, "id")
-    late = compare(both_ways.join(linked, ["leader", "key"]).select(*_pair("id", "other")), "scores-border")
-    late = late.where(F.col("similarity") >= SIMILARITY).select("a", "b")
-    return components if late.isEmpty() else connected_components(links.union(late))
+        scored.where(F.col("similarity") >= SIMILARITY).select("a", "b").write.parquet(f"{root}/{name}")
+        return spark.read.schema("a bigint, b bigint").parquet(f"{root}/{name}")
+
+    met = members.join(members.groupBy("key").count(), "key").groupBy("id").agg(F.sum("count").alias("met"))
+    central = F.max(F.struct("met", (-F.col("id")).alias("least"))).alias("most")
+    leaders = members.join(met, "id").groupBy("key").agg(central).select("key", (-F.col("most.least")).alias("leader"))
+    to_leaders = links(members.join(leaders, "key").where("id != leader").select(*_pair("id", "leader")), "leader-links")
+    groups = connected_components(to_leaders)
+
+    grouped = texts.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    grouped = grouped.select("id", F.coalesce("component", "id").alias("group"), "bands", "rarest", F.col("rarest")[0]["left"].alias("total"))
+    shingled = grouped.select("id", "group", "bands", "total", F.inline("rarest"))
+    # Most texts of a shingle are often in one group already. Only the others need to meet all.
+    by_group = shingled.groupBy("key", "group").count()
+    largest = by_group.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
+    others = shingled.join(largest.where("groups > 1"), "key").where("group != largest")
+    others = others.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "group", "bands", "total", "left")])
+    enough = F.least("left", "other_left") >= (SHARED - 1e-6) * (F.col("total") + F.col("other_total"))
+    possible = enough & (F.col("group") != F.col("other_group")) & F.arrays_overlap("bands", "other_bands")
+    between = links(others.join(shingled, "key").where(possible).select(*_pair("id", "other_id")), "links")
+    return groups if between.isEmpty() else connected_components(to_leaders.union(between))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -265,10 +253,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     present = signed.where("id is not null and copy_a is not null")
     classes = present.groupBy("copy_a", "copy_b").agg(F.min(F.struct("id", "bands")).alias("c"))
     keys = classes.select(F.col("c.id").alias("id"), F.explode("c.bands").alias("key"))
-    _shared(keys).write.parquet(f"{root}/members-0")
-    members = spark.read.parquet(f"{root}/members-0")
-    rarest = arrow_udf(lambda t: _rarest(t, weights), "array<bigint>")
-    texts = rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    _shared(keys).write.parquet(f"{root}/members")
+    members = spark.read.parquet(f"{root}/members")
+    rarest = arrow_udf(lambda t: _rarest(t, weights), "array<struct<key: bigint, left: double>>")
+    bands = members.groupBy("id").agg(F.collect_set("key").alias("bands"))
+    texts = rows.join(bands, "id").dropDuplicates(["id"])
     texts.withColumn("rarest", rarest("text")).write.parquet(f"{root}/texts")
     components = _linked_groups(members, spark.read.parquet(f"{root}/texts"), weights, root)
 
