@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions import to_utc_datetime
 from tillpoint.jobs.inputs import BRONZE_TABLES, bronze, gold_layer, marts, silver_layer
 from tillpoint.operators import duplicate_key_count, insert_if_absent, null_profile, upsert_if_newer
-from tillpoint.plans import quality, replay, reports, silver
+from tillpoint.plans import behaviour, quality, replay, reports, silver
 from tillpoint.plans.bronze import landing_latency, rescued_id_report
 from tillpoint.session import new_run_dir
 from tillpoint.sources import (
@@ -393,3 +393,20 @@ def returns_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_distinct_buyers_by_month(marts(spark, source_dir)["fact_sales"])
+
+
+def customer_repeat_rate_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of first order, the share of customers who order again within 30, 60
+    and 90 days."""
+    return behaviour.repeat_rate_by_cohort(silver.clean_orders(bronze(spark, source_dir, "raw_orders")))
+
+
+def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, the median hours until orders are shipped and delivered."""
+    return behaviour.fulfilment_times(silver.typed_rows(bronze(spark, source_dir, "raw_orders"), silver.ORDERS))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than by chance."""
+    s = silver_layer(spark, source_dir)
+    return behaviour.bought_together(s["order_items"], s["orders"])

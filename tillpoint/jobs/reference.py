@@ -563,6 +563,29 @@ INCREMENTAL_FULL_EQUIVALENCE_SQL = (
 )
 
 
+CUSTOMER_REPEAT_RATE_BY_COHORT_SQL = f"""WITH o AS (SELECT customer_id, order_date FROM ({CLEAN_ORDERS_SQL})
+  WHERE {KEPT} AND customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, min(order_date) AS first FROM o GROUP BY ALL),
+n AS (SELECT customer_id, first, count(*) FILTER (order_date <= first + 30) AS n30, count(*) FILTER (order_date <= first + 60) AS n60,
+  count(*) FILTER (order_date <= first + 90) AS n90 FROM o JOIN f USING (customer_id) GROUP BY ALL)
+SELECT CAST(date_trunc('month', first) AS DATE) AS cohort_month, count(*) AS customers, avg(CAST(n30 > 1 AS INT)) AS repeat_rate_30d,
+  avg(CAST(n60 > 1 AS INT)) AS repeat_rate_60d, avg(CAST(n90 > 1 AS INT)) AS repeat_rate_90d FROM n GROUP BY ALL"""
+ORDER_FULFILMENT_TIMES_SQL = f"""WITH o AS (SELECT order_id, min(created_at) AS created,
+  min(updated_at) FILTER (status = 'Shipped') AS shipped, min(updated_at) FILTER (status = 'Delivered') AS delivered
+  FROM ({TYPED_ORDERS}) WHERE order_id IS NOT NULL GROUP BY ALL)
+SELECT CAST(date_trunc('month', created) AS DATE) AS order_month, count(*) AS orders, count(shipped) AS shipped_orders,
+  count(delivered) AS delivered_orders, median((epoch_us(shipped) - epoch_us(created)) / 3.6e9) AS median_hours_to_ship,
+  median((epoch_us(delivered) - epoch_us(created)) / 3.6e9) AS median_hours_to_deliver FROM o GROUP BY ALL"""
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH b AS (SELECT DISTINCT order_id, product_id FROM ({CLEAN_ORDER_ITEMS_SQL})
+  WHERE order_id IN (SELECT order_id FROM ({CLEAN_ORDERS_SQL}) WHERE {KEPT})),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY ALL),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+  FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT product_a, product_b, orders_together,
+  orders_together * (SELECT count(DISTINCT order_id) FROM b) / (CAST(na.n AS DOUBLE) * nb.n) AS lift
+FROM p JOIN n na ON na.product_id = product_a JOIN n nb ON nb.product_id = product_b"""
+
+
 def statements() -> dict[str, str]:
     """Job name → reference SQL."""
     return {

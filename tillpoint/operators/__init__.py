@@ -9,6 +9,7 @@ from tillpoint.operators.checks import (
     raise_if_failed,
 )
 from tillpoint.operators.latest import first_per_key, latest_per_key
+from tillpoint.operators.median import median_per_group
 from tillpoint.operators.merge import insert_if_absent, upsert_if_newer
 from tillpoint.operators.prefix import running_max_before
 from tillpoint.operators.profile import duplicate_key_count, null_profile
@@ -28,6 +29,7 @@ __all__ = [
     "first_failing_rule",
     "insert_if_absent",
     "latest_per_key",
+    "median_per_group",
     "null_profile",
     "preview",
     "raise_if_failed",
