@@ -70,6 +70,30 @@ def test_a_failed_load_stops_the_batch_before_silver(spark, data_root, tmp_path)
     assert not (tmp_path / "run" / "silver").exists()
 
 
+@pytest.mark.parametrize("block_size", [None, 500])
+def test_the_second_night_merges_only_what_it_landed(spark, data_root, tmp_path, block_size):
+    folder = _source(spark, data_root, tmp_path)
+    first = nightly.NightlyRun(str(tmp_path / "first"))
+    nightly.nightly_batch(spark, folder, first, RUN, block_size=block_size).collect()
+    before = {r.order_id: r.status for r in nightly.read_silver(spark, first)["orders"].collect()}
+    known, unseen = min(before), max(before) + 1
+
+    # Made up for the test: a change and a new order after the mark, and an order stamped
+    # before it, which the extract must not land.
+    row = spark.read.parquet(f"{folder}/raw_orders.parquet").limit(1).withColumn("_rescued_data", F.lit(None).cast("string"))
+    late, early = RUN + dt.timedelta(hours=5), RUN - dt.timedelta(days=3)
+    for order_id, stamp in ((known, late), (unseen, late), (unseen + 1, early)):
+        made = row.withColumn("order_id", F.lit(order_id).cast(row.schema["order_id"].dataType))
+        made.withColumn("status", F.lit("Changed")).withColumn("updated_at", F.lit(stamp)).write.mode("append").parquet(f"{folder}/raw_orders.parquet")
+
+    second = first if block_size else nightly.NightlyRun(str(tmp_path / "second"))
+    previous = None if block_size else first
+    for _ in range(2):  # the second time is a retry
+        nightly.nightly_batch(spark, folder, second, RUN + dt.timedelta(days=1), previous, block_size).collect()
+        after = {r.order_id: r.status for r in nightly.read_silver(spark, second)["orders"].collect()}
+        assert after == before | {known: "Changed", unseen: "Changed"}
+
+
 def test_rerun_changes_nothing(spark, data_root):
     rows = {r.metric: r for r in nightly.compare_runs(spark, f"{data_root}/sf0.001", RUN).collect()}
     assert set(rows) == {"fact_rows", "gross_revenue", "cost_of_goods", "gross_profit", "rows_differing"}

@@ -36,6 +36,8 @@ from tillpoint.sources.blocks import BLOCK, merge_touched_blocks
 
 c = F.col
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+# Silver tables that each night replaces; the other keyed ones are merged.
+REPLACED_TABLES = ("customers", "products")
 # Keys of the silver tables; marketing spend has none.
 SILVER_KEYS = {
     "customers": "customer_id",
@@ -68,9 +70,14 @@ class NightlyRun:
 
     @property
     def marks(self) -> str:
-        """The load marks that each run left, appended with its start."""
+        """The load marks that each run left for the tables it loaded, appended with its start."""
         return f"{self.root}/etl_control_history"
 
+    @property
+    def merged(self) -> str:
+        """The starts of the runs whose rows have reached silver."""
+        return f"{self.root}/silver_history"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"
@@ -88,18 +95,59 @@ def _micros_to_datetime(micros: int | None) -> dt.datetime | None:
     return None if micros is None else EPOCH + dt.timedelta(microseconds=int(micros))
 
 
-def control_before(spark: SparkSession, source_dir: str, run: NightlyRun, run_start_at: dt.datetime) -> DataFrame:
-    """The control table with the marks of the last run on this root that started
-    earlier. A retry with the same start therefore lands the same rows again."""
+MARKS_SCHEMA = StructType().add("table_name", "string").add("last_loaded_at", "timestamp").add("run_start", LongType())
+MERGED_SCHEMA = StructType().add("run_start", LongType())
+
+
+def control_before(
+    spark: SparkSession, source_dir: str, run: NightlyRun, run_start_at: dt.datetime, previous: NightlyRun | None = None
+) -> DataFrame:
+    """The control table with the marks of the last load of each table that started
+    earlier, on this root or the previous one. A retry with the same start therefore
+    lands the same rows again."""
     control = read_table(spark, source_dir, CONTROL_TABLE)
-    schema = "table_name string, last_loaded_at timestamp, run_start bigint"
-    history = read_or_empty(spark, run.marks, StructType.fromDDL(schema)).where(c("run_start") < _micros(run_start_at))
-    last = history.groupBy("table_name").agg(F.max(F.struct("run_start", "last_loaded_at")).alias("_last"))
+    history = read_or_empty(spark, run.marks, MARKS_SCHEMA)
+    if previous:
+        history = history.unionByName(read_or_empty(spark, previous.marks, MARKS_SCHEMA))
+    earlier = history.where(c("run_start") < _micros(run_start_at))
+    last = earlier.groupBy("table_name").agg(F.max(F.struct("run_start", "last_loaded_at")).alias("_last"))
     marked = control.join(last, "table_name", "left")
     mark = F.coalesce("_last.last_loaded_at", "last_loaded_at")
     return marked.withColumn("last_loaded_at", mark).select(control.columns)
 
 
+def rows_to_merge(
+    spark: SparkSession, source_dir: str, run: NightlyRun, run_start_at: dt.datetime, earlier: NightlyRun
+) -> dict[str, DataFrame] | None:
+    """Per bronze table the landed rows that are not in ``earlier``'s silver yet: this
+    run's, and those of runs that stopped before silver. None if no earlier run has
+    built silver there, so all history is needed.
+
+    Only the starts of runs since then reach the driver."""
+    start = _micros(run_start_at)
+    last = read_or_empty(spark, earlier.merged, MERGED_SCHEMA).where(c("run_start") <= start)
+    # A retry merges again what its first attempt merged.
+    last_merged = last.agg(F.max(F.when(c("run_start") < start, c("run_start"))), F.count("run_start")).first()
+    if not last_merged[1]:
+        return None
+    landed: dict[str, list[str]] = {}
+    for folder in dict.fromkeys((earlier, run)):
+        loads = read_or_empty(spark, folder.marks, MARKS_SCHEMA).where(c("run_start").between((last_merged[0] or start - 1) + 1, start))
+        for row in loads.select("table_name", "run_start").distinct().orderBy("run_start").collect():
+            at = _micros_to_datetime(row["run_start"])
+            table = f"raw_{row['table_name']}"
+            landed.setdefault(table, []).append(landing_path(folder.landing, table, at.date(), at))
+    replaced = {s.bronze for s in silver.KEYED_SOURCES if s.silver in REPLACED_TABLES}
+    rows = {}
+    for table in BRONZE_TABLES:
+        paths = landed.get(table, [])
+        if paths:
+            rows[table] = spark.read.parquet(*(paths[-1:] if table in replaced else paths))
+        elif table not in replaced:
+            rows[table] = bronze(spark, source_dir, table).where(F.lit(False))
+    return rows
+
+
 def source_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -107,12 +155,13 @@ def source_ingest(
     run_start_at: dt.datetime,
     run_id: str,
     pipeline_name: str = "nightly_source_ingest",
+    previous: NightlyRun | None = None,
 ) -> DataFrame:
     """Land every control-table source for the run, full or incremental,
     audit each load, and persist the advanced control table afterwards.
 
     Only the control rows (one per source table) reach the driver."""
-    control = control_before(spark, source_dir, run, run_start_at)
+    control = control_before(spark, source_dir, run, run_start_at, previous)
     plan = control.select("table_name", "load_type", "watermark_column", F.unix_micros("last_loaded_at").alias("mark")).collect()
     results, failed = [], []
     for row in plan:
@@ -136,7 +185,8 @@ def source_ingest(
             results.append((table, None, "Failed"))
     new_control = replace_table(next_control(control, run_start_at, failed), run.control)
     run_start = F.lit(_micros(run_start_at)).cast("bigint").alias("run_start")
-    new_control.select("table_name", "last_loaded_at", run_start).write.mode("append").parquet(run.marks)
+    loaded = new_control.where(~c("table_name").isin(failed)) if failed else new_control
+    loaded.select("table_name", "last_loaded_at", run_start).write.mode("append").parquet(run.marks)
     outcome = spark.createDataFrame(
         results,
         StructType([StructField("table_name", StringType()), StructField("rows_landed", LongType()), StructField("status", StringType())]),
@@ -156,11 +206,11 @@ def _table_counts(df: DataFrame, name: str, key: str | None) -> DataFrame:
     )
 
 
-def _profiles(tables: dict[str, DataFrame], keys: dict[str, str | None], path: str) -> None:
-    """Write the null profile and duplicate-key counts of a set of tables."""
+def _profiles(tables: dict[str, DataFrame], keyed: dict[str, DataFrame], keys: dict[str, str | None], path: str) -> None:
+    """Write the null profile of ``tables`` and the duplicate-key counts of ``keyed``."""
     nulls = reduce(DataFrame.unionByName, [null_profile(df, name) for name, df in tables.items()])
     nulls.write.mode("overwrite").parquet(f"{path}/null_profile")
-    dups = reduce(DataFrame.unionByName, [_table_counts(df, name, keys.get(name)) for name, df in tables.items()])
+    dups = reduce(DataFrame.unionByName, [_table_counts(df, name, keys.get(name)) for name, df in keyed.items()])
     dups.write.mode("overwrite").parquet(f"{path}/duplicate_keys")
 
 
@@ -170,6 +220,7 @@ def silver_refresh(
     run: NightlyRun,
     previous: NightlyRun | None = None,
     block_size: int | None = None,
+    landed: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Profile bronze, clean all sources, replace customers, products and the
     flat files, merge orders and payments if newer and insert new order items
@@ -178,10 +229,12 @@ def silver_refresh(
 
     With ``block_size`` the three merged tables live in ``run.silver`` itself,
     stored in key blocks: pass the same run root every night and each merge
-    rewrites only the blocks its batch touches."""
-    raw = {t: bronze(spark, source_dir, t) for t in BRONZE_TABLES}
+    rewrites only the blocks its batch touches. With ``landed`` only those bronze
+    rows are profiled, cleaned and merged, instead of all history."""
+    raw = {t: bronze(spark, source_dir, t) for t in BRONZE_TABLES} | (landed or {})
     bronze_keys = {s.bronze: s.key for s in silver.KEYED_SOURCES}
     _profiles(
+        raw,
         {s.bronze: silver.typed_rows(raw[s.bronze], s) for s in silver.KEYED_SOURCES},
         bronze_keys,
         f"{run.root}/profiles/bronze",
@@ -189,7 +242,7 @@ def silver_refresh(
     written: dict[str, DataFrame] = {}
     for s in silver.KEYED_SOURCES:
         cleaned = silver.clean_keyed(raw[s.bronze], s)
-        if s.silver in ("customers", "products"):
+        if s.silver in REPLACED_TABLES:
             written[s.silver] = replace_table(cleaned, f"{run.silver}/{s.silver}")
             continue
         version = None if s.silver == "order_items" else s.version
@@ -212,7 +265,7 @@ def silver_refresh(
     written["supplier_price_list"] = replace_table(
         silver.clean_supplier_prices(read_table(spark, source_dir, "supplier_price_list")), f"{run.silver}/supplier_price_list"
     )
-    _profiles(written, SILVER_KEYS, f"{run.root}/profiles/silver")
+    _profiles(written, written, SILVER_KEYS, f"{run.root}/profiles/silver")
     return spark.read.parquet(f"{run.root}/profiles/silver/duplicate_keys")
 
 
@@ -281,12 +334,18 @@ def nightly_batch(
     block_size: int | None = None,
 ) -> DataFrame:
     """Ingest, silver, gold with tests, then reports; each step runs only after
-    the previous one succeeded. Returns the headline row over the fact."""
+    the previous one succeeded. Returns the headline row over the fact.
+
+    Where an earlier run has built silver (``previous``, or this root when stored in
+    blocks), only the rows landed since are cleaned and merged into it."""
     run_id = str(uuid.uuid4())
-    loads = source_ingest(spark, source_dir, run, run_start_at, run_id).collect()
+    loads = source_ingest(spark, source_dir, run, run_start_at, run_id, previous=previous).collect()
     if failed := sorted(row["table_name"] for row in loads if row["status"] == "Failed"):
         raise LoadFailed(f"nightly ingest failed for {', '.join(failed)}; nothing was built")
-    silver_refresh(spark, source_dir, run, previous, block_size).collect()
+    earlier = run if block_size else previous
+    landed = rows_to_merge(spark, source_dir, run, run_start_at, earlier) if earlier else None
+    silver_refresh(spark, source_dir, run, previous, block_size, landed).collect()
+    spark.createDataFrame([(_micros(run_start_at),)], MERGED_SCHEMA).write.mode("append").parquet(run.merged)
     tests = gold_build(spark, run)
     write_reports(spark, run)
     tests_failed = tests.where(~c("passed")).count()
