@@ -23,6 +23,9 @@ from tillpoint.llm.hashing import hashed_words, mix, occurrence, shingles
 
 BITS = 128
 TERM_WORDS = 2
+# Of texts of 250 words or more with three words changed, 94% stay within this radius;
+# of shorter texts, fewer.
+RADIUS = 12
 _LANES = np.uint64(0x0101010101010101)
 _RUN = 64  # votes of weight 3 that a byte-wide counter holds
 
@@ -87,40 +90,54 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - hamming(a, b) / BITS
 
 
-def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3, blocks: int | None = None) -> DataFrame:
+def _halves(bits: int) -> list[int]:
+    """The halves of a 128-bit number as signed 64-bit numbers."""
+    return [int.from_bytes(bits.to_bytes(BITS // 8)[k : k + 8], signed=True) for k in (0, 8)]
+
+
+def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS, blocks: int | None = None) -> DataFrame:
     """All pairs of a query fingerprint and a different stored fingerprint that
     differ in at most ``radius`` bits.
 
     Both inputs have a column ``fingerprint``; repeats and nulls are dropped, so
     a large group of equal texts is one row here and its members are found by
     joining back on the fingerprint. The bits are cut into ``blocks`` (by default
-    one more than the radius). Two fingerprints within the radius agree on at
+    two more than the radius). Two fingerprints within the radius agree on at
     least ``blocks - radius`` whole blocks, so there is one table for each choice
     of that many blocks, keyed by them, and a pair within the radius meets in at
-    least one table. More blocks make the keys longer and the tables more.
+    least one table. It is taken from the table of the first blocks it agrees on.
+    More blocks make the keys longer and the tables more.
 
     Returns query_fingerprint, fingerprint and distance, each pair once."""
-    blocks = blocks or radius + 1
-    digits = BITS // 4
-    if not radius < blocks <= digits:
-        raise ValueError(f"blocks must be over the radius and at most {digits}")
-    edges = [digits * k // blocks for k in range(blocks + 1)]
-
-    def tables(df: DataFrame, name: str) -> DataFrame:
-        value = F.col("fingerprint")
-        keys = [
-            F.concat(F.lit(f"{number}:"), *(F.substring(value, edges[k] + 1, edges[k + 1] - edges[k]) for k in chosen))
-            for number, chosen in enumerate(combinations(range(blocks), blocks - radius))
-        ]
-        distinct = df.select("fingerprint").where(value.isNotNull()).distinct()
-        return distinct.select(value.alias(name), F.explode(F.array(*keys)).alias("block_key"))
-
-    met = tables(queries, "query_fingerprint").join(tables(fingerprints, "fingerprint"), "block_key")
-    distance = hamming(F.col("query_fingerprint"), F.col("fingerprint"))
-    return (
-        met.where(F.col("query_fingerprint") != F.col("fingerprint"))
-        .withColumn("distance", distance)
-        .where(F.col("distance") <= radius)
-        .select("query_fingerprint", "fingerprint", "distance")
-        .distinct()
+    blocks = blocks or radius + 2
+    if not radius < blocks <= BITS:
+        raise ValueError(f"blocks must be over the radius and at most {BITS}")
+    edges = [BITS * k // blocks for k in range(blocks + 1)]
+    masks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
+    choices = [
+        F.struct(F.lit(chosen[-1]).alias("last"), *(F.lit(m).cast("bigint").alias(n) for m, n in zip(_halves(sum(masks[k] for k in chosen)), "hl")))
+        for chosen in combinations(range(blocks), blocks - radius)
+    ]
+
+    def tables(df: DataFrame) -> DataFrame:
+        distinct = df.select("fingerprint").where("fingerprint is not null").distinct()
+        high, low = _words_of(F.col("fingerprint"))
+        dealt = distinct.select(high.alias("high"), low.alias("low")).withColumn("t", F.explode(F.array(*choices)))
+        kept = [F.col("high").bitwiseAND(F.col("t.h")), F.col("low").bitwiseAND(F.col("t.l"))]
+        return dealt.select("high", "low", F.col("t.last").alias("last"), F.xxhash64("t.h", "t.l", *kept).alias("block_key"))
+
+    met = tables(queries).alias("q").join(tables(fingerprints).alias("s"), "block_key")
+    high, low = (F.col(f"q.{half}").bitwiseXOR(F.col(f"s.{half}")) for half in ("high", "low"))
+    near = met.select("q.high", "q.low", "q.last", high.alias("x"), low.alias("y"), (F.bit_count(high) + F.bit_count(low)).alias("distance"))
+    near = near.where(F.col("distance").between(1, radius))
+    agreed = F.lit(0)
+    for k, mask in enumerate(masks):
+        h, l = _halves(mask)
+        same = (F.col("x").bitwiseAND(F.lit(h).cast("bigint")) == 0) & (F.col("y").bitwiseAND(F.lit(l).cast("bigint")) == 0)
+        agreed = agreed + (same & (F.col("last") >= k)).cast("int")
+    text = lambda high, low: F.lower(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in (high, low))))
+    return near.where(agreed == blocks - radius).select(
+        text(F.col("high"), F.col("low")).alias("query_fingerprint"),
+        text(F.col("high").bitwiseXOR(F.col("x")), F.col("low").bitwiseXOR(F.col("y"))).alias("fingerprint"),
+        "distance",
     )
