@@ -19,11 +19,13 @@ from tillpoint.sources import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents whose text has no language: null, or without letters. A missing
-    language label is filled with the predicted one."""
-    found = docs.withColumn("_found", identify_language("text", learn_profiles(docs))["lang"])
-    kept = found.where(F.col("_found") != UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    """Drops documents whose text is null or has no letter, and names the language of the
+    others as predicted. The label stays where the prediction is undecided or, for want
+    of any label to learn from, missing."""
+    found = identify_language("text", learn_profiles(docs))
+    named = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_found", found)
+    decided = (F.col("_found.lang") != UNDETERMINED) & (F.col("lang").isNull() | (F.col("_found.score") > 0))
+    return named.withColumn("lang", F.when(decided, F.col("_found.lang")).otherwise(F.col("lang"))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
