@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tillpoint.jobs import stream
 from tillpoint.operators import running_max_before
 from tillpoint.streaming import layers
 from tillpoint.streaming.events import EVENT_COLUMNS, EVENT_SCHEMA, encode_events, parse_events, silver_events
@@ -223,3 +224,39 @@ def test_stream_layers_equal_their_batch_forms(spark, data_root, tmp_path):
     run_all_layers(spark, folder, tables)
     assert spark.read.parquet(tables.gold).count() == len(got)
     assert spark.read.parquet(tables.bronze).count() == records.count()
+
+
+def test_records_stream_from_a_file_or_a_folder(spark, data_root, tmp_path):
+    """The record table may be one Parquet file or a folder of them; files added to the
+    folder later are read once."""
+    records = spark.read.parquet(f"{data_root}/sf0.001/order_events.parquet")
+    folder, root = str(tmp_path / "source"), str(tmp_path / "tables")
+    records.where("offset % 2 = 0").repartition(3).write.parquet(f"{folder}/order_events.parquet")
+    half = stream.order_event_stream_bronze(spark, folder, root).count()
+    assert half == records.where("offset % 2 = 0").count()
+    records.where("offset % 2 = 1").repartition(2).write.mode("append").parquet(f"{folder}/order_events.parquet")
+    for _ in range(2):  # the second run finds nothing new
+        found = stream.order_event_stream_bronze(spark, folder, root)
+        single = stream.order_event_stream_bronze(spark, f"{data_root}/sf0.001")
+        assert sorted(found.collect()) == sorted(single.collect())
+
+
+def test_revenue_changes_follow_closed_windows(spark, tmp_path):
+    """Made-up windows arriving in two runs, the first of them out of order."""
+    tables = stream.StreamTables(str(tmp_path))
+    runs = [{0: 10.0, 60: 5.0, 5: None, 65: 8.0}, {70: 0.0, 400: 3.0, 405: 6.0}]
+    known = {}
+    for run in runs:
+        rows = [(DAY + dt.timedelta(minutes=m), DAY + dt.timedelta(minutes=m + 5), 1, r) for m, r in run.items()]
+        spark.createDataFrame(rows, layers.WINDOW_SCHEMA).repartition(3).write.mode("append").parquet(tables.gold)
+        known |= run
+        for _ in range(2):  # a restart repeats no window
+            stream.run_revenue_changes(spark, tables)
+            found = spark.read.parquet(tables.revenue_changes).collect()
+            assert len(found) == len(known)
+    for row in found:
+        minute = (row.window_start.replace(tzinfo=UTC) - DAY) // dt.timedelta(minutes=1)
+        average = sum(known[m] or 0 for m in known if minute - 60 <= m < minute) / 12
+        revenue = known[minute] or 0
+        assert row.revenue == revenue and row.previous_hour_avg == pytest.approx(average)
+        assert row.change_ratio == (pytest.approx(revenue / average) if average else None)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions import to_utc_datetime
 from tillpoint.jobs.inputs import BRONZE_TABLES, bronze, gold_layer, marts, silver_layer
 from tillpoint.operators import duplicate_key_count, insert_if_absent, null_profile, upsert_if_newer
-from tillpoint.plans import behaviour, quality, replay, reports, silver
+from tillpoint.plans import behaviour, history, quality, replay, reports, silver
 from tillpoint.plans.bronze import landing_latency, rescued_id_report
 from tillpoint.session import new_run_dir
 from tillpoint.sources import (
@@ -410,3 +410,16 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of products in the same order, and how much more often than by chance."""
     s = silver_layer(spark, source_dir)
     return behaviour.bought_together(s["order_items"], s["orders"])
+
+
+def sales_at_order_time(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Sales with the customer's city and the supplier cost in force when they were
+    ordered. Both histories are written with the period of each version."""
+    root = root or new_run_dir(spark, "history")
+    prices = silver.clean_supplier_prices(read_table(spark, source_dir, "supplier_price_list"))
+    return history.sales_at_order_time(
+        silver.clean_order_items(bronze(spark, source_dir, "raw_order_items")),
+        silver.clean_orders(bronze(spark, source_dir, "raw_orders")),
+        replace_table(history.customer_history(bronze(spark, source_dir, "raw_customers")), f"{root}/customer_history"),
+        replace_table(history.price_history(prices), f"{root}/supplier_price_history"),
+    )

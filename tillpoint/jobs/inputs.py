@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillpoint.plans import gold, silver
 from tillpoint.sources import read_table
@@ -14,8 +17,10 @@ CONTROL_TABLE = "etl_control"
 SILVER_TABLES = ("customers", "products", "orders", "order_items", "payments", "marketing_spend", "supplier_price_list")
 
 
-def bronze(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return read_table(spark, source_dir, table)
+def bronze(spark: SparkSession, source_dir: str, table: str, until: dt.date | None = None) -> DataFrame:
+    """A bronze table, or only what had landed by the day ``until``."""
+    rows = read_table(spark, source_dir, table)
+    return rows.where(F.col("ingest_date") <= F.lit(until)) if until else rows
 
 
 def silver_layer(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

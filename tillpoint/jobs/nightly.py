@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillpoint.functions import to_utc_datetime
 from tillpoint.jobs.inputs import BRONZE_TABLES, CONTROL_TABLE, SILVER_TABLES, bronze, gold_layer
-from tillpoint.operators import duplicate_key_count, insert_if_absent, null_profile, upsert_if_newer
+from tillpoint.operators import duplicate_key_count, insert_if_absent, merge_changes, null_profile, upsert_if_newer
 from tillpoint.plans import quality, reports, silver
 from tillpoint.session import new_run_dir
 from tillpoint.sources import (
@@ -82,6 +82,11 @@ class NightlyRun:
     def silver(self) -> str:
         return f"{self.root}/silver"
 
+    @property
+    def changes(self) -> str:
+        """What the run's merges changed in silver, one folder per table."""
+        return f"{self.root}/silver_changes"
+
     @property
     def gold(self) -> str:
         return f"{self.root}/gold"
@@ -156,9 +161,11 @@ def source_ingest(
     run_id: str,
     pipeline_name: str = "nightly_source_ingest",
     previous: NightlyRun | None = None,
+    until: dt.date | None = None,
 ) -> DataFrame:
     """Land every control-table source for the run, full or incremental,
-    audit each load, and persist the advanced control table afterwards.
+    audit each load, and persist the advanced control table afterwards. With
+    ``until``, the sources are read as they were on that day.
 
     Only the control rows (one per source table) reach the driver."""
     control = control_before(spark, source_dir, run, run_start_at, previous)
@@ -167,7 +174,7 @@ def source_ingest(
     for row in plan:
         table = row["table_name"]
         try:
-            source = read_table(spark, source_dir, f"raw_{table}")
+            source = bronze(spark, source_dir, f"raw_{table}", until)
             if row["load_type"] == "incremental":
                 extract = incremental_extract(source, row["watermark_column"], _micros_to_datetime(row["mark"]))
             else:
@@ -221,6 +228,7 @@ def silver_refresh(
     previous: NightlyRun | None = None,
     block_size: int | None = None,
     landed: dict[str, DataFrame] | None = None,
+    until: dt.date | None = None,
 ) -> DataFrame:
     """Profile bronze, clean all sources, replace customers, products and the
     flat files, merge orders and payments if newer and insert new order items
@@ -230,8 +238,9 @@ def silver_refresh(
     With ``block_size`` the three merged tables live in ``run.silver`` itself,
     stored in key blocks: pass the same run root every night and each merge
     rewrites only the blocks its batch touches. With ``landed`` only those bronze
-    rows are profiled, cleaned and merged, instead of all history."""
-    raw = {t: bronze(spark, source_dir, t) for t in BRONZE_TABLES} | (landed or {})
+    rows are profiled, cleaned and merged, instead of all history (``until`` a day);
+    what merging them into ``previous`` changes is written to ``run.changes``."""
+    raw = {t: bronze(spark, source_dir, t, until) for t in BRONZE_TABLES} | (landed or {})
     bronze_keys = {s.bronze: s.key for s in silver.KEYED_SOURCES}
     _profiles(
         raw,
@@ -254,6 +263,8 @@ def silver_refresh(
             continue
         prior = f"{previous.silver}/{s.silver}" if previous else None
         target = read_or_empty(spark, prior, cleaned.schema)
+        if landed is not None:
+            replace_table(merge_changes(target, cleaned, [s.key], version), f"{run.changes}/{s.silver}")
         if version is None:
             result = insert_if_absent(target, cleaned, [s.key])
         else:
@@ -325,27 +336,41 @@ def fact_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def nightly_batch(
+def load_silver(
     spark: SparkSession,
     source_dir: str,
     run: NightlyRun,
     run_start_at: dt.datetime,
     previous: NightlyRun | None = None,
     block_size: int | None = None,
-) -> DataFrame:
-    """Ingest, silver, gold with tests, then reports; each step runs only after
-    the previous one succeeded. Returns the headline row over the fact.
+    until: dt.date | None = None,
+) -> None:
+    """The first half of a night: ingest, then silver if every load succeeded.
 
     Where an earlier run has built silver (``previous``, or this root when stored in
     blocks), only the rows landed since are cleaned and merged into it."""
     run_id = str(uuid.uuid4())
-    loads = source_ingest(spark, source_dir, run, run_start_at, run_id, previous=previous).collect()
+    loads = source_ingest(spark, source_dir, run, run_start_at, run_id, previous=previous, until=until).collect()
     if failed := sorted(row["table_name"] for row in loads if row["status"] == "Failed"):
         raise LoadFailed(f"nightly ingest failed for {', '.join(failed)}; nothing was built")
     earlier = run if block_size else previous
     landed = rows_to_merge(spark, source_dir, run, run_start_at, earlier) if earlier else None
-    silver_refresh(spark, source_dir, run, previous, block_size, landed).collect()
+    silver_refresh(spark, source_dir, run, previous, block_size, landed, until).collect()
     spark.createDataFrame([(_micros(run_start_at),)], MERGED_SCHEMA).write.mode("append").parquet(run.merged)
+
+
+def nightly_batch(
+    spark: SparkSession,
+    source_dir: str,
+    run: NightlyRun,
+    run_start_at: dt.datetime,
+    previous: NightlyRun | None = None,
+    block_size: int | None = None,
+    until: dt.date | None = None,
+) -> DataFrame:
+    """Ingest, silver, gold with tests, then reports; each step runs only after
+    the previous one succeeded. Returns the headline row over the fact."""
+    load_silver(spark, source_dir, run, run_start_at, previous, block_size, until)
     tests = gold_build(spark, run)
     write_reports(spark, run)
     tests_failed = tests.where(~c("passed")).count()

@@ -15,7 +15,7 @@ from tillpoint.session import new_run_dir
 from tillpoint.sources import compact_table, read_table, replace_table
 from tillpoint.streaming import layers, operations
 from tillpoint.streaming import reports as event_reports
-from tillpoint.streaming.events import EVENT_SCHEMA, encode_events, parse_events, silver_events, write_keyed
+from tillpoint.streaming.events import EVENT_SCHEMA, RECORD_SCHEMA, encode_events, parse_events, silver_events, write_keyed
 
 c = F.col
 
@@ -38,6 +38,10 @@ class StreamTables:
     def gold(self) -> str:
         return f"{self.root}/gold/revenue_windows"
 
+    @property
+    def revenue_changes(self) -> str:
+        return f"{self.root}/gold/revenue_changes"
+
     def checkpoint(self, layer: str) -> str:
         return f"{self.root}/_checkpoints/{layer}"
 
@@ -47,8 +51,9 @@ def _records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _record_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    schema = _records(spark, source_dir).schema
-    return layers.record_file_stream(spark, source_dir, schema, file_glob=f"{EVENT_RECORDS}.parquet")
+    """The record table as a stream, whether it is one file or a folder of files. Written
+    as a pattern, as a stream accepts a single file only where a pattern matches it."""
+    return layers.record_file_stream(spark, f"{source_dir.rstrip('/')}/{EVENT_RECORDS}.parque[t]", RECORD_SCHEMA)
 
 
 def run_bronze(spark: SparkSession, source_dir: str, tables: StreamTables) -> None:
@@ -70,6 +75,15 @@ def run_gold(spark: SparkSession, tables: StreamTables) -> None:
     layers.stream_append(layers.gold_stream(silver), tables.gold, tables.checkpoint("gold"))
 
 
+def run_revenue_changes(spark: SparkSession, tables: StreamTables) -> None:
+    """Run it after the gold layer, not beside it: the hour before a window is looked up
+    in the gold table as it is when this run starts."""
+    windows = layers.stream_from_table(spark, tables.gold, layers.WINDOW_SCHEMA)
+    known = spark.read.schema(layers.WINDOW_SCHEMA).parquet(tables.gold)
+    changes = layers.revenue_change_stream(windows, known)
+    layers.stream_append(changes, tables.revenue_changes, tables.checkpoint("revenue_changes"))
+
+
 def run_all_layers(spark: SparkSession, source_dir: str, tables: StreamTables) -> None:
     """Bronze, then silver, then gold, each until its input is exhausted."""
     run_bronze(spark, source_dir, tables)
@@ -110,6 +124,14 @@ def order_event_stream_end_to_end(spark: SparkSession, source_dir: str, root: st
     return spark.read.parquet(tables.gold)
 
 
+def live_revenue_change(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Each closed revenue window against the average of the hour before it."""
+    tables = _tables(spark, root)
+    run_all_layers(spark, source_dir, tables)
+    run_revenue_changes(spark, tables)
+    return spark.read.parquet(tables.revenue_changes)
+
+
 def stream_dedup_within_watermark(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Silver events de-duplicated with state bounded by the watermark."""
     tables = _tables(spark, root)

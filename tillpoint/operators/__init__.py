@@ -1,5 +1,6 @@
 """Table-agnostic DataFrame operators."""
 
+from tillpoint.operators.as_of import as_of_join, with_periods
 from tillpoint.operators.checks import (
     CheckFailed,
     check_not_null,
@@ -10,7 +11,7 @@ from tillpoint.operators.checks import (
 )
 from tillpoint.operators.latest import first_per_key, latest_per_key
 from tillpoint.operators.median import median_per_group
-from tillpoint.operators.merge import insert_if_absent, upsert_if_newer
+from tillpoint.operators.merge import insert_if_absent, merge_changes, row_changes, upsert_if_newer
 from tillpoint.operators.prefix import running_max_before
 from tillpoint.operators.profile import duplicate_key_count, null_profile
 from tillpoint.operators.ranking import preview, top_n
@@ -19,6 +20,7 @@ from tillpoint.operators.rules import Rule, filter_valid, first_failing_rule
 __all__ = [
     "CheckFailed",
     "Rule",
+    "as_of_join",
     "check_not_null",
     "check_relationship",
     "check_unique",
@@ -30,10 +32,13 @@ __all__ = [
     "insert_if_absent",
     "latest_per_key",
     "median_per_group",
+    "merge_changes",
     "null_profile",
     "preview",
     "raise_if_failed",
+    "row_changes",
     "running_max_before",
     "top_n",
     "upsert_if_newer",
+    "with_periods",
 ]

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillpoint.functions import utc_date
 from tillpoint.operators import median_per_group
 
 c = F.col
@@ -45,7 +46,7 @@ def fulfilment_times(versions: DataFrame) -> DataFrame:
         .agg(F.min("created_at").alias("created"), reached("Shipped").alias("shipped"), reached("Delivered").alias("delivered"))
     )
     orders = orders.select(
-        F.trunc("created", "month").alias("order_month"),
+        F.trunc(utc_date("created"), "month").alias("order_month"),
         *[(F.unix_micros(x) - F.unix_micros("created")).alias(x) for x in ("shipped", "delivered")],
     )
     result = orders.groupBy("order_month").agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 c = F.col
@@ -90,14 +90,16 @@ def sales_enriched(items: DataFrame, orders: DataFrame, products: DataFrame, pri
     )
 
 
+def gross_profit() -> Column:
+    """Revenue less the supplier cost of the units sold; NULL without a cost."""
+    profit = (c("gross_revenue") - c("quantity") * c("supplier_cost")).cast("decimal(14,2)")
+    return F.when(c("supplier_cost").isNotNull(), profit)
+
+
 def fact_sales(enriched: DataFrame) -> DataFrame:
     """Revenue, cost, profit and margin per sales row (``sales_lines`` or
     ``sales_enriched``); every status kept.
     Profit and margin are NULL without a cost; margin is NULL at zero revenue."""
-    profit = F.when(
-        c("supplier_cost").isNotNull(),
-        (c("gross_revenue") - c("quantity") * c("supplier_cost")).cast("decimal(14,2)"),
-    )
     return (
         enriched.select(
             "order_item_id",
@@ -110,7 +112,7 @@ def fact_sales(enriched: DataFrame) -> DataFrame:
             "item_price",
             "gross_revenue",
             "supplier_cost",
-            profit.alias("gross_profit"),
+            gross_profit().alias("gross_profit"),
         )
         .withColumn(
             "gross_margin_pct",

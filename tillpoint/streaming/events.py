@@ -44,6 +44,8 @@ EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 # The event types the producer emits.
 EVENT_TYPES = ("order_placed", "payment_received", "order_shipped", "order_cancelled")
 PAYMENT = "payment_received"
+# A record as the broker delivers it.
+RECORD_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 # Record layout of the JSON value: how each field is spelled in JSON.
