@@ -9,10 +9,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillpoint.llm import fingerprints, hashing, language, quality_rules, sentencepiece_codec, token_counts, toxicity
+from tillpoint.llm import fingerprints, hashing, language, quality_classifier, quality_rules, sentencepiece_codec, token_counts, toxicity
 
 WORDS = "the a river stone Über éclair naïve lamp. 42 x'll don't (so) -- wind\tsail\n\n deep,".split(" ")
 ODD = ["", " ", "\n\n", "a", "é", "…", "x" * 9000, "🤗 \x00\x85 ½ ²", "日本語 テスト", "a  b   c ", "<s> </s> <0x0A>", "|", "a|b|c"]
@@ -114,16 +115,59 @@ def test_toxicity_finds_held_out_insults_with_new_endings(spark):
             words[rng.randrange(40)] = "grumph" + rng.choice("aeiou") + rng.choice("klmn")
         return " ".join(words)
 
-    rows = [(text(i % 4 == 0), int(i % 4 == 0)) for i in range(600)]
-    profiles = language.LanguageProfiles([], np.empty(0, np.uint64), np.empty((0, 0), np.int64), 10)
-    df = spark.createDataFrame([*rows, (None, 1), ("unlabelled", None)], "text string, toxic int")
-    model = toxicity.learn_toxicity(df, profiles)
-    asked = [(text(i % 2 == 0), i % 2) for i in range(100)]
-    found = spark.createDataFrame([*asked, (None, 1), ("", 1)], "text string, clean int")
-    found = found.select("clean", toxicity.toxicity("text", model).alias("score")).collect()
-    assert np.mean([(r.score >= toxicity.THRESHOLD) != bool(r.clean) for r in found]) > 0.95
-    none = toxicity.learn_toxicity(df.limit(0), profiles)
-    assert 0 <= none.scores(pa.array(["anything"]))[0] <= 1
+    none = language.LanguageProfiles([], np.empty(0, np.uint64), np.empty((0, 0), np.int64), 10)
+    toxic = lambda i: i % 4 == 0 if i < 800 else i % 2 == 0
+    rows = [(i, text(toxic(i))) for i in range(900)] + [(900, None), (901, ""), (None, text(True)), (3, text(False))]
+    docs = frame(spark, rows).withColumn("toxic", F.lit("other"))
+    labels = [(i, int(toxic(i))) for i in range(800)] + [(900, 1), (5000, 1), (None, 1), (850, None), (851, 7)]
+    labels = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    found = toxicity.toxicity_scores(docs, labels, none).collect()
+    assert len(found) == len(rows) and all(0 <= r.score <= 1 for r in found)
+    unseen = [(r.score >= toxicity.THRESHOLD) == toxic(r.doc_id) for r in found if r.doc_id and 800 <= r.doc_id < 900]
+    assert len(unseen) == 100 and np.mean(unseen) > 0.95
+    assert toxicity.toxicity_scores(docs, labels.limit(0), none).where(F.col("score") >= toxicity.THRESHOLD).count() == 0
+
+
+def test_the_best_threshold_has_the_best_f1():
+    rng = np.random.default_rng(2)
+    steps, rows = np.arange(-20, 20), rng.integers(0, 9, 40)
+    positives = rng.binomial(rows, 1 / (1 + np.exp(-steps / 4)))
+
+    def f1(at):
+        hit = positives[steps >= at].sum()
+        return 2 * hit / max(rows[steps >= at].sum() + positives.sum(), 1)
+
+    chosen = toxicity.best_threshold(steps, positives, rows) / toxicity._STEP
+    assert f1(chosen) == max(f1(at) for at in steps)
+
+
+def test_compression_tells_held_out_texts_apart(spark):
+    """Made-up texts: good ones are plain words, bad ones shout them."""
+    rng = random.Random(6)
+    words = ["".join(rng.choices("aeiourstln", k=rng.randrange(2, 9))) for _ in range(200)]
+    good = lambda i: i % 5 > 0
+    text = lambda i: " ".join(w if good(i) else w.upper() + "!!" for w in rng.choices(words, k=rng.randrange(20, 300)))
+    rows = [(i, text(i)) for i in range(900)] + [(900, None), (901, ""), (None, text(1)), (7, text(7))]
+    docs = frame(spark, rows).withColumn("quality", F.lit("other"))
+    labels = spark.createDataFrame([(i, int(good(i))) for i in range(700)] + [(None, 1), (800, None)], "doc_id bigint, quality int")
+    found = quality_classifier.quality_scores(docs, labels).collect()
+    assert len(found) == len(rows) and all(0 <= r.score <= 1 for r in found)
+    unseen = [(r.score >= 0.5) == good(r.doc_id) for r in found if r.doc_id and 700 <= r.doc_id < 900]
+    assert len(unseen) == 200 and np.mean(unseen) > 0.97
+    assert {r.score for r in quality_classifier.quality_scores(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_size_differences_are_those_of_the_compressor():
+    """Against plain compression with the same dictionaries, piece by piece."""
+    words = " ".join(f"word{k % 70}" for k in range(900))
+    both = quality_classifier.QualityDictionaries(words.encode(), words.upper().encode())
+    for text in ("", "word1 word2 word3 word4", words[500:4000].upper(), "é" * 3000):
+        data, sizes = text.encode(), []
+        for content in (both.good, both.bad):
+            compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(content), write_content_size=False, write_dict_id=False)
+            sizes.append(sum(len(compressor.compress(data[k : k + 1000])) for k in range(0, len(data), 1000)))
+        expected = (sizes[0] - sizes[1]) / max(len(data), 1)
+        assert both.differences(pa.array([text]))[0] == pytest.approx(expected, abs=0.01)
 
 
 def test_fingerprints_and_radius_search(spark):

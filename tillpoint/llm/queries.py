@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tillpoint.llm.language import identify_language, learn_profiles
 from tillpoint.llm.mixing import mix_report
 from tillpoint.llm.near_duplicates import near_duplicate_groups
+from tillpoint.llm.quality_classifier import THRESHOLD as GOOD, quality_scores
 from tillpoint.llm.quality_rules import quality_report
 from tillpoint.llm.secret_scan import BASE_RULES, describe, find_secrets, scan_unseen
 from tillpoint.llm.sentencepiece_codec import encode_and_check
 from tillpoint.llm.token_counts import token_count
-from tillpoint.llm.toxicity import THRESHOLD, learn_toxicity, toxicity
+from tillpoint.llm.toxicity import THRESHOLD as TOXIC, toxicity_scores
 from tillpoint.sources import read_table
 
 TOKEN_LIMIT = 512
@@ -85,15 +86,23 @@ def encoded_documents(docs: DataFrame) -> DataFrame:
     return encoded.select("doc_id", F.col("e.ids").alias("ids"), n_pieces.alias("n_pieces"), F.col("e.restored").alias("restored"))
 
 
+def _learnable(spark: SparkSession, source_dir: str, held: Column) -> DataFrame:
+    return read_table(spark, source_dir, "labels").where(~held)
+
+
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The toxicity of each document, learned from labelled ones not held out."""
-    docs = read_table(spark, source_dir, "documents")
-    learnable = docs.where(~held_out(F.col("doc_id")))
-    profiles = learn_profiles(learnable)
-    labels = read_table(spark, source_dir, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(learnable.select("doc_id", "text").join(labels, "doc_id"), profiles)
-    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity("text", model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    docs, held = read_table(spark, source_dir, "documents"), held_out(F.col("doc_id"))
+    scored = toxicity_scores(docs, _learnable(spark, source_dir, held), learn_profiles(docs.where(~held)))
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def compressed_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from labelled ones that are
+    not held out, here a third of them."""
+    docs, held = read_table(spark, source_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = quality_scores(docs, _learnable(spark, source_dir, held))
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,28 +5,34 @@ first bytes, so that unseen endings of a known stem still count. Filters over on
 two and three neighbouring words are max-pooled over the whole text and weighed
 into one score. The model is trained with numpy on a bounded sample of labelled
 texts. Scores are then shifted for each language, as predicted from the text, so
-that the best threshold for that language becomes `THRESHOLD`.
+that the best threshold for that language becomes `THRESHOLD`. These thresholds come
+from all labelled texts that the model was not trained on.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tillpoint.llm.hashing import hashed_words
+from tillpoint.llm.labelled import Labels
 from tillpoint.llm.language import LanguageProfiles
+from tillpoint.session import new_run_dir
 
 THRESHOLD = 0.3
-TRAINING_TEXTS = 4000
+TEXTS_PER_LABEL = 2000
+CHARACTERS = 32_000
 STEM_BYTES = (4, 6)
 WIDTHS = (1, 2, 3)
 DIMENSIONS, FILTERS = 8, 8
 _SLOTS = 1 << 20
+_STEP = 0.05
+_LIMIT = 40.0
 
 
 def _logit(p):
@@ -44,8 +50,6 @@ class ToxicityModel:
     filters: list[np.ndarray]
     weights: np.ndarray
     bias: float
-    profiles: LanguageProfiles
-    thresholds: dict[str, float] = field(default_factory=dict)
 
     def rows(self, hashes: np.ndarray) -> np.ndarray:
         found = self.slots[hashes & np.uint64(_SLOTS - 1)]
@@ -76,13 +80,6 @@ class ToxicityModel:
             found.append(self.pool(rows, words.text, words.texts)[0] @ self.weights + self.bias)
         return np.concatenate(found) if found else np.empty(0)
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """From 0 to 1, higher the likelier toxic."""
-        languages, _ = self.profiles.predict(texts.to_pylist())
-        shared = self.thresholds.get("", 0.0)
-        shift = np.array([self.thresholds.get(name, shared) for name in languages]) if len(texts) else 0.0
-        return 1 / (1 + np.exp(np.clip(shift - _logit(THRESHOLD) - self.raw_scores(texts), -50, 50)))
-
 
 def _known_hashes(hashes: np.ndarray, text: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes found in two or more training texts, and how much likelier each
@@ -97,16 +94,13 @@ def _known_hashes(hashes: np.ndarray, text: np.ndarray, labels: np.ndarray) -> t
     return keys[often], lift[often]
 
 
-def train(texts: list[str], labels: np.ndarray, profiles: LanguageProfiles, epochs: int = 6) -> ToxicityModel:
-    """Train on texts with labels 0 or 1. A quarter of them is set aside to find the
-    threshold of each language."""
+def train(texts: list[str], labels: np.ndarray, epochs: int = 6) -> ToxicityModel:
+    """Train on texts with labels 0 or 1."""
     rng = np.random.default_rng(1)
-    order = rng.permutation(len(texts))
-    held, used = order[: len(texts) // 4], order[len(texts) // 4 :]
-    chunks = list(hashed_words(pa.array([texts[i] for i in used], pa.string()), STEM_BYTES))
+    chunks = list(hashed_words(pa.array(texts, pa.string()), STEM_BYTES))
     hashes = np.concatenate([np.stack([c.word, *c.stems], axis=1) for c in chunks] or [np.empty((0, 3), np.uint64)])
     text = np.concatenate([c.text + c.first for c in chunks] or [np.empty(0, np.int64)])
-    target = labels[used].astype(np.float32)
+    target = labels.astype(np.float32)
 
     keys, lift = _known_hashes(hashes, text, target) if len(target) else (np.empty(0, np.uint64), np.empty(0))
     keys, lift = np.append(np.uint64(0), keys), np.append(0, lift)
@@ -120,7 +114,7 @@ def train(texts: list[str], labels: np.ndarray, profiles: LanguageProfiles, epoc
     for f in filters:
         f[:, 0] = np.abs(f[:, 0]) + 0.3
     weights = np.full(len(WIDTHS) * FILTERS, 0.1, np.float32)
-    model = ToxicityModel(keys, slots, embedding, filters, weights, -2.0, profiles)
+    model = ToxicityModel(keys, slots, embedding, filters, weights, -2.0)
 
     rows = model.rows(hashes) if len(hashes) else np.empty((0, 3), np.int64)
     edges = np.searchsorted(text, np.arange(len(target) + 1))
@@ -163,45 +157,50 @@ def train(texts: list[str], labels: np.ndarray, profiles: LanguageProfiles, epoc
             total = np.zeros((len(at), DIMENSIONS), np.float32)
             np.add.at(total, index.reshape(-1, 3), np.concatenate(gradients)[:, None, :])
             step(0, model.embedding, total[at > 0], at[at > 0])
-    _calibrate(model, pa.array([texts[i] for i in held], pa.string()), labels[held])
     return model
 
 
-def _calibrate(model: ToxicityModel, texts: pa.Array, labels: np.ndarray) -> None:
-    """Set the threshold with the best F1 for each language with five or more toxic
-    texts, and one over all languages for the rest."""
-    raw, languages = model.raw_scores(texts), np.array(model.profiles.predict(texts.to_pylist())[0])
-    for name in ["", *model.profiles.languages]:
-        own = np.ones(len(raw), bool) if name == "" else languages == name
-        if labels[own].sum() < 5 and name:
-            continue
-        order = np.argsort(-raw[own], kind="stable")
-        ranked, hits = raw[own][order], np.cumsum(labels[own][order])
-        if not len(ranked) or not hits[-1]:
-            model.thresholds[name] = 0.0
-            continue
-        f1 = 2 * hits / (np.arange(1, len(hits) + 1) + hits[-1])
-        f1[:-1][ranked[:-1] == ranked[1:]] = 0
-        cut = int(np.argmax(f1))
-        below = ranked[cut + 1] if cut + 1 < len(ranked) else ranked[cut] - 1
-        model.thresholds[name] = float(ranked[cut] + below) / 2
-
-
-def learn_toxicity(
-    labelled: DataFrame, profiles: LanguageProfiles, text: str = "text", label: str = "toxic", texts: int = TRAINING_TEXTS
-) -> ToxicityModel:
-    """Train on a random sample of about ``texts`` labelled rows, up to half of them
-    toxic. Rows whose text or label is null are not used."""
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna()
-    rows = rows.where(F.col("label").isin(0, 1))
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    toxic = min(sizes.get(1, 0), texts // 2)
-    wanted = {1: toxic, 0: texts - toxic}
-    sample = rows.sampleBy("label", {k: min(1.0, wanted[k] / n) for k, n in sizes.items()}, seed=1).collect()
-    return train([r["text"] for r in sample], np.array([r["label"] for r in sample], np.float64), profiles)
-
-
-def toxicity(text: Column | str, model: ToxicityModel) -> Column:
-    """The score of each whole text, from 0 to 1; `THRESHOLD` or more means toxic. A
-    null text counts as empty."""
-    return arrow_udf(lambda texts: pa.array(model.scores(texts), pa.float64()), "double")(text)
+def best_threshold(steps: np.ndarray, positives: np.ndarray, rows: np.ndarray) -> float:
+    """The raw score with the best F1, from counts by steps of it; halfway to the next
+    step below that has any rows."""
+    order = np.argsort(-steps)
+    steps, hits, found = steps[order], np.cumsum(positives[order]), np.cumsum(rows[order])
+    cut = int(np.argmax(2 * hits / (found + hits[-1])))
+    below = steps[cut + 1] + 1 if cut + 1 < len(steps) else steps[cut]
+    return float(steps[cut] + below) / 2 * _STEP
+
+
+def toxicity_scores(
+    docs: DataFrame, labels: DataFrame, profiles: LanguageProfiles, id_column: str = "doc_id", text: str = "text", label: str = "toxic"
+) -> DataFrame:
+    """``id_column`` and score, from 0 to 1, of every row of ``docs``; `THRESHOLD` or more
+    means toxic.
+
+    The model is trained on up to 2,000 texts of each label, of very long ones on 32,000
+    characters. All other labelled texts decide the threshold of each language with five or
+    more toxic ones, and a common one for the rest. ``labels`` (id and label) should name
+    only what may be learned from. A null text counts as empty. Without toxic examples no
+    text is toxic."""
+    known = Labels(labels, id_column, label)
+    model = train(*known.sample(docs, text, TEXTS_PER_LABEL, CHARACTERS))
+
+    def judge(texts: pa.Array) -> pa.Array:
+        raw = np.clip(model.raw_scores(texts), -_LIMIT, _LIMIT).astype(np.float64)
+        return pa.StructArray.from_arrays([pa.array(raw), pa.array(profiles.predict(texts.to_pylist())[0], pa.string())], ["raw", "language"])
+
+    path = f"{new_run_dir(docs.sparkSession, 'toxicity')}/raw"
+    judged = docs.select(id_column, arrow_udf(judge, "raw double, language string")(text).alias("j")).select(id_column, "j.*")
+    judged.write.parquet(path)
+    judged = docs.sparkSession.read.schema(judged.schema).parquet(path)
+
+    counts = known.count_scores(judged, "raw", _STEP, "language")
+    thresholds = {}
+    for language in [None, *sorted({r["language"] for r in counts})]:
+        own = np.array([r[1:] for r in counts if language in (None, r["language"])], np.float64).reshape(-1, 3)
+        if own[:, 1].sum() >= (5 if language else 1):
+            thresholds[language] = best_threshold(*own.T)
+    shared = F.lit(thresholds.pop(None, 0.0))
+    threshold = shared
+    for language, own_threshold in thresholds.items():
+        threshold = F.when(F.col("language") == language, own_threshold).otherwise(threshold)
+    return judged.select(id_column, (1 / (1 + F.exp(threshold - float(_logit(THRESHOLD)) - F.col("raw")))).alias("score"))
