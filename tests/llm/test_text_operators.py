@@ -178,13 +178,31 @@ def test_fingerprints_and_radius_search(spark):
 
     rng = random.Random(7)
     centres = [rng.getrandbits(128) for _ in range(6)]
-    values = {c ^ sum({1 << rng.randrange(128) for _ in range(rng.randrange(6))}) for c in centres for _ in range(12)}
+    values = {c ^ sum({1 << rng.randrange(128) for _ in range(rng.randrange(12))}) for c in centres for _ in range(12)}
     stored = [f"{v:032x}" for v in values]
     df = spark.createDataFrame([(x,) for x in [*stored, *stored[:5], None]], "fingerprint string")
     distance = lambda a, b: (int(a, 16) ^ int(b, 16)).bit_count()
-    for radius, blocks in ((3, None), (3, 6), (0, None)):
-        found = fingerprints.within_radius(df, df, radius, blocks).collect()
-        expected = {(a, b, distance(a, b)) for a in stored for b in stored if a != b and distance(a, b) <= radius}
-        assert Counter(tuple(r) for r in found) == Counter(expected)
+    for radius in (15, 3, 0):
+        found = {r.fingerprint: tuple(r)[1:] for r in fingerprints.near_fingerprints(df.limit(40), df, radius).collect()}
+        near = {a: [distance(a, b) for b in set(stored) if 0 < distance(a, b) <= radius] for a in {r.fingerprint for r in df.limit(40).collect()} - {None}}
+        assert found == {a: (len(d), min(d)) for a, d in near.items() if d}
+    assert fingerprints.near_fingerprints(df.limit(0), df).count() == 0
     with pytest.raises(ValueError):
-        fingerprints.within_radius(df, df, 3, 3)
+        fingerprints.near_fingerprints(df, df, 16)
+
+
+def test_a_fingerprint_is_the_vote_of_its_terms():
+    """Against a vote counted bit by bit, for texts whose terms do not repeat."""
+    for n in (1, 2, 3, 40, 700):
+        text = " ".join(f"w{k * 7919 % 10007}" for k in range(n))
+        words = next(hashing.hashed_words(pa.array([text])))
+        terms, _ = hashing.shingles(words, 2)
+        lengths = [len(a) + len(b) for a, b in zip(text.split(), text.split()[1:])] or [len(text)]
+        weights = [1 + (x >= 8) + (x >= 14) for x in lengths]
+        bits = []
+        for half in (terms, hashing.mix(terms + np.uint64(1))):
+            for byte in range(8):
+                for bit in range(8):
+                    place = np.uint64(8 * byte + bit)
+                    bits.append(sum(w if (h >> place) & np.uint64(1) else -w for h, w in zip(half, weights)) > 0)
+        assert fingerprints._simhash(pa.array([text]))[0].as_py() == np.packbits(bits).tobytes().hex()

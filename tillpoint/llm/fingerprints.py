@@ -7,11 +7,18 @@ length, so that pairs of short function words count less. A term that occurs n
 times votes on its 1st, 2nd, 4th, 8th ... occurrence, so that one phrase repeated
 all over cannot outvote the rest. Texts that share most of their terms agree on
 most bits.
+
+The search cuts fingerprints into eight blocks of 16 bits. If two differ in at most 15
+bits, some block differs in at most one. So there are eight tables, each with another
+block in front, in which a fingerprint is filed under that block and under its 16
+variants of one changed bit; what is near it is found under its own blocks. Tables are
+built for a bounded batch of queries at a time, and all stored fingerprints are looked up
+where they are, without being moved.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tillpoint.llm.hashing import hashed_words, mix, occurrence, shingles
+from tillpoint.session import new_run_dir
 
 BITS = 128
 TERM_WORDS = 2
-# Of texts of 250 words or more with three words changed, 94% stay within this radius;
-# of shorter texts, fewer.
-RADIUS = 12
+RADIUS = 15  # the most that the block tables can find
+QUERIES_AT_ONCE = 16_384
+_STORED_AT_ONCE = 2048
 _LANES = np.uint64(0x0101010101010101)
 _RUN = 64  # votes of weight 3 that a byte-wide counter holds
 
@@ -90,54 +98,121 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - hamming(a, b) / BITS
 
 
-def _halves(bits: int) -> list[int]:
-    """The halves of a 128-bit number as signed 64-bit numbers."""
-    return [int.from_bytes(bits.to_bytes(BITS // 8)[k : k + 8], signed=True) for k in (0, 8)]
-
-
-def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS, blocks: int | None = None) -> DataFrame:
-    """All pairs of a query fingerprint and a different stored fingerprint that
-    differ in at most ``radius`` bits.
-
-    Both inputs have a column ``fingerprint``; repeats and nulls are dropped, so
-    a large group of equal texts is one row here and its members are found by
-    joining back on the fingerprint. The bits are cut into ``blocks`` (by default
-    two more than the radius). Two fingerprints within the radius agree on at
-    least ``blocks - radius`` whole blocks, so there is one table for each choice
-    of that many blocks, keyed by them, and a pair within the radius meets in at
-    least one table. It is taken from the table of the first blocks it agrees on.
-    More blocks make the keys longer and the tables more.
-
-    Returns query_fingerprint, fingerprint and distance, each pair once."""
-    blocks = blocks or radius + 2
-    if not radius < blocks <= BITS:
-        raise ValueError(f"blocks must be over the radius and at most {BITS}")
-    edges = [BITS * k // blocks for k in range(blocks + 1)]
-    masks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
-    choices = [
-        F.struct(F.lit(chosen[-1]).alias("last"), *(F.lit(m).cast("bigint").alias(n) for m, n in zip(_halves(sum(masks[k] for k in chosen)), "hl")))
-        for chosen in combinations(range(blocks), blocks - radius)
-    ]
-
-    def tables(df: DataFrame) -> DataFrame:
-        distinct = df.select("fingerprint").where("fingerprint is not null").distinct()
-        high, low = _words_of(F.col("fingerprint"))
-        dealt = distinct.select(high.alias("high"), low.alias("low")).withColumn("t", F.explode(F.array(*choices)))
-        kept = [F.col("high").bitwiseAND(F.col("t.h")), F.col("low").bitwiseAND(F.col("t.l"))]
-        return dealt.select("high", "low", F.col("t.last").alias("last"), F.xxhash64("t.h", "t.l", *kept).alias("block_key"))
-
-    met = tables(queries).alias("q").join(tables(fingerprints).alias("s"), "block_key")
-    high, low = (F.col(f"q.{half}").bitwiseXOR(F.col(f"s.{half}")) for half in ("high", "low"))
-    near = met.select("q.high", "q.low", "q.last", high.alias("x"), low.alias("y"), (F.bit_count(high) + F.bit_count(low)).alias("distance"))
-    near = near.where(F.col("distance").between(1, radius))
-    agreed = F.lit(0)
-    for k, mask in enumerate(masks):
-        h, l = _halves(mask)
-        same = (F.col("x").bitwiseAND(F.lit(h).cast("bigint")) == 0) & (F.col("y").bitwiseAND(F.lit(l).cast("bigint")) == 0)
-        agreed = agreed + (same & (F.col("last") >= k)).cast("int")
-    text = lambda high, low: F.lower(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in (high, low))))
-    return near.where(agreed == blocks - radius).select(
-        text(F.col("high"), F.col("low")).alias("query_fingerprint"),
-        text(F.col("high").bitwiseXOR(F.col("x")), F.col("low").bitwiseXOR(F.col("y"))).alias("fingerprint"),
-        "distance",
+def _blocks(fingerprints: pa.Array) -> np.ndarray:
+    """Fingerprints as rows of eight 16-bit numbers."""
+    digits = "".join(fingerprints.to_pylist())
+    return np.frombuffer(bytes.fromhex(digits), np.uint16).reshape(-1, BITS // 16)
+
+
+class BlockTables:
+    """Eight tables of the same fingerprints, each ordered by another block."""
+
+    def __init__(self, fingerprints: np.ndarray):
+        self.fingerprints = fingerprints
+        changes = np.append(0, 1 << np.arange(16)).astype(np.uint16)
+        self.owners, self.starts = [], []
+        for block in fingerprints.T:
+            filed = (block[:, None] ^ changes).ravel()
+            order = np.argsort(filed, kind="stable")
+            self.owners.append(order // len(changes))
+            self.starts.append(np.searchsorted(filed[order], np.arange((1 << 16) + 1)))
+
+    def near(self, others: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pairs of a fingerprint of the tables and one of ``others`` that differ in
+        1 to ``radius`` bits: the places of both, and the distance."""
+        pairs = []
+        for block, owners, starts in zip(others.T, self.owners, self.starts, strict=True):
+            first = starts[block]
+            met = starts[block.astype(np.int64) + 1] - first
+            other = np.repeat(np.arange(len(others)), met)
+            place = np.arange(len(other)) + np.repeat(first - np.cumsum(met) + met, met)
+            pairs.append(np.stack([owners[place], other]))
+            pairs[-1] = pairs[-1][:, self._distance(others, pairs[-1]) <= radius]
+        found = np.concatenate(pairs, axis=1)
+        found = np.stack(np.divmod(np.unique(found[0] * len(others) + found[1]), len(others)))
+        distance = self._distance(others, found)
+        return found[0][distance > 0], found[1][distance > 0], distance[distance > 0]
+
+    def _distance(self, others: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        both = self.fingerprints.view(np.uint64)[pairs[0]] ^ others.view(np.uint64)[pairs[1]]
+        return np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+
+
+def near_fingerprints(queries: DataFrame, stored: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """For each fingerprint of ``queries`` that has any: how many different fingerprints of
+    ``stored`` differ from it in 1 to ``radius`` bits (near_fingerprints), and in how many
+    the nearest does (nearest_distance).
+
+    Both inputs have a column ``fingerprint``; repeats count once and nulls not at all. A
+    task returns one row for each query at most, so a large group of near fingerprints does
+    not multiply rows."""
+    if not 0 <= radius <= RADIUS:
+        raise ValueError(f"the radius must be from 0 to {RADIUS}")
+    spark = stored.sparkSession
+    root = new_run_dir(spark, "near-fingerprints")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.select("fingerprint").where("fingerprint IS NOT NULL").distinct().write.parquet(f"{root}/{name}")
+        return spark.read.schema("fingerprint string").parquet(f"{root}/{name}")
+
+    asked, known = kept(queries, "queries"), kept(stored, "stored")
+    batches = -(-asked.count() // QUERIES_AT_ONCE)
+    schema = "fingerprint string, near_fingerprints bigint, nearest_distance int"
+    for number in range(batches):
+        batch = asked.where(F.pmod(F.xxhash64("fingerprint"), F.lit(batches)) == number).toArrow()["fingerprint"].combine_chunks()
+
+        def search(stored_batches: Iterator[pa.RecordBatch], batch: pa.Array = batch) -> Iterator[pa.RecordBatch]:
+            tables = BlockTables(_blocks(batch))
+            count, nearest = np.zeros(len(batch), np.int64), np.full(len(batch), BITS, np.int32)
+            for rows in stored_batches:
+                for start in range(0, len(rows), _STORED_AT_ONCE):
+                    query, _, distance = tables.near(_blocks(rows.column(0).slice(start, _STORED_AT_ONCE)), radius)
+                    count += np.bincount(query, minlength=len(batch))
+                    np.minimum.at(nearest, query, distance.astype(np.int32))
+            some = np.flatnonzero(count)
+            yield pa.RecordBatch.from_arrays([batch.take(pa.array(some)), pa.array(count[some]), pa.array(nearest[some])], schema_names)
+
+        schema_names = ["fingerprint", "near_fingerprints", "nearest_distance"]
+        if len(batch):
+            found = known.mapInArrow(search, schema).groupBy("fingerprint")
+            found = found.agg(F.sum("near_fingerprints").alias("near_fingerprints"), F.min("nearest_distance").alias("nearest_distance"))
+            found.write.parquet(f"{root}/found/batch={number}")
+    return spark.read.schema(schema).parquet(f"{root}/found/batch=*") if batches else spark.createDataFrame([], schema)
+
+
+def fingerprint_report(rows: DataFrame, is_query: Column, id_column: str = "doc_id") -> DataFrame:
+    """Fingerprints of texts and how near they are to others.
+
+    ``rows`` has the columns ``id_column``, text, edited_text (a changed version of it) and
+    other_text (an unrelated one); null texts count as empty. Returns for each row
+    ``id_column``, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and
+    near_other (the likeness of the text's fingerprint to the two others). Rows for which
+    ``is_query`` holds are also searched for among all fingerprints of texts:
+    near_fingerprints and nearest_distance, as `near_fingerprints` gives them, 0 and null if
+    nothing is near. For other rows both are null."""
+    text, edited, other = (F.coalesce(x, F.lit("")) for x in ("text", "edited_text", "other_text"))
+    signed = rows.select(
+        id_column,
+        is_query.alias("asked"),
+        F.length(text).cast("bigint").alias("n_chars"),
+        F.sha2(edited, 256).alias("edited_sha256"),
+        simhash(text).alias("fingerprint"),
+        simhash(edited).alias("edited_fingerprint"),
+        simhash(other).alias("other_fingerprint"),
+    )
+    path = f"{new_run_dir(rows.sparkSession, 'fingerprints')}/signed"
+    signed.write.parquet(path)
+    signed = rows.sparkSession.read.schema(signed.schema).parquet(path)
+    near = near_fingerprints(signed.where("asked"), signed)
+    own = F.col("fingerprint")
+    return signed.join(near, "fingerprint", "left").select(
+        id_column,
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(own, F.col("other_fingerprint")).alias("near_other"),
+        F.when(F.col("asked"), F.coalesce("near_fingerprints", F.lit(0))).alias("near_fingerprints"),
+        F.when(F.col("asked"), F.col("nearest_distance")).alias("nearest_distance"),
     )
