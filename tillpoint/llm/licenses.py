@@ -30,10 +30,10 @@ LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-._][^/]*)?$"
 # A line break, then nothing but marks and blanks up to another: the gap between paragraphs,
 # also within a comment.
 PARAGRAPH_GAP = r"\n[^\p{L}\p{N}]*\n"
-PERMISSION_TEXT = (
-    r"(?is)(?:redistribution and use in source|permission is hereby granted, free|permission to use, copy, modify)"
-    r".{1,4000}?(?:such\W+damage|dealings\W+in\W+the\W+software|performance\W+of\W+this\W+software)"
+PERMISSION_START = (
+    r"(?is)(?:redistribution\W+and\W+use\W+in\W+source|permission\W+is\W+hereby\W+granted\W+free|permission\W+to\W+use\W+copy\W+modify).*"
 )
+PERMISSION_END = r"(?i)such\W+damage|dealings\W+in\W+the\W+software|performance\W+of\W+this\W+software"
 _SPDX_ID = r"\(*[A-Za-z0-9]+(?:[-.:][A-Za-z0-9]+)*\+?\)*"
 SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)"
 
@@ -164,6 +164,16 @@ def match_notices(passages: DataFrame, notices: DataFrame, least_cosine: float =
     )
 
 
+def permission_texts(text: Column) -> Column:
+    """Every permission text within a text, however long: from its opening words to the
+    first closing words after them. The text is first cut after all closing words, so that
+    it is read only once."""
+    ended = F.regexp_replace(F.translate(text, "\0", " "), PERMISSION_END, "$0\0")
+    pieces = F.split(ended, "\0")
+    found = F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda piece: F.regexp_extract(piece, PERMISSION_START, 0))
+    return F.array_remove(found, "")
+
+
 def _directory(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
@@ -200,7 +210,7 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", noti
     lines = F.filter(F.concat(F.split(value, "\n"), F.split(value, PARAGRAPH_GAP)), lambda part: part.rlike(LICENCE_LINE))
     is_licence_file = F.coalesce(F.col(path).rlike(LICENCE_FILE), F.lit(False))
     whole = F.when(is_licence_file & value.rlike(r"[\p{L}]"), F.array(value)).otherwise(none)
-    permissions = F.when(speaks, F.regexp_extract_all(value, F.lit(PERMISSION_TEXT), F.lit(0))).otherwise(none)
+    permissions = F.when(speaks, permission_texts(value)).otherwise(none)
     scanned = files.select(
         F.col(path).alias("path"),
         F.xxhash64(value).alias("content"),

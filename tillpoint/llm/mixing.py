@@ -7,6 +7,9 @@ are multinomial draws under the condition that the sources' totals meet their
 targets exactly. The n-th slot of a source gets the n-th block of a pseudorandom
 order of its blocks; when all have been used, a new order begins. Slots and blocks
 are then joined by block number.
+
+Rows are laid end to end in an order that their content alone decides, so the same
+documents give the same mix however they are split into files and tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.llm.words import SPACE, count_words
+from tillpoint.llm.words import SPACE, count_words, split_words
 from tillpoint.session import new_run_dir
 
 WEIGHTS = (5, 2, 1)
@@ -77,31 +80,40 @@ def source_targets(
     )
 
 
-def pack_blocks(rows: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Cut each source's words into blocks.
+def _word_places(rows: DataFrame) -> DataFrame:
+    """Each row with the places of its first and last word among all words of its source.
 
-    ``rows`` has row (a unique number), source_number and size. Returns the pieces of
-    documents that make up the blocks: source_number, block, row, start (the first
-    word in the document) and words. Word positions are summed over buckets of rows,
-    so no task holds a whole source."""
-    bucketed = rows.where("size > 0").withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(_BUCKETS)))
+    ``rows`` has row (a unique number), place (a hash of its content, which decides the
+    order), source_number and size. Word positions are summed over buckets of rows, so no
+    task holds a whole source."""
+    bucketed = rows.where("size > 0").withColumn("bucket", F.pmod(F.xxhash64("place"), F.lit(_BUCKETS)))
     of_bucket = Window.partitionBy("source_number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (
         bucketed.groupBy("source_number", "bucket")
         .agg(F.sum("size").alias("words"))
         .select("source_number", "bucket", F.coalesce(F.sum("words").over(of_bucket), F.lit(0)).alias("earlier"))
     )
-    in_bucket = Window.partitionBy("source_number", "bucket").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (
+    # Rows of the same place are equal, so it does not matter which of them comes first.
+    in_bucket = Window.partitionBy("source_number", "bucket").orderBy("place", "row").rowsBetween(Window.unboundedPreceding, 0)
+    upto = F.col("earlier") + F.col("upto")
+    return (
         bucketed.withColumn("upto", F.sum("size").over(in_bucket))
         .join(buckets, ["source_number", "bucket"])
-        .withColumn("first", F.col("earlier") + F.col("upto") - F.col("size"))
-        .withColumn("last", F.col("earlier") + F.col("upto") - 1)
+        .select("source_number", "row", (upto - F.col("size")).alias("first"), (upto - 1).alias("last"))
     )
-    length = F.lit(block_words)
-    pieces = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("first") / length), F.floor(F.col("last") / length))))
-    start = F.greatest(F.col("first"), F.col("block") * length)
-    end = F.least(F.col("last") + 1, (F.col("block") + 1) * length)
+
+
+def _blocks_between(first: str, last: str, block_words: int) -> Column:
+    return F.sequence(F.floor(F.col(first) / block_words), F.floor(F.col(last) / block_words))
+
+
+def pack_blocks(rows: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Cut each source's words into blocks. Returns the pieces of documents that make up
+    the blocks: source_number, block, row, start (the first word in the document) and
+    words. For ``rows`` see `_word_places`."""
+    pieces = _word_places(rows).withColumn("block", F.explode(_blocks_between("first", "last", block_words)))
+    start = F.greatest(F.col("first"), F.col("block") * block_words)
+    end = F.least(F.col("last") + 1, (F.col("block") + 1) * block_words)
     return pieces.select(
         "source_number", "block", "row", (start - F.col("first")).alias("start"), (end - start).alias("words")
     )
@@ -146,9 +158,11 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks:
 
 
 def _numbered(docs: DataFrame, label: str, *columns: Column | str) -> DataFrame:
-    """The rows with a unique number each, written so that the numbers stay."""
+    """The rows with a unique number and a hash of their content each, written so that the
+    numbers stay."""
     path = f"{new_run_dir(docs.sparkSession, label)}/rows"
-    docs.select(F.monotonically_increasing_id().alias("row"), *columns).write.parquet(path)
+    place = F.xxhash64(*(F.col(f"`{name}`") for name in docs.columns)).alias("place")
+    docs.select(F.monotonically_increasing_id().alias("row"), place, *columns).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -158,6 +172,36 @@ def _with_targets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name"), targets
 
 
+def filled_slots(rows: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """What every slot of the output holds: shard, position, pass and source_number with
+    the pieces (row, start and words) of its block, one in a row."""
+    slots = draw_slots(targets, block_words)
+    return pack_blocks(rows, block_words).join(slots.hint("merge"), ["source_number", "block"])
+
+
+def packed_blocks(docs: DataFrame, text: str = "text", source: str = "source", block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix as packed blocks of equal length, for training: shard, position in it,
+    source and text, the words of the block with a space between. Only the last block of a
+    source may be shorter. Documents without words give nothing."""
+    words = split_words(F.col(text))
+    rows = _numbered(docs, "packed", F.col(source).alias("source"), words.alias("words"), F.size(words).cast("bigint").alias("size"))
+    placed, targets = _with_targets(rows.select("row", "place", "source", "size"))
+    offset = lambda block: F.greatest(block * block_words - F.col("first"), F.lit(0))
+    end = lambda block: F.least((block + 1) * block_words, F.col("last") + 1) - F.col("first")
+
+    def piece(block: Column) -> Column:
+        part = F.slice("words", (offset(block) + 1).cast("int"), (end(block) - offset(block)).cast("int"))
+        return F.struct(block.alias("block"), F.array_join(part, " ").alias("text"))
+
+    pieces = _word_places(placed).join(rows.select("row", "words"), "row")
+    pieces = pieces.select("source_number", "first", F.inline(F.transform(_blocks_between("first", "last", block_words), piece)))
+    whole = pieces.groupBy("source_number", "block").agg(F.sort_array(F.collect_list(F.struct("first", "text"))).alias("parts"))
+    filled = whole.join(draw_slots(targets, block_words).hint("merge"), ["source_number", "block"])
+    return filled.join(targets.select("source_number", "source"), "source_number").select(
+        "shard", "position", "source", F.array_join("parts.text", " ").alias("text")
+    )
+
+
 def mix_report(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source", block_words: int = BLOCK_WORDS
 ) -> DataFrame:
@@ -170,13 +214,7 @@ def mix_report(
         docs, "mix", F.col(id_column).alias("id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size")
     )
     rows, targets = _with_targets(rows)
-    uses = draw_slots(targets, block_words).groupBy("source_number", "block").agg(F.count("*").alias("uses"))
-    taken = (
-        pack_blocks(rows.select("row", "source_number", "size"), block_words)
-        .join(uses.hint("merge"), ["source_number", "block"])
-        .groupBy("row")
-        .agg(F.sum(F.col("words") * F.col("uses")).alias("taken"))
-    )
+    taken = filled_slots(rows, targets, block_words).groupBy("row").agg(F.sum("words").alias("taken"))
     return rows.join(taken, "row", "left").select(
         F.col("id").alias(id_column), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
@@ -191,11 +229,10 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", b
     columns = docs.columns
     body = F.struct(*(F.col(f"`{name}`") for name in columns)).alias("document")
     numbered = _numbered(docs, "mix", body, F.col(source).alias("source"), count_words(F.col(text)).alias("size"))
-    rows, targets = _with_targets(numbered.select("row", "source", "size"))
+    rows, targets = _with_targets(numbered.select("row", "place", "source", "size"))
     part = F.struct(F.col("start").cast("int").alias("start"), F.col("words").cast("int").alias("words"))
     drawn = (
-        pack_blocks(rows.select("row", "source_number", "size"), block_words)
-        .join(draw_slots(targets, block_words).hint("merge"), ["source_number", "block"])
+        filled_slots(rows, targets, block_words)
         .groupBy("row", "pass")
         .agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(part)).alias("parts"))
     )

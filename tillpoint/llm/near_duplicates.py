@@ -235,41 +235,44 @@ def _linked_groups(members: DataFrame, texts: DataFrame, weights: ShingleWeights
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Group the near duplicates among ``docs``.
 
-    Returns for each row ``id_column``, ``class_id`` (the smallest id among texts of
-    the same words in the same order, up to case and punctuation), ``group_id`` (the
-    smallest id in its group) and ``kept``, true for the one row of each group that
-    has that id. Ids are integers. A row whose id or text is null, or whose text has
-    no word, is a group of its own: class_id and group_id are its id and it is kept.
-    Rows that repeat an id and text stay rows of the result."""
+    Rows are told apart by a number of their own, so different texts may have the same id,
+    and ids may be null. Returns for each row ``id_column``, ``class_id`` (the smallest id
+    among texts of the same words in the same order, up to case and punctuation),
+    ``group_id`` (the smallest id in its group) and ``kept``, true for one row of each
+    group: one with that smallest id. Ids are integers; a null id counts as greater than
+    any other. A row whose text is null or has no word is a group of its own."""
     spark = docs.sparkSession
     root = new_run_dir(spark, "near-duplicates")
     weights = learn_weights(docs, text)
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(id_column).cast("bigint").alias("doc"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
 
     sign = arrow_udf(lambda t: _sign(t, weights), "copy_a bigint, copy_b bigint, bands array<bigint>")
-    rows.select("id", sign("text").alias("s")).select("id", "s.*").write.parquet(f"{root}/signed")
+    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "doc", "content", sign("text").alias("s"))
+    numbered.select("row", "doc", "content", "s.*").write.parquet(f"{root}/signed")
     signed = spark.read.parquet(f"{root}/signed")
 
-    present = signed.where("id is not null and copy_a is not null")
-    classes = present.groupBy("copy_a", "copy_b").agg(F.min(F.struct("id", "bands")).alias("c"))
-    keys = classes.select(F.col("c.id").alias("id"), F.explode("c.bands").alias("key"))
+    first = F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "row", "content", "bands")).alias("c")
+    classes = signed.where("copy_a is not null").groupBy("copy_a", "copy_b").agg(first)
+    keys = classes.select(F.col("c.row").alias("id"), "c.doc", "c.content", F.explode("c.bands").alias("key"))
     _shared(keys).write.parquet(f"{root}/members")
     members = spark.read.parquet(f"{root}/members")
     rarest = arrow_udf(lambda t: _rarest(t, weights), "array<struct<key: bigint, left: double>>")
-    bands = members.groupBy("id").agg(F.collect_set("key").alias("bands"))
-    texts = rows.join(bands, "id").dropDuplicates(["id"])
+    bands = members.groupBy("id", F.col("doc").alias("of"), F.col("content").alias("c")).agg(F.collect_set("key").alias("bands"))
+    same = F.col("doc").eqNullSafe(F.col("of")) & (F.col("content") == F.col("c"))
+    texts = rows.join(bands, same).select("id", "text", "bands").dropDuplicates(["id"])
     texts.withColumn("rarest", rarest("text")).write.parquet(f"{root}/texts")
-    components = _linked_groups(members, spark.read.parquet(f"{root}/texts"), weights, root)
+    components = _linked_groups(members.select("id", "key"), spark.read.parquet(f"{root}/texts"), weights, root)
 
-    grouped = classes.select("copy_a", "copy_b", F.col("c.id").alias("class_id")).join(
-        components.withColumnRenamed("node", "class_id"), "class_id", "left"
+    of_class = classes.select("copy_a", "copy_b", F.struct("c.unnamed", "c.doc", "c.row").alias("first")).join(
+        components, F.col("first.row") == F.col("node"), "left"
     )
-    result = signed.select("id", "copy_a", "copy_b").join(grouped, ["copy_a", "copy_b"], "left")
-    class_id = F.coalesce("class_id", "id")
-    group_id = F.coalesce("component", "class_id", "id")
+    of_class = of_class.withColumn("component", F.coalesce("component", "first.row"))
+    leaders = of_class.groupBy("component").agg(F.min("first").alias("leader"))
+    result = signed.select("row", "doc", "copy_a", "copy_b").join(of_class.join(leaders, "component"), ["copy_a", "copy_b"], "left")
+    alone = F.col("leader").isNull()
     return result.select(
-        F.col("id").alias(id_column),
-        class_id.alias("class_id"),
-        group_id.alias("group_id"),
-        F.coalesce(F.col("id") == group_id, F.lit(True)).alias("kept"),
+        F.col("doc").alias(id_column),
+        F.when(alone, F.col("doc")).otherwise(F.col("first.doc")).alias("class_id"),
+        F.when(alone, F.col("doc")).otherwise(F.col("leader.doc")).alias("group_id"),
+        F.coalesce(F.col("row") == F.col("leader.row"), F.lit(True)).alias("kept"),
     )
