@@ -29,13 +29,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near duplicates, and all without words. Rows are
+    numbered first, so ids may repeat or be null."""
+    path = f"{new_run_dir(spark, 'numbered')}/documents"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    kept = near_duplicate_groups(numbered, "_row").where("kept").select("_row")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replaces every secret by a mark; all documents stay."""
+    """Replaces every secret by a mark; all documents stay, those with a null text as they
+    are."""
     found = find_secrets(docs, scan_unseen(docs, "doc_id"), "doc_id").where("size(spans) > 0")
     spans = found.select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"])
     redacted = docs.join(spans, F.sha2("text", 256) == F.col("_blob"), "left")
@@ -45,13 +50,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Takes from each source as much as its target says, with repeats."""
+    """Takes from each source as much as its target says, with repeats. Documents without
+    words, null texts included, are left out."""
     mixed = mix_documents(docs)
     return mixed.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The SentencePiece ids of each document of the mix."""
+    """The SentencePiece ids of each document of the mix; null for a null text."""
     return encoded_documents(docs)
 
 
