@@ -31,8 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tillpoint.llm.components import connected_components
 from tillpoint.llm.hashing import hashed_words, mix, occurrence, shingles
+from tillpoint.operators import connected_components
 from tillpoint.session import new_run_dir
 
 SHINGLE_WORDS = 5
