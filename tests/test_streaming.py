@@ -260,3 +260,19 @@ def test_revenue_changes_follow_closed_windows(spark, tmp_path):
         revenue = known[minute] or 0
         assert row.revenue == revenue and row.previous_hour_avg == pytest.approx(average)
         assert row.change_ratio == (pytest.approx(revenue / average) if average else None)
+
+
+def test_compaction_adds_only_what_is_new(spark, data_root, tmp_path):
+    folder, root = str(tmp_path / "source"), str(tmp_path / "tables")
+    records = spark.read.parquet(f"{data_root}/sf0.001/order_events.parquet")
+    files = lambda: {f.name for f in (tmp_path / "tables/compacted/order_events").glob("*.parquet")}
+    written = set()
+    for part in (0, 1):
+        records.where(f"offset % 2 = {part}").repartition(4).write.mode("append").parquet(f"{folder}/order_events.parquet")
+        compacted = stream.compact_event_tables(spark, folder, root)
+        silver = spark.read.parquet(f"{root}/silver/order_events")
+        assert sorted(map(str, compacted.collect())) == sorted(map(str, silver.collect()))
+        assert written < files() and len(files()) <= part + 1
+        written = files()
+    stream.compact_event_tables(spark, folder, root)
+    assert files() == written  # nothing new, nothing written

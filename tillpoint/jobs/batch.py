@@ -423,3 +423,8 @@ def sales_at_order_time(spark: SparkSession, source_dir: str, root: str | None =
         replace_table(history.customer_history(bronze(spark, source_dir, "raw_customers")), f"{root}/customer_history"),
         replace_table(history.price_history(prices), f"{root}/supplier_price_history"),
     )
+
+
+def same_person_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer accounts that belong to one person, as they have shared an email address."""
+    return behaviour.same_person(silver.typed_rows(bronze(spark, source_dir, "raw_customers"), silver.CUSTOMERS))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tillpoint.functions import to_utc_datetime
 from tillpoint.jobs.inputs import EVENT_RECORDS
 from tillpoint.session import new_run_dir
-from tillpoint.sources import compact_table, read_table, replace_table
+from tillpoint.sources import new_file_count, read_table, replace_table
 from tillpoint.streaming import layers, operations
 from tillpoint.streaming import reports as event_reports
-from tillpoint.streaming.events import EVENT_SCHEMA, RECORD_SCHEMA, encode_events, parse_events, silver_events, write_keyed
+from tillpoint.streaming.events import EVENT_SCHEMA, RECORD_SCHEMA, encode_events, newest_event, parse_events, silver_events, write_keyed
 
 c = F.col
 
@@ -141,14 +141,25 @@ def stream_dedup_within_watermark(spark: SparkSession, source_dir: str, root: st
     return spark.read.parquet(target)
 
 
+def compact_new(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """Add the rows that arrived in silver and gold since the last run to their compacted
+    copies; returns the compacted silver table."""
+    copies = []
+    for path, name, schema in ((tables.silver, "order_events", EVENT_SCHEMA), (tables.gold, "revenue_windows", layers.WINDOW_SCHEMA)):
+        target = f"{tables.root}/compacted/{name}"
+        rows = layers.stream_from_table(spark, path, schema)
+        files = new_file_count(spark, path, target)
+        layers.stream_append(rows.coalesce(files), target, tables.checkpoint(f"compacted_{name}"))
+        copies.append(spark.read.schema(schema).parquet(target))
+    return copies[0]
+
+
 def compact_event_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stream all layers, then write compacted copies of silver and gold apart
     from the streaming sinks; returns the compacted silver table."""
     tables = _tables(spark, root)
     run_all_layers(spark, source_dir, tables)
-    compacted = compact_table(spark, tables.silver, f"{tables.root}/compacted/order_events")
-    compact_table(spark, tables.gold, f"{tables.root}/compacted/revenue_windows")
-    return compacted
+    return compact_new(spark, tables)
 
 
 def replay_clock(events: DataFrame) -> dt.datetime | None:
@@ -170,21 +181,26 @@ def hourly_stream_operations(
     spark: SparkSession, source_dir: str, now: str | dt.datetime | None = None, root: str | None = None
 ) -> DataFrame:
     """Gate on silver freshness, compact silver and gold, then replace the
-    daily event summary. A stale silver table stops the run at the gate."""
+    daily event summary. A stale silver table stops the run at the gate. Scheduled runs
+    must pass ``now``, as for `freshness_gate`.
+
+    With the same ``root``, each run adds only what has arrived since the last one to the
+    compacted tables."""
     tables = _tables(spark, root)
     run_all_layers(spark, source_dir, tables)
     silver = spark.read.parquet(tables.silver)
     operations.freshness_gate(silver, _clock(now, silver))
-    silver = compact_table(spark, tables.silver, f"{tables.root}/compacted/order_events")
-    compact_table(spark, tables.gold, f"{tables.root}/compacted/revenue_windows")
+    silver = compact_new(spark, tables)
     return replace_table(event_reports.daily_summary(silver), f"{tables.root}/gold/daily_summary")
 
 
 def freshness_gate(
     spark: SparkSession, source_dir: str, now: str | dt.datetime | None = None, max_age: dt.timedelta = dt.timedelta(hours=2)
 ) -> DataFrame:
-    """Whether silver events are fresh at ``now``; raises when they are not."""
-    events = silver_events(_records(spark, source_dir))
+    """Whether silver events are fresh at ``now``; raises when they are not. Scheduled runs
+    must pass ``now``: by default it is the newest event time, for replaying a recorded log,
+    and then the gate cannot fail."""
+    events = newest_event(_records(spark, source_dir))
     return operations.freshness_gate(events, _clock(now, events), max_age)
 
 
@@ -195,8 +211,11 @@ def parse_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_events(decode_records(_records(spark, source_dir)))
 
 
-def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return event_reports.late_events(_records(spark, source_dir))
+def late_event_report(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Events that a stream would drop as late. The parsed times are written first, so that
+    each record is parsed once."""
+    times = event_reports.event_times(_records(spark, source_dir))
+    return event_reports.late_among(replace_table(times, f"{root or new_run_dir(spark, 'late-events')}/event_times"))
 
 
 def malformed_event_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillpoint.operators.checks import (
     count_unmatched,
     raise_if_failed,
 )
+from tillpoint.operators.components import connected_components
 from tillpoint.operators.latest import first_per_key, latest_per_key
 from tillpoint.operators.median import median_per_group
 from tillpoint.operators.merge import insert_if_absent, merge_changes, row_changes, upsert_if_newer
@@ -24,6 +25,7 @@ __all__ = [
     "check_not_null",
     "check_relationship",
     "check_unique",
+    "connected_components",
     "count_unmatched",
     "duplicate_key_count",
     "filter_valid",

@@ -1,5 +1,5 @@
-"""How customers order and how orders are served: repeat rates, fulfilment times
-and products bought together."""
+"""How customers order and how orders are served: repeat rates, fulfilment times,
+products bought together and accounts of the same person."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.functions import utc_date
-from tillpoint.operators import median_per_group
+from tillpoint.operators import connected_components, median_per_group
 
 c = F.col
 MICROS_PER_HOUR = 3_600_000_000
@@ -81,3 +81,21 @@ def bought_together(items: DataFrame, orders: DataFrame) -> DataFrame:
         .join(sold.toDF("product_b", "n_b"), "product_b")
         .select("product_a", "product_b", "orders_together", (c("orders_together") * all_orders / by_chance).alias("lift"))
     )
+
+
+def same_person(versions: DataFrame) -> DataFrame:
+    """Per customer: the smallest customer id of the same person, and how many accounts
+    that person has. Accounts are one person's if a chain of shared email addresses, past
+    ones included, connects them; case and outer spaces do not matter.
+
+    ``versions`` holds every landed version of the customers. Each account is linked to the
+    smallest one with the same address, not to all, so an address that very many share
+    costs one link for each of them."""
+    known = versions.where("customer_id IS NOT NULL").select("customer_id", F.lower(F.trim("email")).alias("email"))
+    named = known.where("email != ''").distinct()
+    smallest = named.groupBy("email").agg(F.min("customer_id").alias("smallest"), F.count("*").alias("accounts"))
+    shared = named.join(smallest.where("accounts > 1"), "email")
+    persons = connected_components(shared.select(c("customer_id").alias("a"), c("smallest").alias("b")))
+    people = known.select("customer_id").distinct().join(persons, c("customer_id") == c("node"), "left")
+    people = people.select("customer_id", F.coalesce("component", "customer_id").alias("person_id"))
+    return people.join(people.groupBy("person_id").agg(F.count("*").alias("accounts")), "person_id").select("customer_id", "person_id", "accounts")

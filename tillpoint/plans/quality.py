@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.operators import CheckFailed, check_not_null, check_relationship, check_unique, count_unmatched
+from tillpoint.operators import CheckFailed, check_relationship, check_unique, count_unmatched
 
 c = F.col
 
@@ -55,15 +55,15 @@ def relationship_name(child: str, column: str, parent: str, field: str) -> str:
 
 def not_null_failures(marts: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, row_ref) per mart row and NULL tested column;
-    row_ref joins the row's first two columns with '|' ('NULL' for NULL)."""
+    row_ref joins the row's first two columns with '|' ('NULL' for NULL). Each mart is
+    read once, however many of its columns are tested."""
     parts = []
-    for table, column in NOT_NULL_TESTS:
+    for table in dict.fromkeys(t for t, _ in NOT_NULL_TESTS):
         df = marts[table]
         first_two = [F.coalesce(as_text(c(x)), F.lit("NULL")) for x in df.columns[:2]]
+        missing = F.array_compact(F.array(*[F.when(c(x).isNull(), F.lit(x)) for t, x in NOT_NULL_TESTS if t == table]))
         parts.append(
-            check_not_null(df, column).select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.concat_ws("|", *first_two).alias("row_ref")
-            )
+            df.select(F.lit(table).alias("table_name"), F.explode(missing).alias("column_name"), F.concat_ws("|", *first_two).alias("row_ref"))
         )
     return reduce(DataFrame.unionByName, parts)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +71,16 @@ def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
     return int(row["bytes"] or 0), int(row["files"] or 0)
 
 
+def new_file_count(spark: SparkSession, source_path: str, copy_path: str, target_file_bytes: int = 256 * 1024 * 1024) -> int:
+    """How many files of about ``target_file_bytes`` hold what a table has and its
+    compacted copy has not yet, going by the size of both."""
+    try:
+        copied, _ = folder_size(spark, copy_path)
+    except AnalysisException:  # no copy yet
+        copied = 0
+    return max(1, math.ceil((folder_size(spark, source_path)[0] - copied) / target_file_bytes))
+
+
 def compact_table(
     spark: SparkSession,
     source_path: str,

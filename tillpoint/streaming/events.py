@@ -142,6 +142,17 @@ def silver_events(records: DataFrame) -> DataFrame:
     return first_per_key(parsed, ["event_id"], arrival).select(*EVENT_COLUMNS)
 
 
+def newest_event(records: DataFrame) -> DataFrame:
+    """One row with the newest ``event_ts`` of `silver_events`, without de-duplicating: the
+    copies of an event have one time. Of events without an id silver keeps only the first
+    to arrive, so only that one counts."""
+    arrival = ("timestamp", "partition", "offset")
+    parsed = parse_events(decode_records(records), keep=arrival)
+    named, unnamed = c("event_id").isNotNull(), c("event_id").isNull()
+    first = F.min(F.when(unnamed, F.struct(*arrival, "event_ts")))
+    return parsed.agg(F.greatest(F.max(F.when(named, c("event_ts"))), first["event_ts"]).alias("event_ts"))
+
+
 def encode_events(events: DataFrame, key: str = "order_id") -> DataFrame:
     """Keyed broker records: (key, value) with the order id as key text and a
     JSON value holding all ten fields (nulls written, not omitted) and
