@@ -5,12 +5,13 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillpoint.jobs import stream
 from tillpoint.operators import running_max_before
 from tillpoint.streaming import layers
 from tillpoint.streaming.events import EVENT_COLUMNS, EVENT_SCHEMA, encode_events, parse_events, silver_events
-from tillpoint.streaming.reports import daily_summary, late_events, malformed_events, revenue_windows_snapshot
+from tillpoint.streaming.reports import daily_summary, event_times, late_events, malformed_events, revenue_windows_snapshot
 
 BRONZE_SCHEMA = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
 UTC = dt.timezone.utc
@@ -201,7 +202,6 @@ def test_daily_summary_and_snapshot(spark):
 
 
 def test_stream_layers_equal_their_batch_forms(spark, data_root, tmp_path):
-    from pyspark.sql import functions as F
 
     from tillpoint.jobs.stream import StreamTables, run_all_layers
     from tillpoint.streaming.reports import closed_windows
@@ -276,3 +276,32 @@ def test_compaction_adds_only_what_is_new(spark, data_root, tmp_path):
         written = files()
     stream.compact_event_tables(spark, folder, root)
     assert files() == written  # nothing new, nothing written
+
+
+def test_missed_payments_are_put_back(spark, data_root, tmp_path):
+    """Against a plain loop over the records in broker order. Every seventh record of each
+    partition is made to arrive five days late."""
+    folder, delay = str(tmp_path / "source"), F.when(F.col("offset") % 7 == 0, 5 * 86_400_000_000).otherwise(0)
+    records = spark.read.parquet(f"{data_root}/sf0.01/order_events.parquet")
+    records = records.withColumn("timestamp", F.timestamp_micros(F.unix_micros("timestamp") + delay))
+    records.write.parquet(f"{folder}/order_events.parquet")
+    newest, payments = None, {}
+    for r in sorted(event_times(records).collect(), key=lambda r: (r.timestamp, r.partition, r.offset)):
+        late = bool(newest and r.event_ts and r.event_ts <= newest - dt.timedelta(minutes=10))
+        if r.event_id and r.event_type == "payment_received" and r.event_ts:
+            seen = payments.get(r.event_id, (None, None, False))[2]
+            payments[r.event_id] = (r.event_ts, r.order_amount or 0.0, seen or not late)
+        newest = max(filter(None, (newest, r.event_ts)), default=None)
+    windows = {}
+    for at_time, amount, seen in payments.values():
+        start = at_time - (at_time - dt.datetime(2020, 1, 1)) % dt.timedelta(minutes=5)
+        w = windows.setdefault(start, [0, 0.0, 0, 0.0])
+        for k, value in enumerate((seen, seen * amount, 1, amount)):
+            w[k] += value
+    expected = {start: w for start, w in windows.items() if w[0] < w[2]}
+    for _ in range(2):  # a second run corrects nothing twice
+        found = stream.correct_live_revenue(spark, folder, str(tmp_path)).collect()
+        assert expected and {r.window_start: list(r)[2:] for r in found} == {k: pytest.approx(w) for k, w in expected.items()}
+        mended = {r.window_start: (r.orders_paid, r.revenue) for r in spark.read.parquet(f"{tmp_path}/gold/revenue_windows_mended").collect()}
+        live = {r.window_start: (r.orders_paid, r.revenue) for r in spark.read.parquet(f"{tmp_path}/gold/revenue_windows").collect()}
+        assert mended == live | {r.window_start: (r.orders_paid, r.revenue) for r in found}

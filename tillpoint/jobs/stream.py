@@ -218,6 +218,20 @@ def late_event_report(spark: SparkSession, source_dir: str, root: str | None = N
     return event_reports.late_among(replace_table(times, f"{root or new_run_dir(spark, 'late-events')}/event_times"))
 
 
+def correct_live_revenue(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The revenue windows that miss late payments, with their old and new figures. A mended
+    copy of all windows is written beside the stream's own table; it is made anew from both
+    each time, so a second run corrects nothing twice."""
+    tables = _tables(spark, root)
+    run_all_layers(spark, source_dir, tables)
+    times = replace_table(event_reports.event_times(_records(spark, source_dir)), f"{tables.root}/event_times")
+    missed = replace_table(event_reports.missed_revenue(times), f"{tables.root}/gold/revenue_corrections")
+    live = spark.read.schema(layers.WINDOW_SCHEMA).parquet(tables.gold)
+    right = live.join(missed.select("window_start"), "window_start", "left_anti").select(live.columns)
+    replace_table(right.unionByName(missed.select(live.columns)), f"{tables.root}/gold/revenue_windows_mended")
+    return missed
+
+
 def malformed_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return event_reports.malformed_events(_records(spark, source_dir))
 
