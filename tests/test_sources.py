@@ -141,3 +141,12 @@ def test_a_failed_payment_load_returns_its_audit_rows(spark, data_root, tmp_path
     (tmp_path / "raw").write_text("a file where the load needs a folder")
     rows = batch.audited_table_load(spark, f"{data_root}/sf0.001", run_id="r", root=str(tmp_path)).orderBy("audit_id").collect()
     assert [r.status for r in rows] == ["Started", "Failed"] and rows[1].error_message
+
+
+def test_a_cleaned_table_replaces_the_one_before(spark, data_root, tmp_path):
+    from tillpoint.jobs import batch
+
+    for _ in range(2):
+        cleaned = batch.clean_products(spark, f"{data_root}/sf0.001", root=str(tmp_path))
+        assert [x.name for x in tmp_path.iterdir()] == ["products"]
+    assert spark.read.parquet(str(tmp_path / "products")).count() == cleaned.count() > 0

@@ -74,18 +74,19 @@ def cleaning_rejects(spark: SparkSession, source_dir: str, quarantine_root: str
 # ---------------------------------------------------------------- silver ---
 
 
-def _replace(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    return replace_table(df, f"{new_run_dir(spark, 'silver')}/{table}")
+def _replace(spark: SparkSession, df: DataFrame, table: str, root: str | None) -> DataFrame:
+    """Replace the table below ``root``; without one it goes to a new folder."""
+    return replace_table(df, f"{root or new_run_dir(spark, 'silver')}/{table}")
 
 
-def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Silver customers, replaced in full."""
-    return _replace(spark, silver.clean_customers(bronze(spark, source_dir, "raw_customers")), "customers")
+    return _replace(spark, silver.clean_customers(bronze(spark, source_dir, "raw_customers")), "customers", root)
 
 
-def clean_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_products(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Silver products, replaced in full."""
-    return _replace(spark, silver.clean_products(bronze(spark, source_dir, "raw_products")), "products")
+    return _replace(spark, silver.clean_products(bronze(spark, source_dir, "raw_products")), "products", root)
 
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,15 +104,15 @@ def clean_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.clean_payments(bronze(spark, source_dir, "raw_payments"))
 
 
-def clean_marketing_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_marketing_spend(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Typed marketing spend, every line kept, replaced in full."""
-    return _replace(spark, silver.clean_marketing_spend(read_table(spark, source_dir, "marketing_spend")), "marketing_spend")
+    return _replace(spark, silver.clean_marketing_spend(read_table(spark, source_dir, "marketing_spend")), "marketing_spend", root)
 
 
-def clean_supplier_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_supplier_prices(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Typed supplier price list, every line kept, replaced in full."""
     raw = read_table(spark, source_dir, "supplier_price_list")
-    return _replace(spark, silver.clean_supplier_prices(raw), "supplier_price_list")
+    return _replace(spark, silver.clean_supplier_prices(raw), "supplier_price_list", root)
 
 
 def current_supplier_prices(spark: SparkSession, source_dir: str, as_of: str | dt.date | None = None) -> DataFrame:
@@ -287,8 +288,8 @@ def control_mark_update(
 # ------------------------------------------------------------------ gold ---
 
 
-def _gold_replace(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    return replace_table(df, f"{new_run_dir(spark, 'gold')}/{table}")
+def _gold_replace(spark: SparkSession, df: DataFrame, table: str, root: str | None) -> DataFrame:
+    return replace_table(df, f"{root or new_run_dir(spark, 'gold')}/{table}")
 
 
 def sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,24 +297,24 @@ def sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts(spark, source_dir)["sales_enriched"]
 
 
-def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The sales fact, replaced in full."""
-    return _gold_replace(spark, marts(spark, source_dir)["fact_sales"], "fact_sales")
+    return _gold_replace(spark, marts(spark, source_dir)["fact_sales"], "fact_sales", root)
 
 
-def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_product(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The product dimension, replaced in full."""
-    return _gold_replace(spark, marts(spark, source_dir)["dim_product"], "dim_product")
+    return _gold_replace(spark, marts(spark, source_dir)["dim_product"], "dim_product", root)
 
 
-def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_customer(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The customer dimension, replaced in full."""
-    return _gold_replace(spark, marts(spark, source_dir)["dim_customer"], "dim_customer")
+    return _gold_replace(spark, marts(spark, source_dir)["dim_customer"], "dim_customer", root)
 
 
-def fact_marketing_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_marketing_spend(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The marketing spend fact, replaced in full."""
-    return _gold_replace(spark, marts(spark, source_dir)["fact_marketing_spend"], "fact_marketing_spend")
+    return _gold_replace(spark, marts(spark, source_dir)["fact_marketing_spend"], "fact_marketing_spend", root)
 
 
 def check_not_null_marts(spark: SparkSession, source_dir: str) -> DataFrame:
