@@ -42,6 +42,8 @@ LAZY_JOBS = [
     batch.monthly_spend_vs_revenue,
     batch.returns_report,
     batch.approx_distinct_buyers_by_month,
+    batch.revenue_restatement_by_month,
+    batch.product_demand_forecast,
     stream.parse_order_events,
     stream.late_event_report,
     stream.malformed_event_report,

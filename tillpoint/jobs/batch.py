@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions import to_utc_datetime
 from tillpoint.jobs.inputs import BRONZE_TABLES, bronze, gold_layer, marts, silver_layer
 from tillpoint.operators import duplicate_key_count, insert_if_absent, null_profile, upsert_if_newer
-from tillpoint.plans import behaviour, history, quality, replay, reports, silver
+from tillpoint.plans import behaviour, forecast, history, quality, replay, reports, restatement, silver
 from tillpoint.plans.bronze import landing_latency, rescued_id_report
 from tillpoint.session import new_run_dir
 from tillpoint.sources import (
@@ -429,3 +429,16 @@ def sales_at_order_time(spark: SparkSession, source_dir: str, root: str | None =
 def same_person_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer accounts that belong to one person, as they have shared an email address."""
     return behaviour.same_person(silver.typed_rows(bronze(spark, source_dir, "raw_customers"), silver.CUSTOMERS))
+
+
+def revenue_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each month's revenue still changed in later month-end reports."""
+    return restatement.revenue_restatement(bronze(spark, source_dir, "raw_orders"), bronze(spark, source_dir, "raw_order_items"))
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Units each product will sell in the next four weeks, with a test on the latest four.
+    Daily units are written first, so that the sales are joined once."""
+    items = silver.clean_order_items(bronze(spark, source_dir, "raw_order_items"))
+    daily = forecast.daily_units(items, silver.clean_orders(bronze(spark, source_dir, "raw_orders")))
+    return forecast.demand_forecast(replace_table(daily, f"{root or new_run_dir(spark, 'demand')}/daily_units"))

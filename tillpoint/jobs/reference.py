@@ -586,6 +586,40 @@ SELECT product_a, product_b, orders_together,
 FROM p JOIN n na ON na.product_id = product_a JOIN n nb ON nb.product_id = product_b"""
 
 
+def _at_month_end(cleaned: str, table: str, key: str) -> str:
+    """A cleaned table as each month-end report knows it."""
+    known = f"(SELECT * FROM report_months JOIN {table} ON date_trunc('month', ingest_date) <= report_month)"
+    rows = cleaned.replace(f"FROM {table}", f", report_month FROM {known}")
+    return rows.replace(f"PARTITION BY {key}", f"PARTITION BY report_month, {key}")
+
+
+REVENUE_RESTATEMENT_BY_MONTH_SQL = f"""WITH report_months AS (SELECT DISTINCT CAST(date_trunc('month', ingest_date) AS DATE) AS report_month
+  FROM (SELECT ingest_date FROM raw_orders UNION ALL SELECT ingest_date FROM raw_order_items) WHERE ingest_date IS NOT NULL),
+s AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, report_month, sum(quantity * item_price) AS revenue
+  FROM ({_at_month_end(CLEAN_ORDER_ITEMS_SQL, 'raw_order_items', 'order_item_id')})
+  JOIN ({_at_month_end(CLEAN_ORDERS_SQL, 'raw_orders', 'order_id')}) USING (report_month, order_id)
+  WHERE {KEPT} AND order_date IS NOT NULL GROUP BY ALL),
+g AS (SELECT order_month, m.report_month, coalesce(revenue, 0) AS gross_revenue
+  FROM (SELECT order_month, min(report_month) AS first FROM s GROUP BY ALL) f
+  JOIN report_months m ON m.report_month >= first LEFT JOIN s USING (order_month, report_month))
+SELECT *, gross_revenue - lag(gross_revenue) OVER (PARTITION BY order_month ORDER BY report_month) AS restated FROM g"""
+PRODUCT_DEMAND_FORECAST_SQL = f"""WITH s AS (SELECT product_id, quantity, order_date FROM ({CLEAN_ORDER_ITEMS_SQL})
+  JOIN ({CLEAN_ORDERS_SQL}) USING (order_id) WHERE {KEPT} AND order_date IS NOT NULL),
+p AS (SELECT product_id, quantity, ((SELECT max(order_date) FROM s) - order_date) // 28 AS period FROM s),
+u AS (SELECT product_id, k AS period, coalesce(sum(quantity) FILTER (period = k), 0) AS units
+  FROM p, range(14) r(k) GROUP BY product_id, k HAVING max(period) >= k)
+SELECT product_id, median(units) FILTER (period < 13) AS forecast_units, coalesce(median(units) FILTER (period > 0), 0) AS backtest_units,
+  sum(units) FILTER (period = 0) AS actual_units, coalesce(sum(units) FILTER (period = 1), 0) AS previous_units FROM u GROUP BY ALL"""
+LIVE_ORDER_TRACKING_SQL = f"""WITH e AS (SELECT * FROM ({SILVER_EVENTS}) WHERE event_id IS NOT NULL AND event_ts IS NOT NULL
+  AND order_id IS NOT NULL AND customer_id IS NOT NULL AND city IS NOT NULL AND product_id IS NOT NULL),
+o AS (SELECT *, max(event_ts) FILTER (event_type = 'order_placed') OVER (PARTITION BY order_id, customer_id, city, product_id
+  ORDER BY event_ts RANGE UNBOUNDED PRECEDING) AS placed_at FROM e)
+SELECT order_id, customer_id, city, product_id, placed_at, min(event_ts) FILTER (event_type = 'payment_received') AS paid_at,
+  min(event_ts) FILTER (event_type = 'order_shipped') AS shipped_at, min(event_ts) FILTER (event_type = 'order_cancelled') AS cancelled_at,
+  CASE WHEN cancelled_at IS NULL THEN 0 ELSE coalesce(sum(order_amount) FILTER (event_type = 'payment_received'), 0) END AS refund_due
+FROM o WHERE event_ts <= placed_at + INTERVAL 24 HOUR GROUP BY ALL"""
+
+
 def statements() -> dict[str, str]:
     """Job name → reference SQL."""
     return {

@@ -13,7 +13,7 @@ from tillpoint.functions import to_utc_datetime
 from tillpoint.jobs.inputs import EVENT_RECORDS
 from tillpoint.session import new_run_dir
 from tillpoint.sources import new_file_count, read_table, replace_table
-from tillpoint.streaming import layers, operations
+from tillpoint.streaming import layers, operations, tracking
 from tillpoint.streaming import reports as event_reports
 from tillpoint.streaming.events import EVENT_SCHEMA, RECORD_SCHEMA, encode_events, newest_event, parse_events, silver_events, write_keyed
 
@@ -42,6 +42,10 @@ class StreamTables:
     def revenue_changes(self) -> str:
         return f"{self.root}/gold/revenue_changes"
 
+    @property
+    def order_tracking(self) -> str:
+        return f"{self.root}/gold/order_tracking"
+
     def checkpoint(self, layer: str) -> str:
         return f"{self.root}/_checkpoints/{layer}"
 
@@ -84,6 +88,12 @@ def run_revenue_changes(spark: SparkSession, tables: StreamTables) -> None:
     layers.stream_append(changes, tables.revenue_changes, tables.checkpoint("revenue_changes"))
 
 
+def run_order_tracking(spark: SparkSession, tables: StreamTables, max_age: dt.timedelta = tracking.MAX_AGE) -> None:
+    silver = layers.stream_from_table(spark, tables.silver, EVENT_SCHEMA)
+    updates = tracking.order_tracking_stream(silver, max_age)
+    tracking.write_updates(updates, tables.order_tracking, tables.checkpoint("order_tracking"))
+
+
 def run_all_layers(spark: SparkSession, source_dir: str, tables: StreamTables) -> None:
     """Bronze, then silver, then gold, each until its input is exhausted."""
     run_bronze(spark, source_dir, tables)
@@ -132,6 +142,17 @@ def live_revenue_change(spark: SparkSession, source_dir: str, root: str | None =
     return spark.read.parquet(tables.revenue_changes)
 
 
+def live_order_tracking(
+    spark: SparkSession, source_dir: str, root: str | None = None, max_age: dt.timedelta = tracking.MAX_AGE
+) -> DataFrame:
+    """Each order with the times of its payment, shipping and cancellation, and the refund due."""
+    tables = _tables(spark, root)
+    run_bronze(spark, source_dir, tables)
+    run_silver(spark, tables)
+    run_order_tracking(spark, tables, max_age)
+    return tracking.tracked_orders(spark, tables.order_tracking)
+
+
 def stream_dedup_within_watermark(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Silver events de-duplicated with state bounded by the watermark."""
     tables = _tables(spark, root)
