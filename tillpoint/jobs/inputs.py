@@ -40,8 +40,9 @@ def silver_layer(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def gold_layer(spark: SparkSession, s: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Staging views, the enriched model and the five marts over silver (lazy)."""
+def gold_layer(spark: SparkSession, s: dict[str, DataFrame], hot_products: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Staging views, the enriched model and the five marts over silver (lazy).
+    ``hot_products`` are split over several tasks in the sales fact."""
     staged = {name: gold.stage(df, name) for name, df in s.items()}
     enriched = gold.sales_enriched(
         staged["order_items"], staged["orders"], staged["products"], staged["supplier_price_list"]
@@ -49,7 +50,7 @@ def gold_layer(spark: SparkSession, s: dict[str, DataFrame]) -> dict[str, DataFr
     return {
         "sales_enriched": enriched,
         "fact_sales": gold.fact_sales(
-            gold.sales_lines(staged["order_items"], staged["orders"], staged["supplier_price_list"])
+            gold.sales_lines(staged["order_items"], staged["orders"], staged["supplier_price_list"], hot_products)
         ),
         "dim_customer": gold.dim_customer(staged["customers"]),
         "dim_product": gold.dim_product(staged["products"], staged["supplier_price_list"]),

@@ -18,7 +18,15 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillpoint.functions import to_utc_datetime
 from tillpoint.jobs.inputs import BRONZE_TABLES, CONTROL_TABLE, SILVER_TABLES, bronze, gold_layer
-from tillpoint.operators import duplicate_key_count, insert_if_absent, merge_changes, null_profile, upsert_if_newer
+from tillpoint.operators import (
+    duplicate_key_count,
+    hot_keys,
+    insert_if_absent,
+    merge_changes,
+    null_profile,
+    rows_differing,
+    upsert_if_newer,
+)
 from tillpoint.plans import quality, reports, silver
 from tillpoint.session import new_run_dir
 from tillpoint.sources import (
@@ -292,7 +300,9 @@ GOLD_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales", "fact_ma
 def gold_build(spark: SparkSession, run: NightlyRun) -> DataFrame:
     """Stage silver as views, write the three dimensions and two facts, then
     run the eighteen mart tests on the written tables."""
-    layer = gold_layer(spark, read_silver(spark, run))
+    silver_tables = read_silver(spark, run)
+    hot = hot_keys(silver_tables["order_items"], "product_id")
+    layer = gold_layer(spark, silver_tables, None if hot.isEmpty() else hot)
     for name in ("sales_enriched",):
         layer[name].createOrReplaceTempView(name)
     written = {name: replace_table(layer[name], f"{run.gold}/{name}") for name in GOLD_TABLES}
@@ -432,7 +442,7 @@ def compare_runs(spark: SparkSession, source_dir: str, run_start_at=None) -> Dat
     a = spark.read.parquet(f"{first.gold}/fact_sales")
     b = spark.read.parquet(f"{second.gold}/fact_sales")
     ta, tb = fact_totals(a).first(), fact_totals(b).first()
-    only_a, only_b = a.exceptAll(b).count(), b.exceptAll(a).count()
+    only_a, only_b = rows_differing(a, b).agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in ("only_first", "only_second")]).first()
     rows = [(m, ta[m], tb[m]) for m in COMPARED_METRICS] + [("rows_differing", only_a, only_b)]
     schema = "metric string, first_value decimal(38,2), second_value decimal(38,2)"
     from decimal import Decimal

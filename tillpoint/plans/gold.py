@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint.operators.spread import left_join_spread
+
 c = F.col
 
 # Column lists that fix each staging view's shape and order.
@@ -34,31 +36,33 @@ def stage(df: DataFrame, entity: str) -> DataFrame:
     return df.select(*STAGING_COLUMNS[entity])
 
 
-def sales_lines(items: DataFrame, orders: DataFrame, prices: DataFrame) -> DataFrame:
+def sales_lines(items: DataFrame, orders: DataFrame, prices: DataFrame, hot_products: DataFrame | None = None) -> DataFrame:
     """Order-item grain without product attributes: items inner-join their
     order and left-join every price line of their product, with gross revenue.
-    This is all the sales fact needs, so the fact skips the product join."""
+    This is all the sales fact needs, so the fact skips the product join.
+    The sales of ``hot_products`` (`hot_keys`) are split over several tasks."""
     o = orders.select("order_id", "customer_id", "order_date", "status")
     s = prices.where(c("product_id").isNotNull()).select(
         c("product_id").cast("bigint").alias("s_product_id"), "supplier_name", "supplier_cost"
     )
     i = items.select("order_item_id", "order_id", "product_id", "quantity", "item_price")
-    return (
-        i.join(o, "order_id", "inner")
-        .join(s, c("product_id") == c("s_product_id"), "left")
-        .select(
-            "order_item_id",
-            "order_id",
-            "customer_id",
-            "product_id",
-            "order_date",
-            "status",
-            "quantity",
-            "item_price",
-            (c("quantity") * c("item_price")).cast("decimal(14,2)").alias("gross_revenue"),
-            "supplier_name",
-            "supplier_cost",
-        )
+    sold = i.join(o, "order_id", "inner")
+    if hot_products is None:
+        priced = sold.join(s, c("product_id") == c("s_product_id"), "left")
+    else:
+        priced = left_join_spread(sold, s, "product_id", "s_product_id", "order_item_id", hot_products)
+    return priced.select(
+        "order_item_id",
+        "order_id",
+        "customer_id",
+        "product_id",
+        "order_date",
+        "status",
+        "quantity",
+        "item_price",
+        (c("quantity") * c("item_price")).cast("decimal(14,2)").alias("gross_revenue"),
+        "supplier_name",
+        "supplier_cost",
     )
 
 
