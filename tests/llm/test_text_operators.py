@@ -4,6 +4,7 @@ these tests."""
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -66,6 +67,20 @@ def test_line_rules_remove_menus_and_boilerplate(spark):
     assert [r.t for r in row] == ["A full sentence stands here.\n\nAnother one!", None]
 
 
+def test_wrapped_lines_and_other_scripts_are_running_text(spark):
+    """Made-up texts: English wrapped at 60 characters, and sentences with the ends of
+    Hindi, Urdu and Thai. A menu of short entries still fails."""
+    english = textwrap.fill("The quick brown fox met Anna near Paris and then they both ran over the old bridge. " * 9, 60)
+    hindi = "\n".join(["यह एक छोटा वाक्य है और यहाँ समाप्त होता है।"] * 9)
+    urdu, thai = "\n".join(["یہ ایک جملہ ہے۔"] * 9), "\n".join(["นี่คือประโยคหนึ่ง"] * 9)
+    menu = "\n".join(["Home", "About us", "Products", "Contact"])
+    texts = [english, hindi, urdu, thai, menu]
+    rows = frame(spark, list(enumerate(texts))).select("doc_id", quality_rules.clean_text(F.col("text")).alias("t")).collect()
+    assert {r.doc_id: r.t for r in rows} == dict(enumerate([*texts[:4], ""]))
+    lost = quality_rules.quality_report(frame(spark, list(enumerate(texts)))).collect()
+    assert {r.doc_id: r.n_lost_words for r in lost} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 5}
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [*made_up(60), "end<|endoftext|> of <|endoftext|><|endoftext", None]

@@ -1,7 +1,7 @@
 """Line-first cleaning of documents, and counts that show spam and repetition.
 
-Each line of a text is judged by itself: a line without closing punctuation, a menu
-or a piece of page boilerplate fails and is removed. A document that loses too much
+Each line of a text is judged: one that neither ends a sentence nor is continued on the
+next line, a menu or a piece of page boilerplate fails and is removed. A document that loses too much
 of its text that way is rejected.
 """
 
@@ -18,8 +18,12 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 MOST_LOST = 0.5
 
-# A sentence's end, with any quotes or brackets after it.
-CLOSED_LINE = r"""[.!?:;…。！？]["'”’»)\]]*$"""
+# A sentence's end in any script, with any quotes or brackets after it. Thai, Lao and
+# Tibetan mark none or end on a letter-like sign, so their lines count as closed.
+CLOSED_LINE = r"""([.!?:;…。！？．：；।॥۔؟؛։።፧។။]["'”’»」』）)\]]*|[\p{IsThai}\p{IsLao}\p{IsTibetan}])$"""
+# A line this long may be a part of a wrapped paragraph, whose lines differ little in length.
+WRAPPED_LENGTH = 40
+RAGGED_LENGTH = 15
 # Three or more short entries between separators, as in a menu or a breadcrumb trail.
 NAVIGATION_LINE = r"^([^|>»•·]{0,40}[|>»•·]){2,}[^|>»•·]{0,40}$"
 BOILERPLATE_LINE = (
@@ -29,17 +33,33 @@ BOILERPLATE_LINE = (
 )
 
 
-def line_passes(line: Column) -> Column:
-    """Whether a line is running text; a blank line passes."""
-    tidy = F.regexp_replace(line, f"[{SPACE}]+$", "")
-    return (tidy == "") | (
-        tidy.rlike(CLOSED_LINE) & ~tidy.rlike(NAVIGATION_LINE) & ~tidy.rlike(BOILERPLATE_LINE)
+def _goes_on(line: Column, following: Column) -> Column:
+    """Whether a line without a sentence's end is continued on the next one: a long line,
+    and a next one that ends a sentence, begins in the middle of one or is about as long."""
+    return (F.length(line) >= WRAPPED_LENGTH) & (following != "") & (
+        following.rlike(CLOSED_LINE)
+        | following.rlike(r"^[\p{Ll}\p{Lo}]")
+        | (F.abs(F.length(line) - F.length(following)) <= RAGGED_LENGTH)
     )
 
 
+def _judged_lines(text: Column) -> Column:
+    """The lines of a text, each with whether it is running text. A blank line passes."""
+    lines = F.split(text, "\n")
+    tidy = F.transform(lines, lambda line: F.regexp_replace(line, f"^[{SPACE}]+|[{SPACE}]+$", ""))
+    pairs = F.arrays_zip(lines.alias("line"), tidy.alias("tidy"), F.slice(tidy, 2, F.size(lines)).alias("following"))
+
+    def judge(p: Column) -> Column:
+        closed = p["tidy"].rlike(CLOSED_LINE) | _goes_on(p["tidy"], F.coalesce(p["following"], F.lit("")))
+        running = closed & ~p["tidy"].rlike(NAVIGATION_LINE) & ~p["tidy"].rlike(BOILERPLATE_LINE)
+        return F.struct(p["line"].alias("line"), ((p["tidy"] == "") | running).alias("passes"))
+
+    return F.transform(pairs, judge)
+
+
 def clean_text(text: Column) -> Column:
     """The lines of a text that pass, in order; null for a null text."""
-    return F.array_join(F.filter(F.split(text, "\n"), line_passes), "\n")
+    return F.array_join(F.filter(_judged_lines(text), lambda j: j["passes"])["line"], "\n")
 
 
 def _repeated_words(words: Column, windows: Column) -> Column:
@@ -86,9 +106,9 @@ def quality_report(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         "words",
         F.regexp_count("text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         lines.alias("lines"),
+        F.filter(_judged_lines(F.col("text")), lambda j: ~j["passes"])["line"].alias("failing"),
         F.sort_array(F.transform(place, window)).alias("windows"),
     )
-    failing = F.filter("lines", lambda line: ~line_passes(line))
     counted = rows.select(
         "id",
         F.size("words").cast("bigint").alias("n_words"),
@@ -96,7 +116,7 @@ def quality_report(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         _repeated_words(F.col("words"), F.col("windows")).alias("n_repeat_words"),
-        F.size(split_words(F.array_join(failing, "\n"))).cast("bigint").alias("n_lost_words"),
+        F.size(split_words(F.array_join("failing", "\n"))).cast("bigint").alias("n_lost_words"),
     )
     repeated = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | repeated).select(

@@ -13,10 +13,11 @@ from tillpoint.llm.mixing import mix_report
 from tillpoint.llm.near_duplicates import near_duplicate_groups
 from tillpoint.llm.quality_classifier import THRESHOLD as GOOD, quality_scores
 from tillpoint.llm.quality_rules import quality_report
-from tillpoint.llm.secret_scan import BASE_RULES, describe, find_secrets, scan_unseen
+from tillpoint.llm.secret_scan import BASE_RULES, describe, find_secrets, update_ledger
 from tillpoint.llm.sentencepiece_codec import encode_and_check
 from tillpoint.llm.token_counts import token_count
 from tillpoint.llm.toxicity import THRESHOLD as TOXIC, toxicity_scores
+from tillpoint.session import new_run_dir
 from tillpoint.sources import read_table
 
 TOKEN_LIMIT = 512
@@ -52,11 +53,11 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The secrets in each document, as a first scan with an empty ledger finds them.
-    base_sha256 is a digest of the spans of the base rules."""
+def secret_spans(spark: SparkSession, source_dir: str, ledger: str | None = None) -> DataFrame:
+    """The secrets in each document. Only texts that the ledger (a folder, by default a new
+    one) does not know are scanned. base_sha256 is a digest of the spans of the base rules."""
     docs = read_table(spark, source_dir, "documents")
-    found = find_secrets(docs, scan_unseen(docs, "doc_id"), "doc_id")
+    found = find_secrets(docs, update_ledger(docs, ledger or new_run_dir(spark, "secret-ledger"), "doc_id"), "doc_id")
     kinds = [rule.kind for rule in BASE_RULES]
     base = F.filter("spans", lambda s: s["kind"].isin(kinds))
     total = F.size("spans")

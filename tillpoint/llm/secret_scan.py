@@ -11,9 +11,12 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillpoint.sources import read_or_empty
+
+SPANS_AT_ONCE = 64
 LEDGER_SCHEMA = "blob string, rules array<string>, spans array<struct<rule:string,kind:string,start:int,end:int>>"
 
 
@@ -51,35 +54,39 @@ RULES = (
 )
 
 
-def _spans(text: Column, rule: SecretRule) -> Column:
-    """Where a rule matches, in characters. The text between matches gives their
-    positions; most texts have none and stop at the first test."""
+def _matches(text: Column, rule: SecretRule) -> Column:
+    """The matches of a rule in order, each with the length of the text since the one
+    before. Most texts have none and stop at the first test."""
     pattern = F.lit(rule.pattern)
     matches = F.arrays_zip(
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
         F.split(text, rule.pattern, -1).alias("before"),
     )
-    empty = F.array().cast("array<struct<rule:string,kind:string,start:int,end:int,size:int>>")
-
-    def add(done: Column, m: Column) -> Column:
-        start = done["at"] + F.length(m["before"])
-        end = start + F.coalesce(F.length(m["match"]), F.lit(0))
-        size = F.coalesce(F.length(m["value"]), F.lit(0))
-        span = F.struct(
+    length = lambda part: F.coalesce(F.length(part), F.lit(0))
+    found = F.transform(
+        matches,
+        lambda m, place: F.struct(
             F.lit(rule.key).alias("rule"),
             F.lit(rule.kind).alias("kind"),
-            start.alias("start"),
-            end.alias("end"),
-            size.alias("size"),
-        )
-        return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
+            place.alias("place"),
+            length(m["before"]).alias("gap"),
+            length(m["match"]).alias("length"),
+            (length(m["value"]) >= rule.least).alias("counts"),
+        ),
+    )
+    none = F.array().cast("array<struct<rule:string,kind:string,place:int,gap:int,length:int,counts:boolean>>")
+    return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    found = F.filter(F.aggregate(matches, start, add, lambda done: done["spans"]), lambda s: s["size"] >= rule.least)
-    plain = F.transform(found, lambda s: F.struct(s["rule"], s["kind"], s["start"], s["end"]))
-    none = F.array().cast("array<struct<rule:string,kind:string,start:int,end:int>>")
-    return F.when(text.rlike(rule.pattern), plain).otherwise(none)
+
+def _place_spans(scanned: DataFrame) -> DataFrame:
+    """Ledger rows from the matches of each blob: a running sum of the lengths gives their
+    positions in characters, so a text with very many matches takes no longer for each."""
+    each = scanned.select("blob", "rules", F.inline_outer("matches"))
+    so_far = Window.partitionBy("blob", "rule").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = each.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int"))
+    span = F.struct("rule", "kind", (F.col("end") - F.col("length")).alias("start"), "end")
+    return placed.groupBy("blob").agg(F.first("rules").alias("rules"), F.collect_list(F.when(F.col("counts"), span)).alias("spans"))
 
 
 def _with_blobs(versions: DataFrame, path: str, text: str) -> DataFrame:
@@ -110,12 +117,20 @@ def scan_unseen(
     first = chosen.select(F.col("blob").alias("b"), F.col("first.path").alias("p"), "missing")
     same = (F.col("blob") == F.col("b")) & F.col("path").eqNullSafe(F.col("p"))
     unseen = rows.join(first, same).select("blob", "text", "missing")
-    none = F.array().cast("array<struct<rule:string,kind:string,start:int,end:int>>")
-    found = [
-        F.when(F.array_contains("missing", rule.key), _spans(F.col("text"), rule)).otherwise(none) for rule in rules
-    ]
-    scanned = unseen.select("blob", F.col("missing").alias("rules"), F.concat(*found).alias("spans"))
-    return scanned.dropDuplicates(["blob"])
+    found = [_matches(F.when(F.array_contains("missing", rule.key), F.col("text")), rule) for rule in rules]
+    scanned = unseen.select("blob", F.col("missing").alias("rules"), F.concat(*found).alias("matches"))
+    return _place_spans(scanned.dropDuplicates(["blob"]))
+
+
+def update_ledger(
+    versions: DataFrame, ledger_path: str, path: str = "path", text: str = "text", rules: tuple[SecretRule, ...] = RULES
+) -> DataFrame:
+    """Scan what the ledger at ``ledger_path`` does not cover yet, add it there and return
+    the whole ledger. The first run starts one."""
+    spark = versions.sparkSession
+    known = read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
+    scan_unseen(versions, path, text, rules, known).write.mode("append").parquet(ledger_path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
 
 
 def find_secrets(
@@ -146,17 +161,26 @@ def describe(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mark``; overlapping spans by one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    """The text with every span replaced by ``mark``; overlapping spans by one. ``spans``
+    are in order of their start.
+
+    Each step of an aggregate copies what it has gathered, so the spans are taken in
+    groups, each with only the piece of the text that it covers."""
+    reached = lambda n: F.coalesce(F.array_max(F.slice(spans, 1, n)["end"]), F.lit(0))
+
+    def group(k: Column) -> Column:
+        begin, end = reached(k * SPANS_AT_ONCE), reached((k + 1) * SPANS_AT_ONCE)
+        piece = F.substring(text, begin + 1, end - begin)
+        start = F.struct(begin.alias("begin"), begin.alias("at"), piece.alias("piece"), F.lit("").alias("done"))
 
-    def add(done: Column, s: Column) -> Column:
-        fresh = s["start"] >= done["at"]
-        before = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        parts = F.when(fresh, F.concat(done["parts"], F.array(before, F.lit(mark)))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.alias("parts"))
+        def add(state: Column, s: Column) -> Column:
+            before = F.substring(state["piece"], state["at"] - state["begin"] + 1, s["start"] - state["at"])
+            done = F.when(s["start"] >= state["at"], F.concat(state["done"], before, F.lit(mark))).otherwise(state["done"])
+            at = F.greatest(state["at"], s["end"])
+            return F.struct(state["begin"].alias("begin"), at.alias("at"), state["piece"].alias("piece"), done.alias("done"))
 
-    def finish(done: Column) -> Column:
-        rest = F.substring(text, done["at"] + 1, F.length(text))
-        return F.concat(F.array_join(done["parts"], ""), rest)
+        return F.aggregate(F.slice(spans, k * SPANS_AT_ONCE + 1, SPANS_AT_ONCE), start, add, lambda state: state["done"])
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, finish)).otherwise(text)
+    groups = F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / SPANS_AT_ONCE).cast("int"))
+    rest = F.substring(text, reached(F.size(spans)) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(groups, group), ""), rest)).otherwise(text)
