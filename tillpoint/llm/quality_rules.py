@@ -19,8 +19,9 @@ MOST_REPEATED_PERCENT = 50
 MOST_LOST = 0.5
 
 # A sentence's end in any script, with any quotes or brackets after it. Thai, Lao and
-# Tibetan mark none or end on a letter-like sign, so their lines count as closed.
-CLOSED_LINE = r"""([.!?:;…。！？．：；।॥۔؟؛։።፧។။]["'”’»」』）)\]]*|[\p{IsThai}\p{IsLao}\p{IsTibetan}])$"""
+# Tibetan (the range at the end) mark none or end on a letter-like sign, so any of their
+# letters closes a line.
+CLOSED_LINE = r"""[.!?:;…。！？．：；।॥۔؟؛։።፧။។\u0E00-\u0FFF]["'”’»」』）)\]]*$"""
 # A line this long may be a part of a wrapped paragraph, whose lines differ little in length.
 WRAPPED_LENGTH = 40
 RAGGED_LENGTH = 15
