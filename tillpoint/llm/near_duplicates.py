@@ -12,8 +12,9 @@ components of the links.
 Exact copies are one class with one set of samples, so a text repeated in a third of
 all rows costs no more than any other. The members of a band are first compared with one
 leader, the text that shares its bands with the most others, which is likely to be what a
-large group was copied from. Then texts that share a band but are not in one group yet are
-compared if their shingles allow it. With shingles in one order, rare ones first, two texts
+large group was copied from. Texts still outside are compared with one text of the largest
+group around each of their shingles. Then texts that share a band but are not in one group yet
+are compared if their shingles allow it. With shingles in one order, rare ones first, two texts
 have nothing in common before the first that they share, so what follows it in either must
 weigh enough for a similarity of 0.8. Edited copies open with shingles of their own and
 rarely pass. No two texts that share a band and are similar enough are kept apart.
@@ -195,6 +196,30 @@ def _pair(x: str, y: str) -> tuple[Column, Column]:
     return F.greatest(x, y).alias("a"), F.least(x, y).alias("b")
 
 
+def _shingled(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """A row for each of the rarest shingles of ``texts``, with the group that the text is in."""
+    grouped = texts.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    grouped = grouped.select("id", F.coalesce("component", "id").alias("group"), "bands", "rarest", F.col("rarest")[0]["left"].alias("total"))
+    return grouped.select("id", "group", "bands", "total", F.inline("rarest"))
+
+
+def _outside_largest(shingled: DataFrame) -> DataFrame:
+    """For each shingle, the texts (``other_id`` and so on) that are not in its largest group, and
+    the ``closest`` text of that group: the one with the least of its own before the shingle,
+    which is most like what all were copied from."""
+    closest = F.max_by(F.struct("id", "total", "left"), F.col("left") / F.col("total")).alias("closest")
+    by_group = shingled.groupBy("key", "group").agg(F.count("*").alias("count"), closest)
+    most = F.struct("count", "group")
+    by_key = by_group.groupBy("key").agg(F.max_by("group", most).alias("largest"), F.max_by("closest", most).alias("closest"), F.count("*").alias("groups"))
+    others = shingled.join(by_key.where("groups > 1"), "key").where("group != largest")
+    return others.select("key", "closest", *[F.col(c).alias(f"other_{c}") for c in ("id", "group", "bands", "total", "left")])
+
+
+def _enough() -> Column:
+    """Whether what follows a shingle in two texts can make them similar enough."""
+    return F.least("left", "other_left") >= (SHARED - 1e-6) * (F.col("total") + F.col("other_total"))
+
+
 def _linked_groups(members: DataFrame, texts: DataFrame, weights: ShingleWeights, root: str) -> DataFrame:
     """The connected components (node, component) of all links between ``members``
     (id, key) of the same band, whose ``texts`` have the columns id, text, bands and
@@ -205,8 +230,9 @@ def _linked_groups(members: DataFrame, texts: DataFrame, weights: ShingleWeights
     def links(pairs: DataFrame, name: str) -> DataFrame:
         scored = (
             pairs.distinct()
-            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"), F.col("bands").alias("bands_a")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"), F.col("bands").alias("bands_b")), "b")
+            .where(F.arrays_overlap("bands_a", "bands_b"))
             .select("a", "b", similarity("text_a", "text_b").alias("similarity"))
         )
         scored.where(F.col("similarity") >= SIMILARITY).select("a", "b").write.parquet(f"{root}/{name}")
@@ -218,18 +244,17 @@ def _linked_groups(members: DataFrame, texts: DataFrame, weights: ShingleWeights
     to_leaders = links(members.join(leaders, "key").where("id != leader").select(*_pair("id", "leader")), "leader-links")
     groups = connected_components(to_leaders)
 
-    grouped = texts.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    grouped = grouped.select("id", F.coalesce("component", "id").alias("group"), "bands", "rarest", F.col("rarest")[0]["left"].alias("total"))
-    shingled = grouped.select("id", "group", "bands", "total", F.inline("rarest"))
-    # Most texts of a shingle are often in one group already. Only the others need to meet all.
-    by_group = shingled.groupBy("key", "group").count()
-    largest = by_group.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
-    others = shingled.join(largest.where("groups > 1"), "key").where("group != largest")
-    others = others.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "group", "bands", "total", "left")])
-    enough = F.least("left", "other_left") >= (SHARED - 1e-6) * (F.col("total") + F.col("other_total"))
-    possible = enough & (F.col("group") != F.col("other_group")) & F.arrays_overlap("bands", "other_bands")
-    between = links(others.join(shingled, "key").where(possible).select(*_pair("id", "other_id")), "links")
-    return groups if between.isEmpty() else connected_components(to_leaders.union(between))
+    # Most texts of a shingle are often in one group already, and most of the others belong to it
+    # too. One text of that group tells, so that few are left that need to meet all.
+    others = _outside_largest(_shingled(texts, groups)).select("*", "closest.*").where(_enough())
+    to_closest = links(others.select(*_pair("id", "other_id")), "closest-links")
+    found = to_leaders.union(to_closest)
+    groups = groups if to_closest.isEmpty() else connected_components(found)
+
+    shingled = _shingled(texts, groups)
+    possible = _enough() & (F.col("group") != F.col("other_group")) & F.arrays_overlap("bands", "other_bands")
+    between = links(_outside_largest(shingled).join(shingled, "key").where(possible).select(*_pair("id", "other_id")), "links")
+    return groups if between.isEmpty() else connected_components(found.union(between))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
